@@ -42,10 +42,12 @@ def summary_by_class(df: DataFrame, label_col: str = "species", features: Sequen
     labels = df.groupBy(label_col).agg(F.lit(1).alias("_one")).select(
         label_col, F.explode(F.array(*[F.lit(f) for f in features])).alias("feature")
     )
-    out = labels.join(stats, [label_col, "feature"], "left")
+    # Null labels form their own group, so the label is matched null-safely.
+    cond = labels[label_col].eqNullSafe(stats[label_col]) & (labels["feature"] == stats["feature"])
+    out = labels.join(stats, cond, "left")
     return out.select(
-        label_col,
-        "feature",
+        labels[label_col],
+        labels["feature"],
         F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
         "mean",
         F.when(F.col("n") >= 2, F.col("std")).alias("std"),

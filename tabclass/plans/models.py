@@ -270,3 +270,128 @@ def model_load(spark: SparkSession, root: str) -> DataFrame:
         rows, "model_id bigint, class_index int, label string, feature string, coefficient double, intercept double"
     )
 
+
+
+# Reference SQL (DuckDB) for the registry jobs: validation, serving choice, and
+# scoring every measurement with every valid model by the closed-form softmax.
+
+REGISTRY_CHECK_SQL = """
+SELECT model_id, model_name, version, problem IS NULL AS ok, problem FROM (
+  SELECT *, CASE
+    WHEN family IS NULL OR family NOT IN ('multinomial', 'binomial') THEN 'bad_family'
+    WHEN len(labels) = 0 OR len(list_distinct(labels)) <> len(labels)
+         OR (family = 'binomial' AND len(labels) <> 2) THEN 'bad_labels'
+    WHEN len(feature_order) = 0 OR len(list_distinct(feature_order)) <> len(feature_order)
+         OR len(list_filter(feature_order, lambda f: f NOT IN ('sepal_length', 'sepal_width', 'petal_length', 'petal_width'))) > 0
+         THEN 'bad_features'
+    WHEN (family = 'multinomial' AND (len(coefficients) <> len(labels) * len(feature_order) OR len(intercepts) <> len(labels)))
+      OR (family = 'binomial' AND (len(coefficients) <> len(feature_order) OR len(intercepts) <> 1)) THEN 'bad_shape'
+    WHEN len(list_filter(coefficients || intercepts, lambda x: x IS NULL OR NOT isfinite(x))) > 0 THEN 'non_finite'
+  END AS problem
+  FROM model_versions)
+"""
+
+RESOLVE_SERVING_VERSIONS_SQL = """
+SELECT model_name, CAST(max(version) AS INTEGER) AS served_version, arg_max(model_id, version) AS model_id
+FROM model_versions WHERE status = 'published' GROUP BY model_name
+"""
+
+_SCORES_SQL = f"""
+WITH valid AS (
+  SELECT m.*, len(m.labels) AS k, len(m.feature_order) AS d
+  FROM model_versions m JOIN ({REGISTRY_CHECK_SQL}) c USING (model_id) WHERE c.ok
+), rows_x AS (
+  SELECT sample_id, recorded_at, species, [sepal_length, sepal_width, petal_length, petal_width] AS xs
+  FROM measurements WHERE {{row_filter}}
+), pairs AS (
+  SELECT v.model_id, v.family, v.labels, v.coefficients, v.intercepts, v.k, v.d,
+         r.sample_id, r.recorded_at, r.species,
+         list_transform(v.feature_order,
+           lambda f: r.xs[list_position(['sepal_length', 'sepal_width', 'petal_length', 'petal_width'], f)]) AS fx
+  FROM rows_x r CROSS JOIN valid v
+), usable AS (
+  SELECT * FROM pairs WHERE len(list_filter(fx, lambda t: t IS NULL OR NOT isfinite(t))) = 0
+), margins AS (
+  SELECT *, CASE WHEN family = 'binomial'
+      THEN [0.0, list_sum(list_transform(range(d), lambda j: coefficients[j + 1] * fx[j + 1])) + intercepts[1]]
+      ELSE list_transform(range(k), lambda c: list_sum(list_transform(range(d), lambda j: coefficients[c * d + j + 1] * fx[j + 1])) + intercepts[c + 1])
+    END AS mg
+  FROM usable
+), scored AS (
+  SELECT *, CAST(list_position(mg, list_max(mg)) - 1 AS INTEGER) AS prediction,
+         labels[list_position(mg, list_max(mg))] AS predicted_label,
+         1.0 / list_sum(list_transform(mg, lambda z: exp(z - list_max(mg)))) AS probability,
+         exp(mg[list_position(labels, species)] - list_max(mg)) / list_sum(list_transform(mg, lambda z: exp(z - list_max(mg)))) AS p_true
+  FROM margins
+), judged AS (
+  SELECT * FROM scored WHERE list_contains(labels, species)
+)
+"""
+
+HELD_OUT_FILTER_SQL = "('0x' || substr(md5('42:' || CAST(sample_id AS VARCHAR)), 1, 8))::BIGINT % 10000 >= 8000"
+
+ALL_SCORES_SQL = _SCORES_SQL.format(row_filter="TRUE")
+HELD_OUT_SCORES_SQL = _SCORES_SQL.format(row_filter=HELD_OUT_FILTER_SQL)
+
+BATCH_SCORE_SQL = ALL_SCORES_SQL + """
+SELECT model_id, sample_id, recorded_at, prediction, predicted_label, probability FROM scored
+"""
+
+_PER_MODEL_ACCURACY_SQL = """
+SELECT v.model_id, coalesce(a.n, 0) AS n, coalesce(a.n_correct, 0) AS n_correct, a.n_correct / a.n AS accuracy
+FROM valid v LEFT JOIN (
+  SELECT model_id, count(*) AS n, count(*) FILTER (WHERE predicted_label = species) AS n_correct
+  FROM judged GROUP BY model_id) a USING (model_id)
+"""
+
+ACCURACY_SQL = ALL_SCORES_SQL + _PER_MODEL_ACCURACY_SQL
+
+ACCURACY_GATE_SQL = HELD_OUT_SCORES_SQL + f"""
+, acc AS ({_PER_MODEL_ACCURACY_SQL})
+SELECT m.model_id, coalesce(acc.n, 0) AS n_test, acc.accuracy,
+       coalesce(acc.n > 0 AND acc.accuracy >= 0.9, false) AS passed
+FROM model_versions m LEFT JOIN acc USING (model_id)
+"""
+
+CONFUSION_MATRIX_SQL = HELD_OUT_SCORES_SQL + """
+SELECT model_id, species, predicted_label, count(*) AS n FROM judged GROUP BY ALL
+"""
+
+PER_CLASS_METRICS_SQL = HELD_OUT_SCORES_SQL + """
+, model_labels AS (SELECT model_id, unnest(labels) AS label FROM valid),
+counts AS (
+  SELECT l.model_id, l.label,
+         count(*) FILTER (WHERE j.species = l.label) AS support,
+         count(*) FILTER (WHERE j.predicted_label = l.label) AS n_predicted,
+         count(*) FILTER (WHERE j.species = l.label AND j.predicted_label = l.label) AS true_pos
+  FROM model_labels l LEFT JOIN judged j ON j.model_id = l.model_id AND (j.species = l.label OR j.predicted_label = l.label)
+  GROUP BY l.model_id, l.label
+), ratios AS (
+  SELECT *, CASE WHEN n_predicted > 0 THEN true_pos / n_predicted ELSE 0.0 END AS precision,
+            CASE WHEN support > 0 THEN true_pos / support ELSE 0.0 END AS recall
+  FROM counts
+)
+SELECT model_id, label, support, n_predicted, true_pos, precision, recall,
+       CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) ELSE 0.0 END AS f1
+FROM ratios
+"""
+
+WEIGHTED_F1_SQL = f"""
+SELECT model_id, CAST(sum(support) AS BIGINT) AS n_test,
+       CASE WHEN sum(support) > 0 THEN sum(support * f1) / sum(support) END AS weighted_f1,
+       CASE WHEN sum(support) > 0 THEN sum(true_pos) / sum(support) END AS accuracy
+FROM ({PER_CLASS_METRICS_SQL}) GROUP BY model_id
+"""
+
+LOG_LOSS_SQL = HELD_OUT_SCORES_SQL + """
+SELECT v.model_id, coalesce(l.n_test, 0) AS n_test, l.log_loss
+FROM valid v LEFT JOIN (
+  SELECT model_id, count(*) AS n_test, avg(-ln(least(greatest(p_true, 1e-15), 1 - 1e-15))) AS log_loss
+  FROM judged GROUP BY model_id) l USING (model_id)
+"""
+
+CALIBRATION_BINS_SQL = HELD_OUT_SCORES_SQL + """
+SELECT model_id, CAST(least(floor(probability * 10), 9) AS INTEGER) AS bin, count(*) AS n,
+       avg(probability) AS mean_probability, avg(CASE WHEN predicted_label = species THEN 1.0 ELSE 0.0 END) AS accuracy
+FROM judged GROUP BY ALL
+"""

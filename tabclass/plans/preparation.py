@@ -140,3 +140,55 @@ def csv_scan(spark: SparkSession, root: str, folder: str | None = None) -> DataF
     target = folder or fresh_dir(spark, "measurements-csv")
     write_csv(measurements(spark, root), target)
     return read_csv(spark, target, MEASUREMENTS)
+
+
+# Reference SQL (DuckDB) stating what the preparation jobs return, over the
+# tables registered under their names.
+
+SPLIT_BUCKET_SQL = "CAST(('0x' || substr(md5('42:' || CAST({key} AS VARCHAR)), 1, 8))::BIGINT % 10000 AS INTEGER)"
+
+TRAIN_TEST_SPLIT_SQL = f"""
+SELECT sample_id, recorded_at, bucket, CASE WHEN bucket < 8000 THEN 'train' ELSE 'test' END AS part
+FROM (SELECT sample_id, recorded_at, {SPLIT_BUCKET_SQL.format(key='sample_id')} AS bucket FROM measurements)
+"""
+
+LABEL_VOCABULARY_SQL = """
+SELECT label, n, CAST(row_number() OVER (ORDER BY n DESC, label) - 1 AS INTEGER) AS indexed_label
+FROM (SELECT species AS label, count(*) AS n FROM measurements WHERE species IS NOT NULL GROUP BY species)
+"""
+
+LABEL_INDEX_SQL = f"""
+SELECT m.sample_id, m.recorded_at, m.species, CAST(v.indexed_label AS DOUBLE) AS indexed_label
+FROM measurements m JOIN ({LABEL_VOCABULARY_SQL}) v ON m.species = v.label
+"""
+
+DECODE_LABELS_SQL = f"""
+SELECT m.sample_id, m.recorded_at, CAST(v.indexed_label AS DOUBLE) AS indexed_label, v.label AS decoded_label
+FROM measurements m JOIN ({LABEL_VOCABULARY_SQL}) v ON m.species = v.label
+"""
+
+RENAME_COLUMNS_SQL = """
+SELECT sample_id, site, recorded_at, sepal_length, sepal_width, petal_length, petal_width,
+       species AS label, source_file
+FROM measurements
+"""
+
+ASSEMBLED_ROWS_SQL = """
+SELECT *, [sepal_length, sepal_width, petal_length, petal_width] AS features
+FROM measurements
+WHERE sepal_length IS NOT NULL AND NOT isnan(sepal_length)
+  AND sepal_width IS NOT NULL AND NOT isnan(sepal_width)
+  AND petal_length IS NOT NULL AND NOT isnan(petal_length)
+  AND petal_width IS NOT NULL AND NOT isnan(petal_width)
+"""
+
+ASSEMBLE_FEATURES_SQL = f"SELECT sample_id, recorded_at, features FROM ({ASSEMBLED_ROWS_SQL})"
+
+PREPROCESS_FIT_APPLY_SQL = f"""
+SELECT a.sample_id, a.recorded_at, a.species AS label, CAST(v.indexed_label AS DOUBLE) AS indexed_label, a.features
+FROM ({ASSEMBLED_ROWS_SQL}) a JOIN ({LABEL_VOCABULARY_SQL}) v ON a.species = v.label
+"""
+
+TRAINING_PROJECTION_SQL = f"SELECT features, indexed_label FROM ({PREPROCESS_FIT_APPLY_SQL})"
+
+CSV_SCAN_SQL = "SELECT * FROM measurements"

@@ -50,3 +50,68 @@ def upsert_latest_measurements(spark: SparkSession, root: str, curated: str | No
     target = fresh_dir(spark, "curated-measurements")
     merged.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
+
+
+# Reference SQL (DuckDB) stating what the profiling jobs return.
+
+_LONG_MEASUREMENTS_SQL = """
+SELECT species, 'sepal_length' AS feature, sepal_length AS value FROM measurements UNION ALL
+SELECT species, 'sepal_width', sepal_width FROM measurements UNION ALL
+SELECT species, 'petal_length', petal_length FROM measurements UNION ALL
+SELECT species, 'petal_width', petal_width FROM measurements
+"""
+
+FEATURE_SUMMARY_BY_CLASS_SQL = f"""
+WITH long AS ({_LONG_MEASUREMENTS_SQL}),
+groups AS (SELECT DISTINCT species, feature FROM long),
+finite AS (SELECT * FROM long WHERE isfinite(value))
+SELECT g.species, g.feature, count(f.value) AS n, avg(f.value) AS mean,
+       CASE WHEN count(f.value) >= 2 THEN stddev_samp(f.value) END AS std,
+       min(f.value) AS min, max(f.value) AS max
+FROM groups g LEFT JOIN finite f ON g.species IS NOT DISTINCT FROM f.species AND g.feature = f.feature
+GROUP BY g.species, g.feature
+"""
+
+CLASS_BALANCE_BY_SITE_SQL = """
+SELECT site, species, count(*) AS n, count(*) / sum(count(*)) OVER (PARTITION BY site) AS share
+FROM measurements GROUP BY site, species
+"""
+
+DUPLICATE_MEASUREMENTS_SQL = """
+SELECT sample_id, site, recorded_at, sepal_length, sepal_width, petal_length, petal_width, species, source_file,
+       count(*) AS copies
+FROM measurements GROUP BY ALL HAVING count(*) > 1
+"""
+
+INVALID_MEASUREMENT_REPORT_SQL = """
+SELECT sample_id, recorded_at, problems FROM (
+  SELECT sample_id, recorded_at, list_filter([
+    CASE WHEN species IS NULL THEN 'null_label' END,
+    CASE WHEN sepal_length IS NULL OR sepal_width IS NULL OR petal_length IS NULL OR petal_width IS NULL
+         THEN 'null_measurement' END,
+    CASE WHEN coalesce(isnan(sepal_length), false) OR coalesce(isnan(sepal_width), false)
+           OR coalesce(isnan(petal_length), false) OR coalesce(isnan(petal_width), false)
+         THEN 'nan_measurement' END,
+    CASE WHEN coalesce(isinf(sepal_length), false) OR coalesce(isinf(sepal_width), false)
+           OR coalesce(isinf(petal_length), false) OR coalesce(isinf(petal_width), false)
+         THEN 'infinite_measurement' END,
+    CASE WHEN coalesce(isfinite(sepal_length) AND sepal_length <= 0, false)
+           OR coalesce(isfinite(sepal_width) AND sepal_width <= 0, false)
+           OR coalesce(isfinite(petal_length) AND petal_length <= 0, false)
+           OR coalesce(isfinite(petal_width) AND petal_width <= 0, false)
+         THEN 'nonpositive_measurement' END
+  ], lambda p: p IS NOT NULL) AS problems
+  FROM measurements)
+WHERE len(problems) > 0
+"""
+
+UPSERT_LATEST_MEASUREMENTS_SQL = """
+SELECT sample_id, site, recorded_at, sepal_length, sepal_width, petal_length, petal_width, species, source_file
+FROM (SELECT *, row_number() OVER (PARTITION BY sample_id
+                                   ORDER BY recorded_at DESC, species DESC NULLS LAST,
+                                            site DESC NULLS LAST, sepal_length DESC NULLS LAST,
+                                            sepal_width DESC NULLS LAST, petal_length DESC NULLS LAST,
+                                            petal_width DESC NULLS LAST, source_file DESC NULLS LAST) AS rn
+      FROM measurements)
+WHERE rn = 1
+"""

@@ -206,3 +206,43 @@ def prediction_vs_training_shares(spark: SparkSession, root: str) -> DataFrame:
         "train_n",
         (F.col("train_n") / F.sum("train_n").over(per_model)).alias("train_share"),
     )
+
+
+# Reference SQL (DuckDB) stating what the request-log jobs return.
+
+_DAY_SQL = "CAST(timezone('UTC', received_at) AS DATE)"
+
+DEDUPE_REQUESTS_SQL = """
+SELECT request_id, received_at, logged_at, caller, model_name, model_version, payload, features
+FROM (SELECT *, row_number() OVER (PARTITION BY request_id
+        ORDER BY logged_at, received_at, payload NULLS FIRST, caller NULLS FIRST, model_name NULLS FIRST,
+                 model_version NULLS FIRST, features NULLS FIRST) AS rn
+      FROM requests)
+WHERE rn = 1
+"""
+
+CALLER_TOP_K_SQL = f"""
+SELECT day, CAST(rank AS INTEGER) AS rank, caller, n_requests, n_rows FROM (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY n_requests DESC, caller) AS rank FROM (
+    SELECT {_DAY_SQL} AS day, caller, count(DISTINCT request_id) AS n_requests, count(*) AS n_rows
+    FROM requests GROUP BY ALL))
+WHERE rank <= 10
+"""
+
+RETRY_RATE_BY_CALLER_SQL = """
+WITH d AS (SELECT request_id, received_at, logged_at, caller, model_name, model_version, payload, features,
+                  count(*) AS copies FROM requests GROUP BY ALL),
+r AS (SELECT caller, request_id, count(*) AS n_distinct, sum(copies) AS n_rows FROM d GROUP BY ALL)
+SELECT caller, CAST(sum(n_rows) AS BIGINT) AS n_rows, count(*) AS n_requests,
+       count(*) FILTER (WHERE n_distinct > 1) AS n_retried,
+       CAST(sum(n_rows) - sum(n_distinct) AS BIGINT) AS n_double_writes
+FROM r GROUP BY caller
+"""
+
+LOG_DELAY_SUMMARY_SQL = f"""
+SELECT {_DAY_SQL} AS day, count(*) AS n_rows,
+       count(*) FILTER (WHERE delay > 600) AS n_late, count(*) FILTER (WHERE delay < 0) AS n_negative,
+       max(delay) AS max_delay_seconds
+FROM (SELECT *, (epoch_us(logged_at) - epoch_us(received_at)) / 1e6 AS delay FROM requests)
+GROUP BY ALL
+"""
