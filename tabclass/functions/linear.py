@@ -122,3 +122,76 @@ def dispatch(key: Column, models: Sequence[LinearClassifier], build) -> Column:
         cond = key == F.lit(m.model_id)
         expr = F.when(cond, build(m)) if expr is None else expr.when(cond, build(m))
     return expr if expr is not None else F.lit(None)
+
+
+class ModelTable:
+    """Many classifiers compiled into a few literal maps keyed by model id.
+
+    Every model's coefficients are laid out in one canonical feature order
+    (``features``) and padded to the largest class count, with zeros for
+    features a model does not use. Scoring a row with the model its
+    ``model_id`` column names is then a fixed amount of generated code — one
+    map lookup and ``max_classes x len(features)`` multiply-adds — however
+    many models the table holds.
+    """
+
+    def __init__(self, models: Sequence[LinearClassifier], features: Sequence[str]):
+        self.models = list(models)
+        self.features = tuple(features)
+        self.max_classes = max([m.n_classes for m in self.models], default=1)
+        d = len(self.features)
+        weights, biases, sizes, labels = [], [], [], []
+        for m in self.models:
+            w = [0.0] * (self.max_classes * d)
+            b = [0.0] * self.max_classes
+            rows = [1] if m.family == "binomial" else range(m.n_classes)
+            for k in rows:
+                b[k] = float(m.intercept(k))
+                for j, f in enumerate(m.feature_order):
+                    w[k * d + self.features.index(f)] = float(m.coefficient(k, j))
+            weights.append((m.model_id, w))
+            biases.append((m.model_id, b))
+            sizes.append((m.model_id, m.n_classes))
+            labels.append((m.model_id, list(m.labels)))
+        self._weights = _map_literal(weights, lambda v: F.array(*[F.lit(x) for x in v]))
+        self._biases = _map_literal(biases, lambda v: F.array(*[F.lit(x) for x in v]))
+        self._sizes = _map_literal(sizes, F.lit)
+        self._labels = _map_literal(labels, lambda v: F.array(*[F.lit(x) for x in v]))
+
+    def parameters(self, model_id: Column) -> list[Column]:
+        """Columns ``_w``, ``_b``, ``_k``, ``_labels`` of the named model; select them
+        in their own projection so the lookups run once per row."""
+        if not self.models:
+            return [
+                F.lit(None).cast("array<double>").alias("_w"),
+                F.lit(None).cast("array<double>").alias("_b"),
+                F.lit(None).cast("int").alias("_k"),
+                F.lit(None).cast("array<string>").alias("_labels"),
+            ]
+        return [
+            F.try_element_at(self._weights, model_id).alias("_w"),
+            F.try_element_at(self._biases, model_id).alias("_b"),
+            F.try_element_at(self._sizes, model_id).alias("_k"),
+            F.try_element_at(self._labels, model_id).alias("_labels"),
+        ]
+
+    def margins(self, inputs: Mapping[str, Column]) -> Column:
+        """Margins from the ``parameters`` columns; inputs a model does not use
+        are taken as 0 so that they cannot turn its margins into NaN."""
+        d = len(self.features)
+        x = [F.when(_finite(inputs[f]), inputs[f]).otherwise(F.lit(0.0)) for f in self.features]
+        w, b = F.col("_w"), F.col("_b")
+        per_class = []
+        for k in range(self.max_classes):
+            terms = [w[k * d + j] * x[j] for j in range(d)]
+            per_class.append(reduce(lambda a, c: a + c, terms, b[k]))
+        return F.slice(F.array(*per_class), 1, F.col("_k"))
+
+
+def _finite(c: Column) -> Column:
+    return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
+
+
+def _map_literal(pairs, value) -> Column | None:
+    flat = [x for k, v in pairs for x in (F.lit(k), value(v))]
+    return F.create_map(*flat) if flat else None

@@ -61,7 +61,10 @@ def array_value(values: Column, feature: str) -> Column:
 def with_request_inputs(df: DataFrame, payload: str = "payload", values: str = "features") -> DataFrame:
     """Add ``_malformed``, ``_t_<f>`` (JSON field text) and ``_x_<f>`` (the value
     from the JSON body when there is one, else from the array)."""
-    parsed = df.withColumn("_p", parse_payload(F.col(payload)))
+    # The parse is produced by a one-element generator: filters on the parsed
+    # fields then stay above it instead of being rewritten into one JSON parse
+    # per reference.
+    parsed = df.select("*", F.inline(F.array(F.struct(parse_payload(F.col(payload)).alias("_p")))))
     texts = parsed.select(
         *df.columns,
         (F.col("_p").isNull() | F.col("_p")[CORRUPT].isNotNull()).alias("_malformed"),

@@ -25,11 +25,21 @@ def tokens(text: Column) -> Column:
     return F.split(F.lower(text), WHITESPACE_RUN, -1)
 
 
+def _word_pattern(words: Sequence[str]) -> str:
+    """A whole token equal to one of ``words``: not touching a non-space character."""
+    space = WHITESPACE_RUN[:-1]  # the character class without its "+"
+    alternatives = "|".join(words)
+    return f"(?<!{space.replace('[', '[^', 1)})(?:{alternatives})(?!{space.replace('[', '[^', 1)})"
+
+
 def word_shares(text: Column, words: Mapping[str, Sequence[str]] = LANGUAGE_WORDS) -> list[Column]:
-    toks = tokens(text)
-    total = F.size(toks)
+    """Share of tokens equal to each list's words, counted with regular
+    expressions over the text (no token arrays are built): a text with r
+    white-space runs has r + 1 tokens."""
+    lowered = F.lower(text)
+    total = F.regexp_count(lowered, F.lit(WHITESPACE_RUN)) + 1
     out = []
     for name, vocab in words.items():
-        hits = F.size(F.filter(toks, lambda t: t.isin(*vocab)))
+        hits = F.regexp_count(lowered, F.lit(_word_pattern(vocab)))
         out.append(F.when(text.isNotNull(), hits.cast("double") / total).alias(name))
     return out

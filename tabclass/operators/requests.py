@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabclass.functions.linear import dispatch, outcome
+from tabclass.functions.linear import ModelTable, outcome
 from tabclass.functions.payload import (
     payload_error,
     request_error,
@@ -98,12 +98,12 @@ def judge_requests(requests: DataFrame, registry: Registry, keep: Sequence[str]
         (versions[model] if versions is not None else F.lit(None).cast("int")).alias("served_version"),
     )
 
-    inputs = value_inputs()
-    margins = F.when(F.col("error").isNull(), dispatch(model, valid, lambda m: m.margins(inputs)))
-    labels = dispatch(model, valid, lambda m: m.label_array())
-    df = df.select("*", margins.alias("_margins"), labels.alias("_labels"))
-    df = df.select("*", F.when(F.col("error").isNull(), outcome(F.col("_margins"), F.col("_labels"), registry.max_classes)).alias("_o"))
-    return df.select(
+    table = ModelTable(valid, FEATURES)
+    scorable = F.when(F.col("error").isNull(), model)
+    df = df.select("*", *table.parameters(scorable))
+    df = df.select("*", F.when(F.col("error").isNull(), table.margins(value_inputs())).alias("_margins"))
+    df = df.select("*", F.when(F.col("error").isNull(), outcome(F.col("_margins"), F.col("_labels"), table.max_classes)).alias("_o"))
+    columns = [
         *keep,
         *[c for c in ("request_id", "received_at", "model_name") if c not in keep],
         "model_id",
@@ -112,7 +112,11 @@ def judge_requests(requests: DataFrame, registry: Registry, keep: Sequence[str]
         F.col("_o.predicted_label").alias("predicted_label"),
         F.col("_o.probability").alias("probability"),
         "error",
-    )
+    ]
+    # The judged row leaves through a one-element generator, so a caller's
+    # filter on error or prediction stays above it instead of being rewritten
+    # into copies of the whole judging expression.
+    return df.select(F.inline(F.array(F.struct(*columns))))
 
 
 def parse_request_bodies(requests: DataFrame) -> DataFrame:

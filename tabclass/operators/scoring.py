@@ -2,21 +2,21 @@
 
 Two shapes of work:
 
-- every row with every model (``score_all``): one projection builds an array
-  with one scored struct per model that can take the row, then ``explode``
-  turns it into rows. One scan, no join, no shuffle.
-- every row with the model it names (``score_selected``): a CASE over model ids
-  picks the margins of that row's model.
+- every row with every model (``score_all``): ``explode`` pairs each row with
+  the ids of the models that can take it, and the compiled model table scores
+  the pair. One scan, no join, no shuffle.
+- every row with the model it names (request logs, ``tabclass.operators.requests``):
+  the same compiled model table, keyed by the row's model id.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabclass.functions.linear import LinearClassifier, dispatch, outcome
+from tabclass.functions.linear import LinearClassifier, ModelTable, outcome
 from tabclass.schemas import FEATURES
 
 
@@ -24,38 +24,27 @@ def column_inputs(names: Sequence[str] = FEATURES) -> dict[str, Column]:
     return {n: F.col(n) for n in names}
 
 
-def score_all(
-    df: DataFrame,
-    models: Sequence[LinearClassifier],
-    keep: Sequence[str],
-    inputs: Mapping[str, Column] | None = None,
-) -> DataFrame:
+def score_all(df: DataFrame, models: Sequence[LinearClassifier], keep: Sequence[str]) -> DataFrame:
     """One row per (model, row the model can score).
 
     Output: ``keep`` columns, model_id, margins, labels, prediction,
-    predicted_label, probability, gap.
+    predicted_label, probability, gap. Each row is first paired with the ids of
+    the models that can take it (``explode``), then scored by the compiled
+    model table, so the generated code does not grow with the number of models.
     """
-    inputs = inputs or column_inputs()
-    max_classes = max([m.n_classes for m in models], default=1)
-    per_model = [
-        F.when(
-            m.usable(inputs),
-            F.struct(
-                F.lit(m.model_id).alias("model_id"),
-                m.margins(inputs).alias("margins"),
-                m.label_array().alias("labels"),
-            ),
-        )
-        for m in models
-    ]
-    if not per_model:
-        empty = F.array().cast("array<struct<model_id:bigint,margins:array<double>,labels:array<string>>>")
-        scored = df.select(*keep, F.explode(empty).alias("s"))
+    inputs = column_inputs()
+    table = ModelTable(models, FEATURES)
+    if models:
+        ids = F.array(*[F.when(m.usable(inputs), F.lit(m.model_id)) for m in models])
     else:
-        scored = df.select(*keep, F.explode(F.array(*per_model)).alias("s")).where(F.col("s").isNotNull())
-    return with_outcome(
-        scored.select(*keep, "s.model_id", "s.margins", "s.labels"), max_classes
+        ids = F.array().cast("array<bigint>")
+    names = list(dict.fromkeys([*keep, *FEATURES]))
+    paired = df.select(*names, F.explode(ids).alias("model_id")).where(F.col("model_id").isNotNull())
+    with_params = paired.select("*", *table.parameters(F.col("model_id")))
+    scored = with_params.select(
+        *keep, "model_id", table.margins(inputs).alias("margins"), F.col("_labels").alias("labels")
     )
+    return with_outcome(scored, table.max_classes)
 
 
 def with_outcome(df: DataFrame, max_classes: int) -> DataFrame:
@@ -68,15 +57,3 @@ def with_outcome(df: DataFrame, max_classes: int) -> DataFrame:
         F.col("_o.probability").alias("probability"),
         F.col("_o.gap").alias("gap"),
     )
-
-
-def selected_margins(model_id: Column, models: Sequence[LinearClassifier], inputs: Mapping[str, Column]) -> Column:
-    return dispatch(model_id, models, lambda m: m.margins(inputs))
-
-
-def selected_labels(model_id: Column, models: Sequence[LinearClassifier]) -> Column:
-    return dispatch(model_id, models, lambda m: m.label_array())
-
-
-def selected_usable(model_id: Column, models: Sequence[LinearClassifier], inputs: Mapping[str, Column]) -> Column:
-    return F.coalesce(dispatch(model_id, models, lambda m: m.usable(inputs)), F.lit(False))

@@ -53,8 +53,17 @@ def logistic_regression(settings: FitSettings = FitSettings(), features_col: str
 
 
 def fit(train: DataFrame, settings: FitSettings = FitSettings(), features_col: str = "features", label_col: str = "indexed_label") -> LogisticRegressionModel:
-    """Fit on the narrow (features, label) projection, persisted during the fit."""
-    narrow = train.select(features_col, label_col).persist(StorageLevel.MEMORY_AND_DISK)
+    """Fit on the narrow (features, label) projection, persisted during the fit.
+
+    The solver passes over the input once per iteration, so an input read as
+    fewer partitions than the cluster has cores (a file with one row group, a
+    small filtered table) is spread over the cores once before it is cached.
+    """
+    narrow = train.select(features_col, label_col)
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    if narrow.rdd.getNumPartitions() < cores:
+        narrow = narrow.repartition(cores)
+    narrow = narrow.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return logistic_regression(settings, features_col, label_col).fit(narrow)
     finally:

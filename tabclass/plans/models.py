@@ -19,13 +19,17 @@ from tabclass.operators.registry import (
 )
 from tabclass.operators.scoring import column_inputs, score_all
 from tabclass.sources.artifacts import load_classifiers, save_classifiers
-from tabclass.sources.tables import read_table
+from tabclass.sources.tables import read_table, spread
 from tabclass.sources.workspace import fresh_dir
 
 GATE_MINIMUM = 0.9  # held-out accuracy a model must reach before it is published
 UNCERTAIN_K = 20
 
 
+def _measurements(spark: SparkSession, root: str) -> DataFrame:
+    return spread(read_table(spark, root, "measurements"))
+
+
 def registry(spark: SparkSession, root: str) -> Registry:
     return load_registry(read_table(spark, root, "model_versions"))
 
@@ -45,19 +49,19 @@ def held_out(measurements: DataFrame) -> DataFrame:
 
 def batch_score(spark: SparkSession, root: str) -> DataFrame:
     reg = registry(spark, root)
-    scored = score_all(read_table(spark, root, "measurements"), reg.valid, keep=["sample_id", "recorded_at"])
+    scored = score_all(_measurements(spark, root), reg.valid, keep=["sample_id", "recorded_at"])
     return scored.select("model_id", "sample_id", "recorded_at", "prediction", "predicted_label", "probability")
 
 
 def accuracy(spark: SparkSession, root: str) -> DataFrame:
     reg = registry(spark, root)
-    scored = score_all(read_table(spark, root, "measurements"), reg.valid, keep=["species"])
+    scored = score_all(_measurements(spark, root), reg.valid, keep=["species"])
     return ev.accuracy_per_model(spark, scored, reg.valid)
 
 
 def _held_out_scored(spark: SparkSession, root: str) -> tuple[Registry, DataFrame]:
     reg = registry(spark, root)
-    test = held_out(read_table(spark, root, "measurements"))
+    test = held_out(_measurements(spark, root))
     return reg, score_all(test, reg.valid, keep=["species"])
 
 
@@ -133,7 +137,7 @@ def champion_challenger(spark: SparkSession, root: str) -> DataFrame:
         )
         for cand, champ in pairs
     ]
-    test = held_out(read_table(spark, root, "measurements"))
+    test = held_out(_measurements(spark, root))
     if not per_pair:
         return spark.createDataFrame(
             [], "candidate_id bigint, served_id bigint, n bigint, accuracy_served double, accuracy_candidate double, n_disagree bigint"
@@ -174,7 +178,7 @@ def uncertain_predictions_top_k(spark: SparkSession, root: str, k: int = UNCERTA
     branches of the union.
     """
     reg = registry(spark, root)
-    latest = latest_per_specimen(read_table(spark, root, "measurements"))
+    latest = latest_per_specimen(_measurements(spark, root))
     parts = []
     for clf in reg.valid_served():
         scored = score_all(latest, [clf], keep=["sample_id"])
@@ -196,7 +200,7 @@ def score_latest_specimens(spark: SparkSession, root: str, output: str | None =
     write the predictions table, replacing the previous backfill."""
     reg = registry(spark, root)
     served = reg.valid_served()
-    latest = latest_per_specimen(read_table(spark, root, "measurements"))
+    latest = latest_per_specimen(_measurements(spark, root))
     scored = score_all(latest, served, keep=["sample_id", "species"])
     names = F.create_map(*[x for c in served for x in (F.lit(c.model_id), F.lit(c.model_name))]) if served else None
     versions = F.create_map(*[x for c in served for x in (F.lit(c.model_id), F.lit(c.version))]) if served else None

@@ -17,7 +17,7 @@ from tabclass.operators.requests import (
     response_text,
 )
 from tabclass.schemas import FEATURES
-from tabclass.sources.tables import read_table
+from tabclass.sources.tables import read_table, spread
 from tabclass.sources.workspace import fresh_dir
 
 TOP_CALLERS = 10
@@ -26,7 +26,7 @@ APPROX_RSD = 0.01
 
 
 def _requests(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "requests")
+    return spread(read_table(spark, root, "requests"))
 
 
 def _registry(spark: SparkSession, root: str):

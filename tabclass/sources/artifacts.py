@@ -9,6 +9,7 @@ Writing replaces whatever was at the path.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import quote
 
 from pyspark.sql import SparkSession
@@ -49,11 +50,19 @@ def save_classifier(spark: SparkSession, clf: LinearClassifier, path: str) -> st
     return path
 
 
+WRITERS = 8  # artifact writes are tiny jobs; several run at once on the cluster
+
+
 def save_classifiers(spark: SparkSession, classifiers: Sequence[LinearClassifier], root: str) -> list[str]:
-    """Write each classifier at root/model_name/version, replacing existing artifacts."""
-    return [
-        save_classifier(spark, c, artifact_path(root, c.model_name, c.version)) for c in classifiers
-    ]
+    """Write each classifier at root/model_name/version, replacing existing artifacts.
+
+    Each artifact is its own small write job; the jobs are submitted from a few
+    threads so they run side by side instead of one after another.
+    """
+    paths = [artifact_path(root, c.model_name, c.version) for c in classifiers]
+    with ThreadPoolExecutor(max_workers=WRITERS) as pool:
+        list(pool.map(lambda cp: save_classifier(spark, *cp), zip(classifiers, paths)))
+    return paths
 
 
 def load_classifiers(spark: SparkSession, paths: Sequence[str]) -> list[LinearClassifier]:

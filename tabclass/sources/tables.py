@@ -22,3 +22,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(root, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch table read as fewer partitions than the cluster has cores.
+
+    A file with a single row group is read by one task; before CPU-heavy work
+    (JSON parsing, scoring, text features) its rows are spread over all cores.
+    Tables read as many partitions, as large ones are, pass through untouched.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

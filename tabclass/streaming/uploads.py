@@ -11,7 +11,7 @@ from tabclass.sources.uploads import INGESTED_COLUMNS, parse_whole_files
 LANDING_SCHEMA = "value string, upload_id bigint"
 
 
-def upload_file_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
+def upload_file_stream(spark: SparkSession, folder: str, files_per_trigger: int = 64) -> DataFrame:
     """One row per landed file (its whole text); files sit in ``upload_id=<id>`` folders."""
     return (
         spark.readStream.schema(LANDING_SCHEMA)
