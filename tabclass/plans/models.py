@@ -15,6 +15,7 @@ from tabclass.operators.registry import (
     Registry,
     check_registry,
     load_registry,
+    registry_problem,
     serving_versions,
 )
 from tabclass.operators.scoring import column_inputs, score_all
@@ -144,28 +145,21 @@ def champion_challenger(spark: SparkSession, root: str) -> DataFrame:
         )
     rows = test.select("species", F.explode(F.array(*per_pair)).alias("p")).where(F.col("p").isNotNull())
     rows = rows.select("species", "p.*")
-    return rows.groupBy("candidate_id", "served_id").agg(
+    compared = rows.groupBy("candidate_id", "served_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg((F.col("served_label") == species).cast("double")).alias("accuracy_served"),
         F.avg((F.col("cand_label") == species).cast("double")).alias("accuracy_candidate"),
         F.sum((F.col("cand_label") != F.col("served_label")).cast("bigint")).alias("n_disagree"),
-    ).select(
-        "candidate_id", "served_id", "n", "accuracy_served", "accuracy_candidate", "n_disagree"
-    ).unionByName(
-        # candidates whose pair has no usable rows still get their row
-        spark.createDataFrame(
-            [(c.model_id, s.model_id) for c, s in pairs], "candidate_id bigint, served_id bigint"
-        ).select(
-            "candidate_id", "served_id", F.lit(0).cast("bigint").alias("n"),
-            F.lit(None).cast("double").alias("accuracy_served"),
-            F.lit(None).cast("double").alias("accuracy_candidate"),
-            F.lit(0).cast("bigint").alias("n_disagree"),
-        )
-    ).groupBy("candidate_id", "served_id").agg(
-        F.max("n").alias("n"),
-        F.max("accuracy_served").alias("accuracy_served"),
-        F.max("accuracy_candidate").alias("accuracy_candidate"),
-        F.max("n_disagree").alias("n_disagree"),
+    )
+    # every pair gets its row, also when no held-out row suits both models
+    every = spark.createDataFrame([(c.model_id, s.model_id) for c, s in pairs], "candidate_id bigint, served_id bigint")
+    return every.join(compared, ["candidate_id", "served_id"], "left").select(
+        "candidate_id",
+        "served_id",
+        F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
+        "accuracy_served",
+        "accuracy_candidate",
+        F.coalesce("n_disagree", F.lit(0)).cast("bigint").alias("n_disagree"),
     )
 
 
@@ -276,6 +270,45 @@ def model_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 
+
+def coefficient_table(model_versions: DataFrame) -> DataFrame:
+    """One row per valid registry row, class label and feature: its coefficient.
+
+    Binomial models state class 1's coefficients; class 0 gets their negation,
+    so that versions whose label order differs line up by label.
+    """
+    d = F.size("feature_order")
+    valid = model_versions.where(registry_problem(model_versions).isNull())
+    classes = valid.select(
+        "model_id", "model_name", "version", "status", "family", "feature_order", "coefficients",
+        F.posexplode("labels").alias("k", "label"),
+    )
+    cells = classes.select("*", F.posexplode("feature_order").alias("j", "feature"))
+    binomial = F.col("family") == F.lit("binomial")
+    coefficient = F.when(binomial & (F.col("k") == 1), F.col("coefficients")[F.col("j")]).when(
+        binomial, -F.col("coefficients")[F.col("j")]
+    ).otherwise(F.col("coefficients")[F.col("k") * d + F.col("j")])
+    return cells.select("model_id", "model_name", "version", "status", "label", "feature", coefficient.alias("coefficient"))
+
+
+def model_coefficient_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How each coefficient moved between consecutive published versions of a model
+    name, after aligning feature and label orders, to see what a new version changed."""
+    table = coefficient_table(read_table(spark, root, "model_versions")).where(F.col("status") == F.lit("published"))
+    # One row per registry cell: the window sees model parameters, not data rows.
+    w = Window.partitionBy("model_name", "label", "feature").orderBy("version")
+    moved = table.select(
+        "model_name", "label", "feature",
+        F.lag("version").over(w).alias("from_version"),
+        F.col("version").alias("to_version"),
+        F.lag("coefficient").over(w).alias("coefficient_before"),
+        F.col("coefficient").alias("coefficient_after"),
+    )
+    return moved.where(F.col("from_version").isNotNull()).withColumn(
+        "change", F.col("coefficient_after") - F.col("coefficient_before")
+    )
+
+
 # Reference SQL (DuckDB) for the registry jobs: validation, serving choice, and
 # scoring every measurement with every valid model by the closed-form softmax.
 
@@ -303,12 +336,12 @@ FROM model_versions WHERE status = 'published' GROUP BY model_name
 _SCORES_SQL = f"""
 WITH valid AS (
   SELECT m.*, len(m.labels) AS k, len(m.feature_order) AS d
-  FROM model_versions m JOIN ({REGISTRY_CHECK_SQL}) c USING (model_id) WHERE c.ok
+  FROM model_versions m JOIN ({REGISTRY_CHECK_SQL}) c USING (model_id) WHERE c.ok AND {{model_filter}}
 ), rows_x AS (
   SELECT sample_id, recorded_at, species, [sepal_length, sepal_width, petal_length, petal_width] AS xs
-  FROM measurements WHERE {{row_filter}}
+  FROM {{source}} WHERE {{row_filter}}
 ), pairs AS (
-  SELECT v.model_id, v.family, v.labels, v.coefficients, v.intercepts, v.k, v.d,
+  SELECT v.model_id, v.model_name, v.version, v.family, v.labels, v.coefficients, v.intercepts, v.k, v.d,
          r.sample_id, r.recorded_at, r.species,
          list_transform(v.feature_order,
            lambda f: r.xs[list_position(['sepal_length', 'sepal_width', 'petal_length', 'petal_width'], f)]) AS fx
@@ -334,8 +367,8 @@ WITH valid AS (
 
 HELD_OUT_FILTER_SQL = "('0x' || substr(md5('42:' || CAST(sample_id AS VARCHAR)), 1, 8))::BIGINT % 10000 >= 8000"
 
-ALL_SCORES_SQL = _SCORES_SQL.format(row_filter="TRUE")
-HELD_OUT_SCORES_SQL = _SCORES_SQL.format(row_filter=HELD_OUT_FILTER_SQL)
+ALL_SCORES_SQL = _SCORES_SQL.format(source="measurements", row_filter="TRUE", model_filter="TRUE")
+HELD_OUT_SCORES_SQL = _SCORES_SQL.format(source="measurements", row_filter=HELD_OUT_FILTER_SQL, model_filter="TRUE")
 
 BATCH_SCORE_SQL = ALL_SCORES_SQL + """
 SELECT model_id, sample_id, recorded_at, prediction, predicted_label, probability FROM scored
@@ -399,3 +432,38 @@ SELECT model_id, CAST(least(floor(probability * 10), 9) AS INTEGER) AS bin, coun
        avg(probability) AS mean_probability, avg(CASE WHEN predicted_label = species THEN 1.0 ELSE 0.0 END) AS accuracy
 FROM judged GROUP BY ALL
 """
+
+MODEL_SAVE_SQL = f"""
+SELECT model_id, model_name, version, CAST(len(labels) AS INTEGER) AS n_classes,
+       CAST(len(feature_order) AS INTEGER) AS n_features
+FROM model_versions JOIN ({REGISTRY_CHECK_SQL}) c USING (model_id, model_name, version) WHERE c.ok
+"""
+
+MODEL_LOAD_SQL = f"""
+WITH valid AS (
+  SELECT m.* FROM model_versions m JOIN ({REGISTRY_CHECK_SQL}) c USING (model_id) WHERE c.ok
+), classes AS (
+  SELECT *, unnest(range(len(labels))) AS k FROM valid
+), cells AS (
+  SELECT *, unnest(range(len(feature_order))) AS j FROM classes WHERE family <> 'binomial' OR k = 1
+)
+SELECT model_id, CAST(k AS INTEGER) AS class_index, labels[k + 1] AS label, feature_order[j + 1] AS feature,
+       CASE WHEN family = 'binomial' THEN coefficients[j + 1] ELSE coefficients[k * len(feature_order) + j + 1] END AS coefficient,
+       CASE WHEN family = 'binomial' THEN intercepts[1] ELSE intercepts[k + 1] END AS intercept
+FROM cells
+"""
+
+_SERVED_FILTER_SQL = f"m.model_id IN (SELECT model_id FROM ({RESOLVE_SERVING_VERSIONS_SQL}))"
+
+SCORE_LATEST_SPECIMENS_SQL = _SCORES_SQL.format(
+    source="(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY sample_id ORDER BY recorded_at DESC, "
+    "species DESC NULLS LAST, site DESC NULLS LAST, sepal_length DESC NULLS LAST, sepal_width DESC NULLS LAST, "
+    "petal_length DESC NULLS LAST, petal_width DESC NULLS LAST, source_file DESC NULLS LAST) AS rn "
+    "FROM measurements) WHERE rn = 1)",
+    row_filter="TRUE",
+    model_filter=_SERVED_FILTER_SQL,
+) + """
+SELECT sample_id, model_name, version AS served_version, prediction, predicted_label, probability,
+       coalesce(predicted_label = species, false) AS agrees
+FROM scored
+"""

@@ -61,3 +61,29 @@ def test_random_split_is_disjoint_complete_and_repeatable(spark, sf001):
     share = sum(1 for r in rows if r[2] == "test") / n
     assert abs(share - 0.2) <= 4 * (0.16 / n) ** 0.5
     assert rows == sorted(tuple(r) for r in labelled_random_split(df).collect())
+
+
+def test_coefficient_drift_aligns_labels_and_features(spark, tmp_path):
+    import os
+
+    from tabclass.plans.models import model_coefficient_drift
+
+    rows = [
+        (1, "m", 1, T0, "published", "multinomial", ["petal_length", "sepal_length"], ["a", "b"],
+         [1.0, 2.0, 3.0, 4.0], [0.0, 0.0]),
+        # same model with features and labels in another order, coefficients moved by +0.5
+        (2, "m", 2, T0, "published", "multinomial", ["sepal_length", "petal_length"], ["b", "a"],
+         [4.5, 3.5, 2.5, 1.5], [0.0, 0.0]),
+        (3, "m", 3, T0, "candidate", "multinomial", ["sepal_length", "petal_length"], ["b", "a"],
+         [9.0, 9.0, 9.0, 9.0], [0.0, 0.0]),
+        (4, "k", 1, T0, "published", "binomial", F4, ["x", "y"], [1.0, 0.0, 0.0, 0.0], [0.0]),
+        (5, "k", 2, T0, "published", "binomial", F4, ["y", "x"], [-2.0, 0.0, 0.0, 0.0], [0.0]),
+    ]
+    root = str(tmp_path)
+    spark.createDataFrame(rows, MODEL_VERSIONS).write.parquet(os.path.join(root, "model_versions.parquet"))
+    got = {(r.model_name, r.label, r.feature): r for r in model_coefficient_drift(spark, root).collect()}
+    assert len(got) == 4 + 8
+    assert got[("m", "a", "petal_length")].change == 0.5 and got[("m", "b", "sepal_length")].change == 0.5
+    assert (got[("m", "a", "petal_length")].from_version, got[("m", "a", "petal_length")].to_version) == (1, 2)
+    assert got[("k", "y", "sepal_length")].coefficient_before == 1.0
+    assert got[("k", "y", "sepal_length")].coefficient_after == 2.0
