@@ -246,3 +246,139 @@ SELECT {_DAY_SQL} AS day, count(*) AS n_rows,
 FROM (SELECT *, (epoch_us(logged_at) - epoch_us(received_at)) / 1e6 AS delay FROM requests)
 GROUP BY ALL
 """
+
+_FEATURE_LIST_SQL = "['sepal_length', 'sepal_width', 'petal_length', 'petal_width']"
+_DECIMAL_SQL = r"'^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$'"
+
+
+def _field_text(f: str) -> str:
+    return (
+        f"CASE WHEN coalesce(json_type(body, '$.{f}'), 'NULL') = 'NULL' THEN NULL "
+        f"ELSE json_extract_string(body, '$.{f}') END"
+    )
+
+
+def _field_value(i: int) -> str:
+    return (
+        f"CASE WHEN payload IS NOT NULL THEN "
+        f"(CASE WHEN regexp_full_match(texts[{i}], {_DECIMAL_SQL}) THEN TRY_CAST(texts[{i}] AS DOUBLE) END) "
+        f"ELSE features[{i}] END"
+    )
+
+
+_JUDGED_SQL = f"""
+WITH checked AS (
+  SELECT m.*, c.ok FROM model_versions m JOIN ({{registry_check}}) c USING (model_id)
+), served AS ({{serving_versions}}),
+req AS (
+  SELECT r.*, CASE WHEN r.model_version IS NULL THEN s.model_id ELSE p.model_id END AS mid
+  FROM ({{source}}) r
+  LEFT JOIN served s ON r.model_version IS NULL AND s.model_name = r.model_name
+  LEFT JOIN model_versions p ON r.model_version IS NOT NULL AND p.model_name = r.model_name AND p.version = r.model_version
+), shaped AS (
+  SELECT *, payload IS NOT NULL
+            AND coalesce(CASE WHEN json_valid(payload) THEN json_type(payload) END, '') <> 'OBJECT' AS malformed
+  FROM req
+), bodies AS (
+  SELECT *, CASE WHEN NOT malformed THEN payload END AS body FROM shaped
+), texts AS (
+  SELECT *, [{_field_text('sepal_length')}, {_field_text('sepal_width')},
+             {_field_text('petal_length')}, {_field_text('petal_width')}] AS texts
+  FROM bodies
+), valued AS (
+  SELECT *, [{_field_value(1)}, {_field_value(2)}, {_field_value(3)}, {_field_value(4)}] AS vals FROM texts
+), modeled AS (
+  SELECT v.*, c.ok, c.version AS used_version, c.family, c.labels, c.coefficients, c.intercepts,
+         len(c.labels) AS k, len(c.feature_order) AS d,
+         list_transform(c.feature_order, lambda f: list_position({_FEATURE_LIST_SQL}, f)) AS pos
+  FROM valued v LEFT JOIN checked c ON c.model_id = v.mid
+), judged_input AS (
+  SELECT *,
+    CASE WHEN mid IS NULL THEN 'unknown_model'
+         WHEN NOT ok THEN 'invalid_model'
+         WHEN payload IS NOT NULL THEN CASE
+           WHEN malformed THEN 'malformed_json'
+           WHEN len(list_filter(pos, lambda p: texts[p] IS NULL)) > 0 THEN 'missing_feature'
+           WHEN len(list_filter(pos, lambda p: NOT coalesce(isfinite(vals[p]), false))) > 0 THEN 'invalid_number' END
+         ELSE CASE
+           WHEN features IS NULL THEN 'missing_input'
+           WHEN len(features) <> 4 THEN 'wrong_length'
+           WHEN len(list_filter(pos, lambda p: vals[p] IS NULL)) > 0 THEN 'missing_feature'
+           WHEN len(list_filter(pos, lambda p: NOT coalesce(isfinite(vals[p]), false))) > 0 THEN 'invalid_number' END
+    END AS error
+  FROM modeled
+), margins AS (
+  SELECT *, CASE WHEN error IS NOT NULL THEN NULL
+    WHEN family = 'binomial'
+      THEN [0.0, list_sum(list_transform(range(d), lambda j: coefficients[j + 1] * vals[pos[j + 1]])) + intercepts[1]]
+    ELSE list_transform(range(k), lambda c: list_sum(list_transform(range(d), lambda j: coefficients[c * d + j + 1] * vals[pos[j + 1]])) + intercepts[c + 1])
+    END AS mg
+  FROM judged_input
+), judged AS (
+  SELECT *, CAST(used_version AS INTEGER) AS served_version,
+         CAST(list_position(mg, list_max(mg)) - 1 AS INTEGER) AS prediction,
+         labels[list_position(mg, list_max(mg))] AS predicted_label,
+         1.0 / list_sum(list_transform(mg, lambda z: exp(z - list_max(mg)))) AS probability
+  FROM margins
+)
+"""
+
+
+def _judged_sql(source: str) -> str:
+    from tabclass.plans.models import REGISTRY_CHECK_SQL, RESOLVE_SERVING_VERSIONS_SQL
+
+    return _JUDGED_SQL.format(
+        registry_check=REGISTRY_CHECK_SQL, serving_versions=RESOLVE_SERVING_VERSIONS_SQL, source=source
+    )
+
+
+SCORE_REQUEST_LOG_SQL = _judged_sql("SELECT * FROM requests") + """
+SELECT request_id, received_at, model_name, served_version, prediction, predicted_label, probability, error FROM judged
+"""
+
+SCORE_ARRAYS_SQL = _judged_sql("SELECT * FROM requests WHERE payload IS NULL") + """
+SELECT request_id, received_at, prediction, error FROM judged
+"""
+
+SCORE_REQUESTS_SQL = _judged_sql("SELECT * FROM requests") + """
+SELECT request_id, received_at,
+       CASE WHEN error IS NULL
+            THEN '{"prediction":' || prediction || ',"species":' || to_json(predicted_label) || '}'
+            ELSE '{"error":"' || error || '"}' END AS response
+FROM judged
+"""
+
+PARSE_REQUESTS_SQL = _judged_sql("SELECT * FROM requests WHERE payload IS NOT NULL") + """
+, parsed AS (
+  SELECT *, CASE WHEN malformed THEN 'malformed_json'
+                 WHEN len(list_filter(texts, lambda t: t IS NULL)) > 0 THEN 'missing_feature'
+                 WHEN len(list_filter(vals, lambda v: NOT coalesce(isfinite(v), false))) > 0 THEN 'invalid_number'
+            END AS parse_error
+  FROM valued)
+SELECT request_id, received_at,
+       CASE WHEN parse_error IS NULL THEN vals[1] END AS sepal_length,
+       CASE WHEN parse_error IS NULL THEN vals[2] END AS sepal_width,
+       CASE WHEN parse_error IS NULL THEN vals[3] END AS petal_length,
+       CASE WHEN parse_error IS NULL THEN vals[4] END AS petal_width,
+       parse_error AS error
+FROM parsed
+"""
+
+REQUEST_ERROR_SUMMARY_SQL = _judged_sql("SELECT * FROM requests") + f"""
+SELECT {_DAY_SQL} AS day, model_name, coalesce(error, 'ok') AS outcome, count(*) AS n_rows,
+       count(DISTINCT request_id) AS n_requests
+FROM judged GROUP BY ALL
+"""
+
+MODEL_VERSION_USAGE_SQL = _judged_sql("SELECT * FROM requests") + """
+SELECT model_name, served_version, count(*) AS n_rows, count(DISTINCT request_id) AS n_requests,
+       count(model_version) AS n_pinned, min(received_at) AS first_received, max(received_at) AS last_received
+FROM judged GROUP BY ALL
+"""
+
+PREDICTION_MIX_DAILY_SQL = _judged_sql(DEDUPE_REQUESTS_SQL) + f"""
+SELECT day, model_name, served_version, predicted_label, n,
+       n / sum(n) OVER (PARTITION BY day, model_name, served_version) AS share
+FROM (SELECT {_DAY_SQL} AS day, model_name, served_version, predicted_label, count(*) AS n
+      FROM judged WHERE error IS NULL GROUP BY ALL)
+"""
