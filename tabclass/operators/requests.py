@@ -61,7 +61,7 @@ def resolved_model(registry: Registry, name: Column, version: Column) -> Column:
     return F.when(version.isNull(), latest).otherwise(pinned)
 
 
-def judge_requests(requests: DataFrame, registry: Registry, keep: Sequence[str] = ()) -> DataFrame:
+def answer_requests(requests: DataFrame, registry: Registry, keep: Sequence[str] = ()) -> DataFrame:
     """Add model_id, served_version, error, prediction, predicted_label and probability.
 
     error is the first of unknown_model, invalid_model, then the input faults
@@ -113,7 +113,7 @@ def judge_requests(requests: DataFrame, registry: Registry, keep: Sequence[str]
         F.col("_o.probability").alias("probability"),
         "error",
     ]
-    # The judged row leaves through a one-element generator, so a caller's
+    # The answered row leaves through a one-element generator, so a caller's
     # filter on error or prediction stays above it instead of being rewritten
     # into copies of the whole judging expression.
     return df.select(F.inline(F.array(F.struct(*columns))))

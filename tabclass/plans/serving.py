@@ -12,7 +12,7 @@ from tabclass.operators.registry import load_registry
 from tabclass.operators.requests import (
     RESULT_COLUMNS,
     first_logged,
-    judge_requests,
+    answer_requests,
     parse_request_bodies,
     response_text,
 )
@@ -33,8 +33,8 @@ def _registry(spark: SparkSession, root: str):
     return load_registry(read_table(spark, root, "model_versions"))
 
 
-def judged_log(spark: SparkSession, root: str, keep=()) -> DataFrame:
-    return judge_requests(_requests(spark, root), _registry(spark, root), keep=keep)
+def answered_log(spark: SparkSession, root: str, keep=()) -> DataFrame:
+    return answer_requests(_requests(spark, root), _registry(spark, root), keep=keep)
 
 
 def parse_requests(spark: SparkSession, root: str) -> DataFrame:
@@ -43,22 +43,22 @@ def parse_requests(spark: SparkSession, root: str) -> DataFrame:
 
 def score_arrays(spark: SparkSession, root: str) -> DataFrame:
     reqs = _requests(spark, root).where(F.col("payload").isNull())
-    return judge_requests(reqs, _registry(spark, root)).select("request_id", "received_at", "prediction", "error")
+    return answer_requests(reqs, _registry(spark, root)).select("request_id", "received_at", "prediction", "error")
 
 
 def score_request_log(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Score every logged request; scored rows and quarantined errors (with the raw
     input) are written in one pass, replacing any earlier run's output."""
     target = output or fresh_dir(spark, "request-scores")
-    judged = judged_log(spark, root, keep=("payload", "features"))
+    answered = answered_log(spark, root, keep=("payload", "features"))
     kind = F.when(F.col("error").isNull(), F.lit("scored")).otherwise(F.lit("quarantine"))
-    judged.withColumn("kind", kind).write.mode("overwrite").partitionBy("kind").parquet(target)
+    answered.withColumn("kind", kind).write.mode("overwrite").partitionBy("kind").parquet(target)
     return spark.read.parquet(target).select(*RESULT_COLUMNS)
 
 
 def score_requests(spark: SparkSession, root: str) -> DataFrame:
-    judged = judged_log(spark, root)
-    return judged.select("request_id", "received_at", response_text(judged).alias("response"))
+    answered = answered_log(spark, root)
+    return answered.select("request_id", "received_at", response_text(answered).alias("response"))
 
 
 def dedupe_requests(spark: SparkSession, root: str) -> DataFrame:
@@ -70,14 +70,14 @@ def _day(col: str = "received_at"):
 
 
 def request_error_summary(spark: SparkSession, root: str) -> DataFrame:
-    judged = judged_log(spark, root)
-    return judged.groupBy(_day(), "model_name", F.coalesce("error", F.lit("ok")).alias("outcome")).agg(
+    answered = answered_log(spark, root)
+    return answered.groupBy(_day(), "model_name", F.coalesce("error", F.lit("ok")).alias("outcome")).agg(
         F.count(F.lit(1)).alias("n_rows"), F.countDistinct("request_id").alias("n_requests")
     )
 
 
 def _distinct_scored(spark: SparkSession, root: str) -> DataFrame:
-    return judge_requests(first_logged(_requests(spark, root)), _registry(spark, root)).where(F.col("error").isNull())
+    return answer_requests(first_logged(_requests(spark, root)), _registry(spark, root)).where(F.col("error").isNull())
 
 
 def prediction_mix_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -132,8 +132,8 @@ def log_delay_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def model_version_usage(spark: SparkSession, root: str) -> DataFrame:
-    judged = judged_log(spark, root, keep=("model_version",))
-    return judged.groupBy("model_name", "served_version").agg(
+    answered = answered_log(spark, root, keep=("model_version",))
+    return answered.groupBy("model_name", "served_version").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.countDistinct("request_id").alias("n_requests"),
         F.sum(F.col("model_version").isNotNull().cast("bigint")).alias("n_pinned"),
@@ -266,7 +266,7 @@ def _field_value(i: int) -> str:
     )
 
 
-_JUDGED_SQL = f"""
+_ANSWERED_SQL = f"""
 WITH checked AS (
   SELECT m.*, c.ok FROM model_versions m JOIN ({{registry_check}}) c USING (model_id)
 ), served AS ({{serving_versions}}),
@@ -292,7 +292,7 @@ req AS (
          len(c.labels) AS k, len(c.feature_order) AS d,
          list_transform(c.feature_order, lambda f: list_position({_FEATURE_LIST_SQL}, f)) AS pos
   FROM valued v LEFT JOIN checked c ON c.model_id = v.mid
-), judged_input AS (
+), checked_input AS (
   SELECT *,
     CASE WHEN mid IS NULL THEN 'unknown_model'
          WHEN NOT ok THEN 'invalid_model'
@@ -313,8 +313,8 @@ req AS (
       THEN [0.0, list_sum(list_transform(range(d), lambda j: coefficients[j + 1] * vals[pos[j + 1]])) + intercepts[1]]
     ELSE list_transform(range(k), lambda c: list_sum(list_transform(range(d), lambda j: coefficients[c * d + j + 1] * vals[pos[j + 1]])) + intercepts[c + 1])
     END AS mg
-  FROM judged_input
-), judged AS (
+  FROM checked_input
+), answered AS (
   SELECT *, CAST(used_version AS INTEGER) AS served_version,
          CAST(list_position(mg, list_max(mg)) - 1 AS INTEGER) AS prediction,
          labels[list_position(mg, list_max(mg))] AS predicted_label,
@@ -324,31 +324,31 @@ req AS (
 """
 
 
-def _judged_sql(source: str) -> str:
+def _answered_sql(source: str) -> str:
     from tabclass.plans.models import REGISTRY_CHECK_SQL, RESOLVE_SERVING_VERSIONS_SQL
 
-    return _JUDGED_SQL.format(
+    return _ANSWERED_SQL.format(
         registry_check=REGISTRY_CHECK_SQL, serving_versions=RESOLVE_SERVING_VERSIONS_SQL, source=source
     )
 
 
-SCORE_REQUEST_LOG_SQL = _judged_sql("SELECT * FROM requests") + """
-SELECT request_id, received_at, model_name, served_version, prediction, predicted_label, probability, error FROM judged
+SCORE_REQUEST_LOG_SQL = _answered_sql("SELECT * FROM requests") + """
+SELECT request_id, received_at, model_name, served_version, prediction, predicted_label, probability, error FROM answered
 """
 
-SCORE_ARRAYS_SQL = _judged_sql("SELECT * FROM requests WHERE payload IS NULL") + """
-SELECT request_id, received_at, prediction, error FROM judged
+SCORE_ARRAYS_SQL = _answered_sql("SELECT * FROM requests WHERE payload IS NULL") + """
+SELECT request_id, received_at, prediction, error FROM answered
 """
 
-SCORE_REQUESTS_SQL = _judged_sql("SELECT * FROM requests") + """
+SCORE_REQUESTS_SQL = _answered_sql("SELECT * FROM requests") + """
 SELECT request_id, received_at,
        CASE WHEN error IS NULL
             THEN '{"prediction":' || prediction || ',"species":' || to_json(predicted_label) || '}'
             ELSE '{"error":"' || error || '"}' END AS response
-FROM judged
+FROM answered
 """
 
-PARSE_REQUESTS_SQL = _judged_sql("SELECT * FROM requests WHERE payload IS NOT NULL") + """
+PARSE_REQUESTS_SQL = _answered_sql("SELECT * FROM requests WHERE payload IS NOT NULL") + """
 , parsed AS (
   SELECT *, CASE WHEN malformed THEN 'malformed_json'
                  WHEN len(list_filter(texts, lambda t: t IS NULL)) > 0 THEN 'missing_feature'
@@ -364,21 +364,21 @@ SELECT request_id, received_at,
 FROM parsed
 """
 
-REQUEST_ERROR_SUMMARY_SQL = _judged_sql("SELECT * FROM requests") + f"""
+REQUEST_ERROR_SUMMARY_SQL = _answered_sql("SELECT * FROM requests") + f"""
 SELECT {_DAY_SQL} AS day, model_name, coalesce(error, 'ok') AS outcome, count(*) AS n_rows,
        count(DISTINCT request_id) AS n_requests
-FROM judged GROUP BY ALL
+FROM answered GROUP BY ALL
 """
 
-MODEL_VERSION_USAGE_SQL = _judged_sql("SELECT * FROM requests") + """
+MODEL_VERSION_USAGE_SQL = _answered_sql("SELECT * FROM requests") + """
 SELECT model_name, served_version, count(*) AS n_rows, count(DISTINCT request_id) AS n_requests,
        count(model_version) AS n_pinned, min(received_at) AS first_received, max(received_at) AS last_received
-FROM judged GROUP BY ALL
+FROM answered GROUP BY ALL
 """
 
-PREDICTION_MIX_DAILY_SQL = _judged_sql(DEDUPE_REQUESTS_SQL) + f"""
+PREDICTION_MIX_DAILY_SQL = _answered_sql(DEDUPE_REQUESTS_SQL) + f"""
 SELECT day, model_name, served_version, predicted_label, n,
        n / sum(n) OVER (PARTITION BY day, model_name, served_version) AS share
 FROM (SELECT {_DAY_SQL} AS day, model_name, served_version, predicted_label, count(*) AS n
-      FROM judged WHERE error IS NULL GROUP BY ALL)
+      FROM answered WHERE error IS NULL GROUP BY ALL)
 """

@@ -2,7 +2,7 @@
 read only the columns a job needs."""
 
 from tabclass.operators.registry import load_registry
-from tabclass.operators.requests import judge_requests
+from tabclass.operators.requests import answer_requests
 from tabclass.operators.scoring import score_all
 from tabclass.sources.tables import read_table
 
@@ -24,6 +24,6 @@ def test_batch_scoring_has_no_shuffle_or_python(spark, sf0001):
 
 def test_request_scoring_has_no_shuffle_or_python(spark, sf0001):
     reg = load_registry(read_table(spark, sf0001, "model_versions"))
-    plan = _plan(judge_requests(read_table(spark, sf0001, "requests"), reg))
+    plan = _plan(answer_requests(read_table(spark, sf0001, "requests"), reg))
     assert "Exchange" not in plan and "BroadcastHashJoin" not in plan
     assert "Python" not in plan and "ArrowEval" not in plan

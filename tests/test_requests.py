@@ -7,7 +7,7 @@ import math
 import pytest
 
 from tabclass.operators.registry import load_registry
-from tabclass.operators.requests import first_logged, judge_requests, parse_request_bodies, response_text
+from tabclass.operators.requests import first_logged, answer_requests, parse_request_bodies, response_text
 from tabclass.schemas import MODEL_VERSIONS, REQUESTS
 
 T0 = dt.datetime(2026, 1, 1, 12, 0, 0)
@@ -101,7 +101,7 @@ def test_score_request_log_resolves_models_and_isolates_faults(spark):
         {"model_name": "bin", "payload": "{oops"},                      # 11 malformed
         {"model_name": "nope", "payload": "{oops"},                     # 12 model errors come first
     ]
-    out = {r.request_id: r for r in judge_requests(_requests(spark, rows), registry).collect()}
+    out = {r.request_id: r for r in answer_requests(_requests(spark, rows), registry).collect()}
     errors = [out[i].error for i in range(len(rows))]
     assert errors == [None, "unknown_model", "unknown_model", "invalid_model", None, None, "wrong_length",
                       "missing_input", "missing_feature", "invalid_number", None, "malformed_json", "unknown_model"]
@@ -123,7 +123,7 @@ def test_score_request_log_resolves_models_and_isolates_faults(spark):
 def test_responses_are_compact_json(spark):
     registry = load_registry(_registry_frame(spark))
     ok_body = '{"sepal_length":5.0,"sepal_width":3.0,"petal_length":1.5,"petal_width":0.2}'
-    df = judge_requests(_requests(spark, [{"model_name": "bin", "payload": ok_body}, {"model_name": "zz"}]), registry)
+    df = answer_requests(_requests(spark, [{"model_name": "bin", "payload": ok_body}, {"model_name": "zz"}]), registry)
     texts = [r.t for r in df.select(response_text(df).alias("t")).orderBy("request_id").collect()]
     assert texts == ['{"prediction":1,"species":"y"}', '{"error":"unknown_model"}']
     assert json.loads(texts[0]) == {"prediction": 1, "species": "y"}

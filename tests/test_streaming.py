@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from tabclass.operators.registry import load_registry
-from tabclass.operators.requests import RESULT_COLUMNS, first_logged, judge_requests
+from tabclass.operators.requests import RESULT_COLUMNS, first_logged, answer_requests
 from tabclass.sources.tables import read_table
 from tabclass.sources.uploads import parse_uploads
 from tabclass.streaming import requests as rs
@@ -31,7 +31,7 @@ def test_score_stream_equals_batch(spark, sf0001, tmp_path):
     registry = load_registry(read_table(spark, sf0001, "model_versions"))
     sink = _land_in_two_phases(spark, sf0001, tmp_path, lambda s, o, c: rs.score_stream(s, registry, o, c))
     streamed = spark.read.parquet(sink).select(*RESULT_COLUMNS).collect()
-    batch = judge_requests(read_table(spark, sf0001, "requests"), registry).select(*RESULT_COLUMNS).collect()
+    batch = answer_requests(read_table(spark, sf0001, "requests"), registry).select(*RESULT_COLUMNS).collect()
     assert not compare(streamed, batch)
 
 
