@@ -467,3 +467,34 @@ SELECT sample_id, model_name, version AS served_version, prediction, predicted_l
        coalesce(predicted_label = species, false) AS agrees
 FROM scored
 """
+
+KNOWN_ANSWER_CHECK_SQL = f"""
+WITH served AS ({RESOLVE_SERVING_VERSIONS_SQL}),
+checked AS (SELECT m.*, c.ok FROM model_versions m JOIN ({REGISTRY_CHECK_SQL}) c USING (model_id)),
+ka AS (SELECT k.*, s.model_id AS mid FROM known_answers k LEFT JOIN served s USING (model_name)),
+m AS (
+  SELECT ka.model_name, ka.expected_species, ka.mid, c.ok, c.family, c.labels, c.coefficients, c.intercepts,
+         len(c.labels) AS k, len(c.feature_order) AS d,
+         list_transform(c.feature_order, lambda f:
+           [ka.sepal_length, ka.sepal_width, ka.petal_length, ka.petal_width][
+             list_position(['sepal_length', 'sepal_width', 'petal_length', 'petal_width'], f)]) AS fx
+  FROM ka LEFT JOIN checked c ON c.model_id = ka.mid
+), scored AS (
+  SELECT *, CASE WHEN mid IS NULL OR NOT ok THEN NULL
+    WHEN family = 'binomial'
+      THEN [0.0, list_sum(list_transform(range(d), lambda j: coefficients[j + 1] * fx[j + 1])) + intercepts[1]]
+    ELSE list_transform(range(k), lambda c: list_sum(list_transform(range(d), lambda j: coefficients[c * d + j + 1] * fx[j + 1])) + intercepts[c + 1])
+    END AS mg
+  FROM m
+), labelled AS (
+  SELECT model_name, expected_species,
+         CASE WHEN mid IS NULL THEN 'unknown_model' WHEN NOT ok THEN 'invalid_model'
+              WHEN len(list_filter(fx, lambda t: t IS NULL OR NOT isfinite(t))) > 0 THEN 'unusable_input'
+              ELSE labels[list_position(mg, list_max(mg))] END AS predicted_label
+  FROM scored
+)
+SELECT model_name, expected_species, predicted_label, count(*) AS n FROM labelled GROUP BY ALL
+UNION ALL
+SELECT model_name, '*', '*', count(*) FILTER (WHERE predicted_label IS DISTINCT FROM expected_species)
+FROM labelled GROUP BY model_name
+"""

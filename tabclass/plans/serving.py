@@ -382,3 +382,49 @@ SELECT day, model_name, served_version, predicted_label, n,
 FROM (SELECT {_DAY_SQL} AS day, model_name, served_version, predicted_label, count(*) AS n
       FROM answered WHERE error IS NULL GROUP BY ALL)
 """
+
+SERVING_FEATURE_DRIFT_SQL = _answered_sql("SELECT * FROM requests") + f"""
+, usable AS (
+  SELECT model_name, vals FROM valued
+  WHERE CASE WHEN payload IS NOT NULL THEN NOT malformed AND len(list_filter(texts, lambda t: t IS NULL)) = 0
+             ELSE features IS NOT NULL AND len(features) = 4 END
+    AND len(list_filter(vals, lambda v: NOT coalesce(isfinite(v), false))) = 0
+), serve AS (
+  SELECT model_name, feature, count(v) AS serve_n, avg(v) AS serve_mean, stddev_samp(v) AS serve_std
+  FROM (SELECT model_name, unnest({_FEATURE_LIST_SQL}) AS feature, unnest(vals) AS v FROM usable)
+  GROUP BY ALL
+), train AS (
+  SELECT feature, count(v) AS train_n, avg(v) AS train_mean, stddev_samp(v) AS train_std
+  FROM (SELECT unnest({_FEATURE_LIST_SQL}) AS feature,
+               unnest([sepal_length, sepal_width, petal_length, petal_width]) AS v
+        FROM measurements
+        WHERE isfinite(sepal_length) AND isfinite(sepal_width) AND isfinite(petal_length) AND isfinite(petal_width))
+  GROUP BY ALL
+)
+SELECT s.model_name, s.feature, serve_n, serve_mean, serve_std, train_n, train_mean, train_std,
+       (serve_mean - train_mean) / train_std AS shift
+FROM serve s JOIN train USING (feature)
+"""
+
+PREDICTION_VS_TRAINING_SHARES_SQL = _answered_sql(DEDUPE_REQUESTS_SQL) + """
+, served_labels AS (
+  SELECT c.model_name, c.version AS served_version, unnest(c.labels) AS label
+  FROM checked c JOIN served s ON s.model_id = c.model_id WHERE c.ok
+), predicted AS (
+  SELECT model_name, served_version, predicted_label AS label, count(*) AS served_n
+  FROM answered WHERE error IS NULL GROUP BY ALL
+), label_counts AS (
+  SELECT species AS label, count(*) AS train_n FROM measurements
+  WHERE species IS NOT NULL AND isfinite(sepal_length) AND isfinite(sepal_width)
+    AND isfinite(petal_length) AND isfinite(petal_width)
+  GROUP BY species
+), joined AS (
+  SELECT l.model_name, l.label, coalesce(p.served_n, 0) AS served_n, coalesce(t.train_n, 0) AS train_n
+  FROM served_labels l
+  LEFT JOIN predicted p ON p.model_name = l.model_name AND p.served_version = l.served_version AND p.label = l.label
+  LEFT JOIN label_counts t ON t.label = l.label
+)
+SELECT model_name, label, served_n, served_n / sum(served_n) OVER (PARTITION BY model_name) AS served_share,
+       train_n, train_n / sum(train_n) OVER (PARTITION BY model_name) AS train_share
+FROM joined
+"""
