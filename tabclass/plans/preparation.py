@@ -192,3 +192,27 @@ FROM ({ASSEMBLED_ROWS_SQL}) a JOIN ({LABEL_VOCABULARY_SQL}) v ON a.species = v.l
 TRAINING_PROJECTION_SQL = f"SELECT features, indexed_label FROM ({PREPROCESS_FIT_APPLY_SQL})"
 
 CSV_SCAN_SQL = "SELECT * FROM measurements"
+
+
+def _raw_check_sql(column: str, numeric: bool) -> str:
+    nan = f"count(*) FILTER (WHERE isnan({column}))" if numeric else "CAST(0 AS BIGINT)"
+    return (
+        f"SELECT 'raw' AS stage, '{column}' AS column_name, true AS present, count(*) AS n_rows, "
+        f"count(*) FILTER (WHERE {column} IS NULL) AS n_null, {nan} AS n_nan, count(*) > 0 AS passed "
+        f"FROM measurements"
+    )
+
+
+TABLE_CHECK_SQL = "\nUNION ALL\n".join(
+    [_raw_check_sql("sample_id", False)]
+    + [_raw_check_sql(f, True) for f in FEATURES]
+    + [_raw_check_sql("species", False)]
+    + [
+        f"""SELECT 'prepared', 'features', true, count(*), count(*) FILTER (WHERE features IS NULL),
+       count(*) FILTER (WHERE len(list_filter(features, lambda x: isnan(x))) > 0), count(*) > 0
+FROM ({PREPROCESS_FIT_APPLY_SQL})""",
+        f"""SELECT 'prepared', 'indexed_label', true, count(*), count(*) FILTER (WHERE indexed_label IS NULL),
+       count(*) FILTER (WHERE isnan(indexed_label)), count(*) > 0
+FROM ({PREPROCESS_FIT_APPLY_SQL})""",
+    ]
+)
