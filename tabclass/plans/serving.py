@@ -23,6 +23,7 @@ from tabclass.sources.workspace import fresh_dir
 TOP_CALLERS = 10
 LATE_SECONDS = 600  # rows logged more than ten minutes after receipt are late
 APPROX_RSD = 0.01
+MICROS_PER_DAY = 86_400_000_000
 
 
 def _requests(spark: SparkSession, root: str) -> DataFrame:
@@ -66,7 +67,9 @@ def dedupe_requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _day(col: str = "received_at"):
-    return F.to_date(F.col(col)).alias("day")
+    """UTC calendar date of a timestamp, whatever the session time zone."""
+    days = F.floor(F.unix_micros(F.col(col)) / F.lit(MICROS_PER_DAY)).cast("int")
+    return F.date_from_unix_date(days).alias("day")
 
 
 def request_error_summary(spark: SparkSession, root: str) -> DataFrame:
