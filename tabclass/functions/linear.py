@@ -24,7 +24,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tabclass.functions.numeric import all_finite
+from tabclass.functions.numeric import all_finite, is_finite
 
 
 @dataclass(frozen=True)
@@ -115,15 +115,6 @@ def class_probability(margins: Column, class_index: Column, max_classes: int) ->
     return F.exp(F.try_element_at(margins, class_index + 1) - top) / denominator
 
 
-def dispatch(key: Column, models: Sequence[LinearClassifier], build) -> Column:
-    """CASE key WHEN model_id THEN build(model) ... END over a bounded model list."""
-    expr = None
-    for m in models:
-        cond = key == F.lit(m.model_id)
-        expr = F.when(cond, build(m)) if expr is None else expr.when(cond, build(m))
-    return expr if expr is not None else F.lit(None)
-
-
 class ModelTable:
     """Many classifiers compiled into a few literal maps keyed by model id.
 
@@ -179,7 +170,7 @@ class ModelTable:
         """Margins from the ``parameters`` columns; inputs a model does not use
         are taken as 0 so that they cannot turn its margins into NaN."""
         d = len(self.features)
-        x = [F.when(_finite(inputs[f]), inputs[f]).otherwise(F.lit(0.0)) for f in self.features]
+        x = [F.when(is_finite(inputs[f]), inputs[f]).otherwise(F.lit(0.0)) for f in self.features]
         w, b = F.col("_w"), F.col("_b")
         per_class = []
         for k in range(self.max_classes):
@@ -188,10 +179,6 @@ class ModelTable:
         return F.slice(F.array(*per_class), 1, F.col("_k"))
 
 
-def _finite(c: Column) -> Column:
-    return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
-
-
 def _map_literal(pairs, value) -> Column | None:
     flat = [x for k, v in pairs for x in (F.lit(k), value(v))]
     return F.create_map(*flat) if flat else None
