@@ -498,3 +498,44 @@ UNION ALL
 SELECT model_name, '*', '*', count(*) FILTER (WHERE predicted_label IS DISTINCT FROM expected_species)
 FROM labelled GROUP BY model_name
 """
+
+CHAMPION_CHALLENGER_SQL = f"""
+WITH valid AS (
+  SELECT m.*, len(m.labels) AS k, len(m.feature_order) AS d
+  FROM model_versions m JOIN ({REGISTRY_CHECK_SQL}) c USING (model_id) WHERE c.ok
+), served AS ({RESOLVE_SERVING_VERSIONS_SQL}),
+pairs AS (
+  SELECT c.model_id AS candidate_id, s.model_id AS served_id
+  FROM valid c JOIN served s ON s.model_name = c.model_name JOIN valid v ON v.model_id = s.model_id
+  WHERE c.status = 'candidate'
+), cells AS (
+  SELECT species, [sepal_length, sepal_width, petal_length, petal_width] AS xs, count(*) AS w
+  FROM measurements WHERE {HELD_OUT_FILTER_SQL} GROUP BY ALL
+), fx AS (
+  SELECT v.model_id, v.family, v.labels, v.coefficients, v.intercepts, v.k, v.d, c.species, c.xs, c.w,
+         list_transform(v.feature_order,
+           lambda f: c.xs[list_position(['sepal_length', 'sepal_width', 'petal_length', 'petal_width'], f)]) AS x
+  FROM cells c CROSS JOIN valid v
+), ok AS (
+  SELECT * FROM fx WHERE len(list_filter(x, lambda t: t IS NULL OR NOT isfinite(t))) = 0 AND list_contains(labels, species)
+), mg AS (
+  SELECT *, CASE WHEN family = 'binomial'
+      THEN [0.0, list_sum(list_transform(range(d), lambda j: coefficients[j + 1] * x[j + 1])) + intercepts[1]]
+      ELSE list_transform(range(k), lambda c: list_sum(list_transform(range(d), lambda j: coefficients[c * d + j + 1] * x[j + 1])) + intercepts[c + 1])
+    END AS m FROM ok
+), predicted AS (
+  SELECT model_id, species, xs, w, labels[list_position(m, list_max(m))] AS label FROM mg
+), compared AS (
+  SELECT p.candidate_id, p.served_id, sum(c.w) AS n,
+         sum(s.w * CASE WHEN s.label = s.species THEN 1 ELSE 0 END) / sum(s.w) AS accuracy_served,
+         sum(c.w * CASE WHEN c.label = c.species THEN 1 ELSE 0 END) / sum(c.w) AS accuracy_candidate,
+         CAST(sum(CASE WHEN c.label <> s.label THEN c.w ELSE 0 END) AS BIGINT) AS n_disagree
+  FROM pairs p
+  JOIN predicted c ON c.model_id = p.candidate_id
+  JOIN predicted s ON s.model_id = p.served_id AND s.species = c.species AND s.xs = c.xs
+  GROUP BY ALL
+)
+SELECT p.candidate_id, p.served_id, CAST(coalesce(c.n, 0) AS BIGINT) AS n, c.accuracy_served, c.accuracy_candidate,
+       coalesce(c.n_disagree, 0) AS n_disagree
+FROM pairs p LEFT JOIN compared c USING (candidate_id, served_id)
+"""
