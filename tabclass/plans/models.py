@@ -539,3 +539,21 @@ SELECT p.candidate_id, p.served_id, CAST(coalesce(c.n, 0) AS BIGINT) AS n, c.acc
        coalesce(c.n_disagree, 0) AS n_disagree
 FROM pairs p LEFT JOIN compared c USING (candidate_id, served_id)
 """
+
+UNCERTAIN_PREDICTIONS_TOP_K_SQL = _SCORES_SQL.format(
+    source="(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY sample_id ORDER BY recorded_at DESC, "
+    "species DESC NULLS LAST, site DESC NULLS LAST, sepal_length DESC NULLS LAST, sepal_width DESC NULLS LAST, "
+    "petal_length DESC NULLS LAST, petal_width DESC NULLS LAST, source_file DESC NULLS LAST) AS rn "
+    "FROM measurements) WHERE rn = 1)",
+    row_filter="TRUE",
+    model_filter=_SERVED_FILTER_SQL,
+) + """
+, gaps AS (
+  SELECT model_id, sample_id, predicted_label,
+         (1.0 - exp(list_sort(mg, 'DESC')[2] - list_max(mg))) / list_sum(list_transform(mg, lambda z: exp(z - list_max(mg)))) AS gap
+  FROM scored
+)
+SELECT model_id, CAST(rank AS INTEGER) AS rank, sample_id, predicted_label, gap FROM (
+  SELECT *, row_number() OVER (PARTITION BY model_id ORDER BY gap, sample_id) AS rank FROM gaps)
+WHERE rank <= 20
+"""
