@@ -557,3 +557,26 @@ SELECT model_id, CAST(rank AS INTEGER) AS rank, sample_id, predicted_label, gap
   SELECT *, row_number() OVER (PARTITION BY model_id ORDER BY gap, sample_id) AS rank FROM gaps)
 WHERE rank <= 20
 """
+
+MODEL_COEFFICIENT_DRIFT_SQL = f"""
+WITH valid AS (
+  SELECT m.* FROM model_versions m JOIN ({REGISTRY_CHECK_SQL}) c USING (model_id)
+  WHERE c.ok AND m.status = 'published'
+), classes AS (
+  SELECT *, unnest(range(len(labels))) AS k FROM valid
+), cells AS (
+  SELECT *, unnest(range(len(feature_order))) AS j FROM classes
+), coef AS (
+  SELECT model_name, version, labels[k + 1] AS label, feature_order[j + 1] AS feature,
+         CASE WHEN family = 'binomial' AND k = 1 THEN coefficients[j + 1]
+              WHEN family = 'binomial' THEN -coefficients[j + 1]
+              ELSE coefficients[k * len(feature_order) + j + 1] END AS coefficient
+  FROM cells
+), moved AS (
+  SELECT model_name, label, feature,
+         lag(version) OVER w AS from_version, version AS to_version,
+         lag(coefficient) OVER w AS coefficient_before, coefficient AS coefficient_after
+  FROM coef WINDOW w AS (PARTITION BY model_name, label, feature ORDER BY version)
+)
+SELECT *, coefficient_after - coefficient_before AS change FROM moved WHERE from_version IS NOT NULL
+"""
