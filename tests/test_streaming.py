@@ -57,3 +57,12 @@ def test_upload_stream_equals_batch(spark, sf0001, tmp_path):
     streamed = us.read_ingested(spark, typed, quarantine).collect()
     batch = parse_uploads(lines).drop("raw_line").collect()
     assert not compare(streamed, batch)
+
+
+def test_dedupe_stream_with_retention_keeps_first_rows(spark, sf0001, tmp_path):
+    sink = _land_in_two_phases(
+        spark, sf0001, tmp_path, lambda s, o, c: rs.dedupe_stream(s, o, c, retention="7 days")
+    )
+    streamed = spark.read.parquet(sink).collect()
+    batch = first_logged(read_table(spark, sf0001, "requests")).collect()
+    assert not compare(streamed, batch)
