@@ -27,3 +27,40 @@ def test_request_scoring_has_no_shuffle_or_python(spark, sf0001):
     plan = _plan(answer_requests(read_table(spark, sf0001, "requests"), reg))
     assert "Exchange" not in plan and "BroadcastHashJoin" not in plan
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_one_row_per_key_reductions_combine_before_the_shuffle(spark, sf0001):
+    from tabclass.operators.curation import latest_per_specimen
+    from tabclass.operators.requests import first_logged
+
+    for df, partial in (
+        (first_logged(read_table(spark, sf0001, "requests")), "partial_min"),
+        (latest_per_specimen(read_table(spark, sf0001, "measurements")), "partial_max"),
+    ):
+        plan = _plan(df)
+        # the partial aggregate sits below (is printed after) the shuffle
+        assert partial in plan and plan.index("Exchange hashpartitioning") < plan.index(partial)
+
+
+def test_hot_key_holding_a_third_of_the_rows(spark, sf0001):
+    """A request id repeated for a third of the log still yields one correct row."""
+    from pyspark.sql import functions as F
+
+    from tabclass.operators.requests import first_logged
+
+    reqs = read_table(spark, sf0001, "requests")
+    n = reqs.count()
+    hot_id = reqs.agg(F.min("request_id")).first()[0]
+    # every third row is rewritten to the same request id, made up for the test
+    ranked = reqs.withColumn("_i", F.monotonically_increasing_id())
+    skewed = ranked.withColumn(
+        "request_id", F.when(F.col("_i") % 3 == 0, F.lit(hot_id)).otherwise(F.col("request_id"))
+    ).drop("_i").cache()
+    out = first_logged(skewed.repartition(8))
+    hot = out.where(F.col("request_id") == hot_id).collect()
+    assert len(hot) == 1
+    expected = skewed.where(F.col("request_id") == hot_id).orderBy("logged_at", "received_at").first()
+    assert (hot[0].logged_at, hot[0].received_at) == (expected.logged_at, expected.received_at)
+    assert out.count() == skewed.select("request_id").distinct().count()
+    assert skewed.where(F.col("request_id") == hot_id).count() >= n // 3
+    skewed.unpersist()
