@@ -167,16 +167,49 @@ class ModelTable:
         ]
 
     def margins(self, inputs: Mapping[str, Column]) -> Column:
-        """Margins from the ``parameters`` columns; inputs a model does not use
-        are taken as 0 so that they cannot turn its margins into NaN."""
-        d = len(self.features)
-        x = [F.when(is_finite(inputs[f]), inputs[f]).otherwise(F.lit(0.0)) for f in self.features]
-        w, b = F.col("_w"), F.col("_b")
-        per_class = []
-        for k in range(self.max_classes):
-            terms = [w[k * d + j] * x[j] for j in range(d)]
-            per_class.append(reduce(lambda a, c: a + c, terms, b[k]))
-        return F.slice(F.array(*per_class), 1, F.col("_k"))
+        return padded_margins(inputs, self.features, self.max_classes)
+
+
+def padded_margins(inputs: Mapping[str, Column], features: Sequence[str], max_classes: int) -> Column:
+    """Margins from padded parameter columns ``_w``, ``_b`` and ``_k``; inputs a
+    model does not use are taken as 0 so that they cannot turn its margins into NaN."""
+    d = len(features)
+    x = [F.when(is_finite(inputs[f]), inputs[f]).otherwise(F.lit(0.0)) for f in features]
+    w, b = F.col("_w"), F.col("_b")
+    per_class = []
+    for k in range(max_classes):
+        terms = [w[k * d + j] * x[j] for j in range(d)]
+        per_class.append(reduce(lambda a, c: a + c, terms, b[k]))
+    return F.slice(F.array(*per_class), 1, F.col("_k"))
+
+
+def padded_parameters(features: Sequence[str], max_classes: int) -> list[Column]:
+    """The ``_w``, ``_b``, ``_k`` and ``_labels`` columns of ``ModelTable``, computed
+    on the executors from a registry row (family, feature_order, labels,
+    coefficients, intercepts) instead of being compiled into the plan."""
+    binomial = F.col("family") == F.lit("binomial")
+    n_classes = F.size("labels")
+    width = F.size("feature_order")
+    zero = F.lit(0.0)
+
+    def weight(k: int, f: str) -> Column:
+        pos = F.array_position("feature_order", F.lit(f)).cast("int")
+        used = pos > F.lit(0)
+        multinomial = F.when(used & (F.lit(k) < n_classes), F.try_element_at("coefficients", F.lit(k) * width + pos))
+        value = F.when(binomial, F.when(used & F.lit(k == 1), F.try_element_at("coefficients", pos))).otherwise(multinomial)
+        return F.coalesce(value.cast("double"), zero)
+
+    def bias(k: int) -> Column:
+        multinomial = F.when(F.lit(k) < n_classes, F.try_element_at("intercepts", F.lit(k + 1)))
+        value = F.when(binomial, F.when(F.lit(k == 1), F.try_element_at("intercepts", F.lit(1)))).otherwise(multinomial)
+        return F.coalesce(value.cast("double"), zero)
+
+    return [
+        F.array(*[weight(k, f) for k in range(max_classes) for f in features]).alias("_w"),
+        F.array(*[bias(k) for k in range(max_classes)]).alias("_b"),
+        n_classes.alias("_k"),
+        F.col("labels").alias("_labels"),
+    ]
 
 
 def _map_literal(pairs, value) -> Column | None:

@@ -13,7 +13,7 @@ the scoring that follow refer to them instead of repeating the parse.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -80,10 +80,18 @@ def with_request_inputs(df: DataFrame, payload: str = "payload", values: str = "
     )
 
 
-def payload_error(features: Sequence[str]) -> Column:
+def _any_fault(check, features: Sequence[str], uses: Mapping[str, Column] | None) -> Column:
+    """Whether ``check`` holds for a feature the model uses; ``uses`` gives a
+    per-row flag for every feature when the model is only known per row."""
+    if uses is None:
+        return any_of(check(f) for f in features)
+    return any_of(uses[f] & check(f) for f in features)
+
+
+def payload_error(features: Sequence[str], uses: Mapping[str, Column] | None = None) -> Column:
     """First fault of a JSON body for the given features, else null."""
-    missing = any_of(text_col(f).isNull() for f in features)
-    invalid = any_of(~is_finite(value_col(f)) for f in features)
+    missing = _any_fault(lambda f: text_col(f).isNull(), features, uses)
+    invalid = _any_fault(lambda f: ~is_finite(value_col(f)), features, uses)
     return (
         F.when(F.col("_malformed"), F.lit("malformed_json"))
         .when(missing, F.lit("missing_feature"))
@@ -91,10 +99,10 @@ def payload_error(features: Sequence[str]) -> Column:
     )
 
 
-def array_error(values: Column, features: Sequence[str]) -> Column:
+def array_error(values: Column, features: Sequence[str], uses: Mapping[str, Column] | None = None) -> Column:
     """First fault of a positional feature array for the given features, else null."""
-    missing = any_of(value_col(f).isNull() for f in features)
-    invalid = any_of(~is_finite(value_col(f)) for f in features)
+    missing = _any_fault(lambda f: value_col(f).isNull(), features, uses)
+    invalid = _any_fault(lambda f: ~is_finite(value_col(f)), features, uses)
     return (
         F.when(values.isNull(), F.lit("missing_input"))
         .when(F.size(values) != len(FEATURES), F.lit("wrong_length"))
@@ -103,5 +111,14 @@ def array_error(values: Column, features: Sequence[str]) -> Column:
     )
 
 
-def request_error(features: Sequence[str], payload: str = "payload", values: str = "features") -> Column:
-    return F.when(F.col(payload).isNotNull(), payload_error(features)).otherwise(array_error(F.col(values), features))
+def request_error(
+    features: Sequence[str],
+    payload: str = "payload",
+    values: str = "features",
+    uses: Mapping[str, Column] | None = None,
+) -> Column:
+    """First input fault of a request; with ``uses``, ``features`` is every
+    feature and each check applies only where the row's model uses it."""
+    return F.when(F.col(payload).isNotNull(), payload_error(features, uses)).otherwise(
+        array_error(F.col(values), features, uses)
+    )

@@ -1,9 +1,10 @@
 """The model registry: validating saved classifiers and choosing served versions.
 
-The registry is a small dimension table (one row per saved version). Its
-validation runs as a DataFrame job; only the validated parameters of a bounded
-number of models are brought to the driver, where they become scoring
-expressions (see ``tabclass.functions.linear``).
+The registry is a dimension table (one row per saved version). Its
+validation runs as a DataFrame job. Up to ``MAX_REGISTRY_ROWS`` models, the
+validated parameters are brought to the driver, where they become scoring
+expressions (see ``tabclass.functions.linear``); a larger registry stays a
+DataFrame (``model_lookup``) that scoring joins to the requests.
 """
 
 from __future__ import annotations
@@ -13,15 +14,15 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabclass.functions.linear import LinearClassifier
+from tabclass.functions.linear import LinearClassifier, padded_parameters
 from tabclass.schemas import FEATURES
 
 FAMILIES = ("multinomial", "binomial")
 PUBLISHED = "published"
 CANDIDATE = "candidate"
 
-# Scoring compiles every model into the plan; registries larger than this are
-# refused rather than silently producing a plan too large to compile.
+# Largest registry compiled into the scoring plan; a larger one is scored by a
+# join with its parameter table instead of producing a plan too large to compile.
 MAX_REGISTRY_ROWS = 2048
 
 
@@ -158,6 +159,15 @@ def _classifier(row) -> LinearClassifier:
 
 def load_registry(model_versions: DataFrame) -> Registry:
     """Validate the registry and bring its (bounded) parameters to the driver."""
+    registry = load_bounded_registry(model_versions)
+    if registry is None:
+        raise ValueError(f"registry holds more than {MAX_REGISTRY_ROWS} models; score it with model_lookup")
+    return registry
+
+
+def load_bounded_registry(model_versions: DataFrame, max_rows: int = MAX_REGISTRY_ROWS) -> Registry | None:
+    """The registry on the driver, or None when it holds more than ``max_rows`` rows
+    (at most ``max_rows + 1`` rows are read to tell)."""
     checked = model_versions.select(
         "model_id",
         "model_name",
@@ -170,11 +180,9 @@ def load_registry(model_versions: DataFrame) -> Registry:
         "intercepts",
         registry_problem(model_versions).alias("problem"),
     )
-    rows = checked.limit(MAX_REGISTRY_ROWS + 1).collect()
-    if len(rows) > MAX_REGISTRY_ROWS:
-        raise ValueError(
-            f"registry holds more than {MAX_REGISTRY_ROWS} models; score it in slices of models"
-        )
+    rows = checked.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return None
     entries = [
         RegistryEntry(
             r.model_id,
@@ -193,3 +201,90 @@ def load_registry(model_versions: DataFrame) -> Registry:
             if best is None or (e.version, e.model_id) > best:
                 served[e.model_name] = (e.version, e.model_id)
     return Registry(entries, {name: mid for name, (_, mid) in served.items()})
+
+
+@dataclass(frozen=True)
+class LookupBound:
+    """What a scoring plan needs to know of a registry before building it."""
+
+    max_classes: int  # margin slots: largest class count of a sound row, at least 1
+    max_bytes: int  # upper bound on the in-memory size of ``model_lookup``
+
+
+def lookup_bound(model_versions: DataFrame, n_features: int = len(FEATURES)) -> LookupBound:
+    """Class bound and lookup size bound from one aggregate row of the registry.
+
+    A lookup row holds at most two keys' worth of a model: its name, id,
+    version, problem text, padded parameters (max_classes x (features + 1)
+    doubles) and labels, so rows x the widest of these bounds the table.
+    """
+    problem = registry_problem(model_versions)
+    label_bytes = F.aggregate("labels", F.lit(0).cast("bigint"), lambda acc, x: acc + F.coalesce(F.length(x), F.lit(0)) + 16)
+    row = model_versions.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.max(F.when(problem.isNull(), F.size("labels"))).alias("k"),
+        F.max(F.coalesce(F.length("model_name"), F.lit(0))).alias("name_bytes"),
+        F.max(F.coalesce(label_bytes, F.lit(0))).alias("label_bytes"),
+    ).first()
+    max_classes = max(int(row.k or 1), 1)
+    per_row = 128 + int(row.name_bytes or 0) + int(row.label_bytes or 0) + 8 * max_classes * (n_features + 1) + 8 * n_features
+    return LookupBound(max_classes, 2 * int(row.n) * per_row)
+
+
+def model_lookup(model_versions: DataFrame, max_classes: int) -> DataFrame:
+    """Registry as a join table for scoring, one row per way a request can name a model.
+
+    Key ``_name``, ``_version``, ``_latest``: a pinned request matches
+    (model_name, version, false); a request without a version matches
+    (model_name, 0, true), the served version. Each key carries model_id,
+    served_version, ``_problem``, the padded parameters ``_w``, ``_b``, ``_k``,
+    ``_labels`` (null for broken artifacts) and ``_uses_<feature>`` flags.
+    Every step is a small aggregation or join of the registry, so the table
+    costs one pass over the registry however many models it holds.
+    """
+    named = model_versions.where(F.col("model_name").isNotNull() & F.col("version").isNotNull())
+    pinned = named.select(
+        F.col("model_name").alias("_name"),
+        F.col("version").alias("_version"),
+        F.lit(False).alias("_latest"),
+        "model_id",
+    )
+    served = serving_versions(named).select(
+        F.col("model_name").alias("_name"),
+        F.lit(0).cast("int").alias("_version"),
+        F.lit(True).alias("_latest"),
+        "model_id",
+    )
+    keys = pinned.unionByName(served).groupBy("_name", "_version", "_latest").agg(F.max("model_id").alias("model_id"))
+    problem = registry_problem(model_versions)
+    sound = problem.isNull()
+    params = model_versions.select(
+        "model_id",
+        F.col("version").alias("served_version"),
+        problem.alias("_problem"),
+        *[
+            F.when(sound, F.coalesce(F.array_contains("feature_order", F.lit(f)), F.lit(False)))
+            .otherwise(F.lit(False))
+            .alias(f"_uses_{f}")
+            for f in FEATURES
+        ],
+        "family",
+        "feature_order",
+        "labels",
+        "coefficients",
+        "intercepts",
+    )
+    padded = params.select(
+        "model_id",
+        "served_version",
+        "_problem",
+        *[f"_uses_{f}" for f in FEATURES],
+        *padded_parameters(FEATURES, max_classes),
+    ).select(
+        "model_id",
+        "served_version",
+        "_problem",
+        *[f"_uses_{f}" for f in FEATURES],
+        *[F.when(F.col("_problem").isNull(), F.col(c)).alias(c) for c in ("_w", "_b", "_k", "_labels")],
+    )
+    return keys.join(padded, "model_id", "left")

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabclass.functions.linear import ModelTable, outcome
+from tabclass.functions.linear import ModelTable, outcome, padded_margins
 from tabclass.functions.payload import (
     payload_error,
     request_error,
@@ -22,7 +22,13 @@ from tabclass.functions.payload import (
     value_inputs,
     with_request_inputs,
 )
-from tabclass.operators.registry import Registry
+from tabclass.operators.registry import (
+    MAX_REGISTRY_ROWS,
+    Registry,
+    load_bounded_registry,
+    lookup_bound,
+    model_lookup,
+)
 from tabclass.schemas import FEATURES
 
 RESULT_COLUMNS = (
@@ -103,6 +109,10 @@ def answer_requests(requests: DataFrame, registry: Registry, keep: Sequence[str]
     df = df.select("*", *table.parameters(scorable))
     df = df.select("*", F.when(F.col("error").isNull(), table.margins(value_inputs())).alias("_margins"))
     df = df.select("*", F.when(F.col("error").isNull(), outcome(F.col("_margins"), F.col("_labels"), table.max_classes)).alias("_o"))
+    return _answered_rows(df, keep)
+
+
+def _answered_rows(df: DataFrame, keep: Sequence[str]) -> DataFrame:
     columns = [
         *keep,
         *[c for c in ("request_id", "received_at", "model_name") if c not in keep],
@@ -119,6 +129,62 @@ def answer_requests(requests: DataFrame, registry: Registry, keep: Sequence[str]
     return df.select(F.inline(F.array(F.struct(*columns))))
 
 
+def answer_requests_by_join(requests: DataFrame, model_versions: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``answer_requests`` for a registry of any size: the same answers, with the
+    registry joined to the requests as a table rather than compiled into the plan.
+
+    The lookup is broadcast when an exact upper bound on its size (from one
+    aggregate row of the registry) is within ``spark.sql.autoBroadcastJoinThreshold``,
+    so the log is neither shuffled nor sorted; beyond it the join is left to
+    Spark, which shuffles both sides (AQE splits a model that takes most of
+    the traffic).
+    """
+    bound = lookup_bound(model_versions)
+    max_classes = bound.max_classes
+    lookup = model_lookup(model_versions, max_classes)
+    if 0 <= bound.max_bytes <= _broadcast_threshold(requests.sparkSession):
+        lookup = F.broadcast(lookup)
+    df = with_request_inputs(requests).select(
+        "*",
+        F.col("model_name").alias("_name"),
+        F.coalesce(F.col("model_version"), F.lit(0)).cast("int").alias("_version"),
+        F.col("model_version").isNull().alias("_latest"),
+    )
+    df = df.join(lookup, ["_name", "_version", "_latest"], "left")
+    uses = {f: F.coalesce(F.col(f"_uses_{f}"), F.lit(False)) for f in FEATURES}
+    model = F.col("model_id")
+    error = (
+        F.when(model.isNull(), F.lit("unknown_model"))
+        .when(F.col("_problem").isNotNull(), F.lit("invalid_model"))
+        .otherwise(request_error(FEATURES, uses=uses))
+    )
+    df = df.select("*", error.alias("error"))
+    df = df.select("*", F.when(F.col("error").isNull(), padded_margins(value_inputs(), FEATURES, max_classes)).alias("_margins"))
+    df = df.select("*", F.when(F.col("error").isNull(), outcome(F.col("_margins"), F.col("_labels"), max_classes)).alias("_o"))
+    return _answered_rows(df, keep)
+
+
+def _broadcast_threshold(spark) -> int:
+    """The session's broadcast size limit in bytes (-1 when broadcasting is off)."""
+    value = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760").strip().lower()
+    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
+    for suffix in sorted(units, key=len, reverse=True):
+        if value.endswith(suffix) and value[: -len(suffix)].lstrip("-").isdigit():
+            return int(value[: -len(suffix)]) * units[suffix]
+    return int(value)
+
+
+def answer_with_registry(
+    requests: DataFrame, model_versions: DataFrame, keep: Sequence[str] = (), max_compiled: int = MAX_REGISTRY_ROWS
+) -> DataFrame:
+    """Answer requests with the registry compiled into the plan while it holds at
+    most ``max_compiled`` rows (no join, no shuffle), else by joining it."""
+    registry = load_bounded_registry(model_versions, max_compiled)
+    if registry is None:
+        return answer_requests_by_join(requests, model_versions, keep)
+    return answer_requests(requests, registry, keep)
+
+
 def parse_request_bodies(requests: DataFrame) -> DataFrame:
     """Measurements and the first fault of every JSON body (all four features)."""
     df = with_request_inputs(requests.where(F.col("payload").isNotNull()))

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from tabclass.functions.numeric import all_finite
 from tabclass.functions.payload import request_error, value_col, with_request_inputs
-from tabclass.operators.registry import load_registry
+from tabclass.operators.registry import registry_problem, serving_versions
 from tabclass.operators.requests import (
     RESULT_COLUMNS,
     first_logged,
-    answer_requests,
+    answer_with_registry,
     parse_request_bodies,
     response_text,
 )
@@ -30,12 +30,12 @@ def _requests(spark: SparkSession, root: str) -> DataFrame:
     return spread(read_table(spark, root, "requests"))
 
 
-def _registry(spark: SparkSession, root: str):
-    return load_registry(read_table(spark, root, "model_versions"))
+def _answered(spark: SparkSession, root: str, requests: DataFrame, keep=()) -> DataFrame:
+    return answer_with_registry(requests, read_table(spark, root, "model_versions"), keep=keep)
 
 
 def answered_log(spark: SparkSession, root: str, keep=()) -> DataFrame:
-    return answer_requests(_requests(spark, root), _registry(spark, root), keep=keep)
+    return _answered(spark, root, _requests(spark, root), keep=keep)
 
 
 def parse_requests(spark: SparkSession, root: str) -> DataFrame:
@@ -44,7 +44,7 @@ def parse_requests(spark: SparkSession, root: str) -> DataFrame:
 
 def score_arrays(spark: SparkSession, root: str) -> DataFrame:
     reqs = _requests(spark, root).where(F.col("payload").isNull())
-    return answer_requests(reqs, _registry(spark, root)).select("request_id", "received_at", "prediction", "error")
+    return _answered(spark, root, reqs).select("request_id", "received_at", "prediction", "error")
 
 
 def score_request_log(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
@@ -80,7 +80,7 @@ def request_error_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _distinct_scored(spark: SparkSession, root: str) -> DataFrame:
-    return answer_requests(first_logged(_requests(spark, root)), _registry(spark, root)).where(F.col("error").isNull())
+    return _answered(spark, root, first_logged(_requests(spark, root))).where(F.col("error").isNull())
 
 
 def prediction_mix_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -174,11 +174,11 @@ def serving_feature_drift(spark: SparkSession, root: str) -> DataFrame:
 def prediction_vs_training_shares(spark: SparkSession, root: str) -> DataFrame:
     """Class shares a served model predicts on distinct requests against the label
     shares of the training rows it could judge."""
-    reg = _registry(spark, root)
-    served = reg.valid_served()
-    served_pairs = spark.createDataFrame(
-        [(c.model_name, c.version, lab) for c in served for lab in c.labels],
-        "model_name string, served_version int, label string",
+    versions = read_table(spark, root, "model_versions")
+    sound = versions.where(registry_problem(versions).isNull()).select("model_id", "labels")
+    named = versions.where(F.col("model_name").isNotNull() & F.col("version").isNotNull())
+    served_pairs = serving_versions(named).join(sound, "model_id").select(
+        "model_name", "served_version", F.explode("labels").alias("label")
     )
     predicted = (
         _distinct_scored(spark, root)

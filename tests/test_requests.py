@@ -7,7 +7,15 @@ import math
 import pytest
 
 from tabclass.operators.registry import load_registry
-from tabclass.operators.requests import first_logged, answer_requests, parse_request_bodies, response_text
+from tabclass.operators.requests import (
+    answer_requests,
+    answer_requests_by_join,
+    answer_with_registry,
+    first_logged,
+    parse_request_bodies,
+    response_text,
+)
+from tabclass.sources.tables import read_table
 from tabclass.schemas import MODEL_VERSIONS, REQUESTS
 
 T0 = dt.datetime(2026, 1, 1, 12, 0, 0)
@@ -143,3 +151,53 @@ def test_first_logged_keeps_one_deterministic_row(spark):
     assert sorted(out) == [7, 8]
     assert (out[7].logged_at, out[7].received_at, out[7].payload, out[7].features) == (T0, T0, None, [1.0])
     assert out[8].payload == "z"
+
+
+def _same_rows(left, right):
+    """Equal as multisets of rows (repeated request ids included)."""
+    assert left.columns == right.columns
+    assert left.count() == right.count()
+    assert left.exceptAll(right).count() == 0 and right.exceptAll(left).count() == 0
+    return True
+
+
+def test_joined_registry_gives_the_compiled_answers(spark):
+    ok_body = '{"sepal_length":5.0,"sepal_width":3.0,"petal_length":1.5,"petal_width":0.2}'
+    rows = [
+        {"model_name": "bin", "payload": ok_body},
+        {"model_name": "Bin", "payload": ok_body},
+        {"model_name": "bin", "model_version": 99, "payload": ok_body},
+        {"model_name": "bin", "model_version": 0, "payload": ok_body},
+        {"model_name": "two", "payload": ok_body},
+        {"model_name": "two", "model_version": 1, "payload": '{"petal_width":0.2,"petal_length":1.5}'},
+        {"model_name": "two", "model_version": 1, "features": [None, 3.0, 1.5, 0.2]},
+        {"model_name": "two", "model_version": 1, "features": [float("inf"), 3.0, 1.5, 0.2]},
+        {"model_name": "bin", "features": [5.0, 3.0, 1.5]},
+        {"model_name": "bin", "features": None},
+        {"model_name": "bin", "features": [5.0, float("nan"), 1.5, 0.2]},
+        {"model_name": "bin", "model_version": 5, "features": [5.0, 3.0, 1.5, 0.2]},
+        {"model_name": "bin", "payload": "{oops"},
+        {"model_name": None, "payload": ok_body},
+    ]
+    registry_frame = _registry_frame(spark)
+    reqs = _requests(spark, rows)
+    compiled = answer_requests(reqs, load_registry(registry_frame))
+    joined = answer_requests_by_join(reqs, registry_frame)
+    assert _same_rows(joined, compiled)
+    # Past the compiled bound the same call switches to the join.
+    assert _same_rows(answer_with_registry(reqs, registry_frame, max_compiled=1), compiled)
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_joined_registry_matches_on_the_tables(spark, folder, request):
+    root = request.getfixturevalue(folder)
+    registry_frame = read_table(spark, root, "model_versions")
+    reqs = read_table(spark, root, "requests")
+    compiled = answer_requests(reqs, load_registry(registry_frame))
+    assert _same_rows(answer_requests_by_join(reqs, registry_frame), compiled)
+
+
+def test_joined_registry_is_broadcast_when_its_bound_fits(spark, sf0001):
+    registry_frame = read_table(spark, sf0001, "model_versions")
+    plan = answer_requests_by_join(read_table(spark, sf0001, "requests"), registry_frame)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
