@@ -2,9 +2,11 @@
 
 Jobs that cut lineage, keep streaming state or write intermediate tables must do
 so on storage every executor sees. The cluster names that storage in
-``spark.checkpoint.dir``; when the session has none (a local session, a test),
-a fresh folder is created once per session and registered as the checkpoint
-directory.
+``spark.checkpoint.dir``. Only a local-mode session (one machine, as in tests)
+without that setting gets a fresh folder of its own, created once per session
+and registered as the checkpoint directory; a cluster session without it is
+refused, since a machine-local folder is not visible to the other executors
+and would not survive losing one.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ def shared_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder on storage every executor shares")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="tabclass-"))
     return sc.getCheckpointDir().rstrip("/")
 
