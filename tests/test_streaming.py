@@ -46,6 +46,34 @@ def test_score_stream_with_a_joined_registry_equals_batch(spark, sf0001, tmp_pat
     assert not compare(streamed, batch)
 
 
+def _daily_outcomes(answered):
+    day = F.date_from_unix_date(F.floor(F.unix_micros("received_at") / F.lit(86_400_000_000)).cast("int"))
+    outcome = F.coalesce("error", F.lit("ok"))
+    return answered.groupBy(day.alias("day"), "model_name", outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+def test_daily_outcome_stream_counts_every_row_within_lateness(spark, sf0001, tmp_path):
+    versions = read_table(spark, sf0001, "model_versions")
+    start = lambda s, o, c: rs.daily_outcome_counts_stream(s, versions, o, c, lateness="3650 days")
+    sink = _land_in_two_phases(spark, sf0001, tmp_path, start)
+    streamed = rs.latest_totals(spark, sink, ["day", "model_name", "outcome"])
+    batch = _daily_outcomes(answer_requests(read_table(spark, sf0001, "requests"), load_registry(versions)))
+    assert not compare(streamed.collect(), batch.collect())
+
+
+def test_daily_outcome_stream_only_drops_rows_behind_the_watermark(spark, sf0001, tmp_path):
+    versions = read_table(spark, sf0001, "model_versions")
+    start = lambda s, o, c: rs.daily_outcome_counts_stream(s, versions, o, c, lateness="1 hour")
+    sink = _land_in_two_phases(spark, sf0001, tmp_path, start)
+    streamed = rs.latest_totals(spark, sink, ["day", "model_name", "outcome"]).withColumnRenamed("n_rows", "streamed")
+    batch = _daily_outcomes(answer_requests(read_table(spark, sf0001, "requests"), load_registry(versions)))
+    keys = ["day", "model_name", "outcome"]
+    b = batch.select(*[F.col(k).alias(f"b_{k}") for k in keys], "n_rows")
+    same = [streamed[k].eqNullSafe(b[f"b_{k}"]) for k in keys]
+    joined = streamed.join(b, same[0] & same[1] & same[2], "left").collect()
+    assert joined and all(r.n_rows is not None and 0 < r.streamed <= r.n_rows for r in joined)
+
+
 def test_dedupe_stream_equals_batch(spark, sf0001, tmp_path):
     sink = _land_in_two_phases(spark, sf0001, tmp_path, rs.dedupe_stream)
     streamed = spark.read.parquet(sink).collect()
