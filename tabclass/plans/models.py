@@ -74,7 +74,7 @@ def accuracy_gate(spark: SparkSession, root: str, publish_root: str | None = Non
     """
     reg, scored = _held_out_scored(spark, root)
     counts = ev.accuracy_per_model(spark, scored, reg.valid)
-    every = spark.createDataFrame([(e.model_id,) for e in reg.entries], "model_id bigint")
+    every = read_table(spark, root, "model_versions").select("model_id")
     gate = every.join(counts, "model_id", "left").select(
         "model_id",
         F.coalesce("n", F.lit(0)).cast("bigint").alias("n_test"),
