@@ -201,3 +201,18 @@ def test_joined_registry_is_broadcast_when_its_bound_fits(spark, sf0001):
     registry_frame = read_table(spark, sf0001, "model_versions")
     plan = answer_requests_by_join(read_table(spark, sf0001, "requests"), registry_frame)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_joined_registry_past_the_broadcast_bound_shuffles_and_agrees(spark, odd):
+    registry_frame = read_table(spark, odd, "model_versions")
+    reqs = read_table(spark, odd, "requests")
+    compiled = answer_requests(reqs, load_registry(registry_frame))
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = answer_requests_by_join(reqs, registry_frame)
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" not in plan
+        assert _same_rows(joined, compiled)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
