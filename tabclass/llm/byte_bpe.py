@@ -11,25 +11,17 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 import struct
-from collections.abc import Callable, Iterator
-from itertools import chain, islice
+from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import regex
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: How byte-level vocabularies of this family split texts before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Pieces of text, and characters in them, remembered per worker. The memory is emptied
-#: between groups of texts when full; it saves time and changes no result.
-REMEMBERED, REMEMBERED_CHARACTERS = 500_000, 16_000_000
-#: Texts are encoded in groups of about so many characters.
-GROUP_CHARACTERS = 2_000_000
+from tabclass.llm.pretokens import PretokenTable, text_groups
 
 #: Private-use characters stand for the 256 bytes.
 FIRST_CHARACTER = 0xE000
@@ -81,22 +73,6 @@ def sentencepiece_model(ranks: dict[bytes, int]) -> bytes:
     return b"".join(_field(1, piece) for piece in pieces) + _field(2, bpe) + _field(3, as_is)
 
 
-def latin_splitter() -> Callable[[str], list[str]]:
-    """Splits texts of characters up to U+00FF exactly as SPLIT_PATTERN does, only faster."""
-    letters, numbers, spaces = ("".join(f"\\x{c:02x}" for c in range(256) if regex.match(kind, chr(c))) for kind in (r"\p{L}", r"\p{N}", r"\s"))
-    return re.compile(
-        f" ?[{letters}]+| ?[{numbers}]+|'(?:[stmd]|re|ve|ll)| ?[^{spaces}{letters}{numbers}]+|[{spaces}]+(?![^{spaces}])|[{spaces}]+"
-    ).findall
-
-
-class _Numbers(dict):
-    """Numbers pieces of text in the order in which they first appear."""
-
-    def __missing__(self, piece: str) -> int:
-        self[piece] = number = len(self)
-        return number
-
-
 class ByteBpe:
     """Encodes texts to ranks and decodes ranks to bytes."""
 
@@ -107,7 +83,7 @@ class ByteBpe:
 
     def _start(self) -> None:
         self._processor = sentencepiece.SentencePieceProcessor(model_proto=self.model)
-        self._split_latin, self._split_any = latin_splitter(), regex.compile(SPLIT_PATTERN).findall
+        self._pretokens = PretokenTable()
         self._rank_of = np.array(sorted(self.ranks.values()), np.int32)
         self._number_of = {rank: number for number, rank in enumerate(self._rank_of.tolist())}
         by_rank = {rank: token for token, rank in self.ranks.items()}
@@ -124,43 +100,29 @@ class ByteBpe:
         self._start()
 
     def _forget(self) -> None:
-        self._known = _Numbers()
-        self._characters = 0
+        self._pretokens.clear()
         self._piece_ids, self._piece_bounds = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def _learn(self) -> None:
-        """Encode the pieces numbered since the last call: one that is a token keeps it, others are merged."""
-        new = list(islice(reversed(self._known), len(self._known) - len(self._piece_bounds) + 1))[::-1]
-        if not new:
+        """Encode the new pre-tokens: one that is a token keeps it, others are merged."""
+        whole = [piece.encode() for piece in self._pretokens.take_new()]
+        if not whole:
             return
-        whole = [piece.encode() for piece in new]
         merged = self._processor.encode([as_characters(text) for text in whole], num_threads=1)
         merged = [[self._number_of[self.ranks[text]]] if text in self.ranks else found for text, found in zip(whole, merged)]
         numbers = np.fromiter(chain.from_iterable(merged), np.int64)
         bounds = self._piece_bounds[-1] + np.cumsum(np.fromiter(map(len, merged), np.int64, len(merged)))
         self._piece_ids = np.concatenate([self._piece_ids, self._rank_of[numbers]])
         self._piece_bounds = np.concatenate([self._piece_bounds, bounds])
-        self._characters += sum(map(len, new))
 
     def encode_group(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ranks of all texts in one array, and how many each text has; special tokens are ordinary text."""
-        if len(self._known) > REMEMBERED or self._characters > REMEMBERED_CHARACTERS:
+        if self._pretokens.full():
             self._forget()
-        number = self._known.__getitem__
-        numbers, counts = [], []
-        for text in texts:
-            try:
-                text.encode("latin-1")
-                pieces = self._split_latin(text)
-            except UnicodeEncodeError:
-                pieces = self._split_any(text)
-            numbers.append(np.fromiter(map(number, pieces), np.int32, len(pieces)))
-            counts.append(len(pieces))
+        pieces, bounds = self._pretokens.number(texts)
         self._learn()
-        pieces = np.concatenate(numbers) if numbers else np.zeros(0, np.int32)
         ids, lengths = gather_runs(self._piece_ids, self._piece_bounds, pieces)
-        ends = np.concatenate([[0], np.cumsum(lengths)])[np.cumsum([0, *counts])]
-        return ids, np.diff(ends)
+        return ids, np.diff(np.concatenate([[0], np.cumsum(lengths)])[bounds])
 
     def encode(self, text: str) -> list[int]:
         """Ranks of one whole text."""
@@ -183,19 +145,6 @@ def gather_runs(values: np.ndarray, bounds: np.ndarray, chosen: np.ndarray) -> t
     return values[np.arange(total) + np.repeat(starts - ends + lengths, lengths)], lengths
 
 
-def _groups(texts: list[str]) -> Iterator[list[str]]:
-    """Consecutive texts in groups of bounded size; a longer text is a group of its own."""
-    group, size = [], 0
-    for text in texts:
-        if group and size + len(text) > GROUP_CHARACTERS:
-            yield group
-            group, size = [], 0
-        group.append(text)
-        size += len(text)
-    if group:
-        yield group
-
-
 def encode_texts(df: DataFrame, bpe: ByteBpe, text: str = "text") -> DataFrame:
     """Add ``token_ids``, the ranks of the whole text; a null text counts as empty.
 
@@ -207,7 +156,7 @@ def encode_texts(df: DataFrame, bpe: ByteBpe, text: str = "text") -> DataFrame:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = shared.value
         for texts in batches:
-            parts = [own.encode_group(group) for group in _groups(texts.fill_null("").to_pylist())]
+            parts = [own.encode_group(group) for group in text_groups(texts.fill_null("").to_pylist())]
             ids, counts = (np.concatenate([part[i] for part in parts] or [np.zeros(0, np.int32)]) for i in (0, 1))
             offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
             yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids, pa.int32()))

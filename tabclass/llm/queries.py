@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabclass.llm import byte_bpe, decontamination, language_id, license_scan, quality_rules
+from tabclass.llm import byte_bpe, decontamination, language_id, license_scan, lm_scoring, quality_rules, token_counts
 from tabclass.sources.tables import read_table
 from tabclass.sources.workspace import fresh_dir
 
@@ -85,3 +85,21 @@ def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (hit > 0).alias("contaminated"),
     )
+
+
+def unigram_token_counts(spark: SparkSession, root: str, rank_file: str | None = None) -> DataFrame:
+    """Number of unigram tokens of every document."""
+    scores = token_counts.scores_from_ranks(byte_bpe.read_ranks(rank_file or byte_bpe.default_rank_file()))
+    return token_counts.count_tokens(read_table(spark, root, "documents").select("doc_id", "text"), scores).select("doc_id", "n_tokens")
+
+
+def domain_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How much every document reads like the documents labelled as good, against the whole corpus.
+
+    Good documents are found by a join of ids; ids labelled more than once count as
+    good if any of their labels says so.
+    """
+    documents = read_table(spark, root, "documents").select("doc_id", "text")
+    good = read_table(spark, root, "labels").where("quality = 1").select("doc_id").distinct().withColumn("good", F.lit(True))
+    model = lm_scoring.learn_models(documents.join(good, "doc_id", "left"), F.col("good"))
+    return lm_scoring.score_texts(documents, model).select("doc_id", "target_bits", "background_bits", "lm_score")
