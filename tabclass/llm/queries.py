@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabclass.llm import byte_bpe, decontamination, language_id, license_scan, lm_scoring, quality_rules, token_counts
+from tabclass.llm import byte_bpe, decontamination, html_extraction, language_id, license_scan, line_dedup, lm_scoring, quality_rules, token_counts
 from tabclass.sources.tables import read_table
 from tabclass.sources.workspace import fresh_dir
 
@@ -103,3 +103,14 @@ def domain_scores(spark: SparkSession, root: str) -> DataFrame:
     good = read_table(spark, root, "labels").where("quality = 1").select("doc_id").distinct().withColumn("good", F.lit(True))
     model = lm_scoring.learn_models(documents.join(good, "doc_id", "left"), F.col("good"))
     return lm_scoring.score_texts(documents, model).select("doc_id", "target_bits", "background_bits", "lm_score")
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page, without menus, notices, adverts, forms and comments."""
+    pages = read_table(spark, root, "pages").select("page_id", "url", "html")
+    return html_extraction.extract_main_text(pages).select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every line of a document that repeats an earlier line of the corpus, up to one edited character."""
+    return line_dedup.find_repeated_lines(read_table(spark, root, "documents").select("doc_id", "text"))
