@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabclass.llm import byte_bpe, decontamination, html_extraction, language_id, license_scan, line_dedup, lm_scoring, quality_rules, token_counts
+from tabclass.llm import byte_bpe, decontamination, html_extraction, jaccard_join, language_id, license_scan, line_dedup, lm_scoring, quality_rules, token_counts
 from tabclass.sources.tables import read_table
 from tabclass.sources.workspace import fresh_dir
 
@@ -114,3 +114,8 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every line of a document that repeats an earlier line of the corpus, up to one edited character."""
     return line_dedup.find_repeated_lines(read_table(spark, root, "documents").select("doc_id", "text"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return jaccard_join.group_similar(read_table(spark, root, "documents").select("doc_id", "text"))
