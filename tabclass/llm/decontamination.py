@@ -12,6 +12,7 @@ nothing is shuffled, and texts of any number and length need bounded memory.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -25,6 +26,8 @@ from tabclass.llm.fm_index import FmIndex
 from tabclass.llm.text_batches import ALPHANUMERIC, text_chunks, word_hashes
 
 WINDOW = 10
+#: The words of a text, as ``text_batches.ALPHANUMERIC`` has them.
+WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 #: Benchmark text searched in one pass over the training texts.
 BLOCK_BYTES = 32 << 20
 #: A shard is indexed when it holds so many words.
@@ -193,6 +196,30 @@ def find_contamination(df: DataFrame, benchmark: DataFrame, text: str = "text",
     }).drop(*(f"__found{block}" for block in range(blocks)))
 
 
+def cut_spans(df: DataFrame, text: str = "text", spans: str = "spans") -> DataFrame:
+    """Take the spans of words that ``find_contamination`` found out of the texts.
+
+    Each cut goes from the first character of a span's first word to the last of its
+    last word. Texts without spans stay as they are, as do all other columns.
+    """
+    @F.arrow_udf("string")
+    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        kept = []
+        for whole, ranges in zip(texts.to_pylist(), spans.to_pylist()):
+            words = [match.span() for match in WORD.finditer(whole)]
+            begin, parts = 0, []
+            for span in ranges:
+                parts.append(whole[begin : words[span["start"]][0]])
+                begin = words[span["end"] - 1][1]
+            kept.append("".join(parts) + whole[begin:])
+        return pa.array(kept, pa.string())
+
+    found = F.size(spans) > 0
+    # Rows without spans hand over nothing, and keep their own text.
+    shortened = cut(F.when(found, F.col(text)).otherwise(""), F.when(found, F.col(spans)).otherwise(F.array().cast("array<struct<start:bigint,end:bigint>>")))
+    return df.withColumn(text, F.when(found, shortened).otherwise(F.col(text)))
+
+
 def merge_spans(spans: Column) -> Column:
     """Overlapping and touching (start, end) ranges of an array column as one each."""
     empty = F.array().cast("array<struct<start:bigint,end:bigint>>")
