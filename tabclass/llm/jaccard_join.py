@@ -4,12 +4,12 @@ Two texts are linked if the Jaccard similarity of their sets of five-word runs
 (shingles) reaches a bound. The join works on a token-group matrix:
 
 1. Equal sets are one class; only classes are compared.
-2. In any fixed order of shingles, two similar sets share one among their first few.
-   The order puts shingles found in many texts last, so these beginnings are rarely
-   shared by texts that are not similar. Classes that share none have no link.
+2. In any fixed order of shingles, two similar sets share several of their first ones.
+   The order puts shingles found in many texts last, so these beginnings have little
+   in common unless texts are similar. Classes that share too few have no link.
 3. Classes whose beginnings share their most common shingle form a group of bounded
    size. The matrix tells which groups hold which shingle; a class is a query to the
-   groups that hold one of its own.
+   groups that hold enough of its own.
 4. Next to a group's members stands the union of their shingles. A query that shares
    too few with the union cannot be similar to any member, and the group stays closed.
    Otherwise its members are compared exactly.
@@ -41,6 +41,16 @@ COMMON_SHINGLES = 1 << 18
 BROADCAST_ROWS = 1 << 20
 
 
+def beginning_length(count: int, percent: int) -> int:
+    """How many of a set's first shingles are compared with other sets' first ones.
+
+    If sets of n and m share t shingles, their first n - t + k and m - t + k share k.
+    With k a tenth of the set, and a similar set at least ``percent`` of this one's
+    size, beginnings of similar sets share ``percent * n / 1000`` shingles, or one.
+    """
+    return min(count, count - (percent * count + 99) // 100 + max(1, count // 10))
+
+
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text."""
     for data, offsets in text_chunks(texts):
@@ -86,7 +96,7 @@ def sign_texts(df: DataFrame, text: str, size: int, percent: int) -> DataFrame:
                     at = np.minimum(np.searchsorted(common, own), len(common) - 1)
                     rank = np.where(common[at] == own, ranks[at] + 1, 0)
                     own = own[np.argsort(rank, kind="stable")]
-                firsts.append(own[: count - (percent * count + 99) // 100 + 1].view(np.int64) if count else own.view(np.int64))
+                firsts.append(own[: beginning_length(count, percent)].view(np.int64))
             offsets = np.concatenate([[0], np.cumsum([len(own) for own in firsts])]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int64), *firsts])))
             yield pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(hashes, pa.int64()), lists], fields=[pa.field(*f) for f in fields])
@@ -142,11 +152,14 @@ def find_links(df: DataFrame, signed: DataFrame, doc_id: str, text: str, size: i
         frame.write.parquet(path)
         return spark.read.parquet(path)
 
-    beginnings = signed.where("set_hash IS NOT NULL").select("set_hash", F.explode("beginning").alias("shingle"))
+    needed = F.greatest(F.lit(1), F.floor(F.col("n_shingles") * percent / 1000)).alias("needed")
+    beginnings = signed.where("set_hash IS NOT NULL").select("set_hash", needed, F.explode("beginning").alias("shingle"))
     met = written(
         beginnings.groupBy("shingle").agg(F.min("set_hash").alias("a"), F.max("set_hash").alias("b")).where("a != b").select("shingle"), "shared-shingles")
     few = F.broadcast(met) if met.count() <= BROADCAST_ROWS else met
     held = written(beginnings.join(few, "shingle").distinct(), "beginnings")
+    enough = held.groupBy("set_hash", "needed").count().where("count >= needed").select("set_hash")
+    held = written(held.join(enough, "set_hash", "left_semi"), "beginnings")
 
     # Groups of classes around their most common shingle, cut by hash to a bounded size.
     common = held.groupBy("shingle").agg(F.count("*").alias("classes"))
@@ -157,7 +170,10 @@ def find_links(df: DataFrame, signed: DataFrame, doc_id: str, text: str, size: i
     rows = held.join(grouped, "set_hash")
     matrix = rows.select("shingle", F.col("group").alias("other")).distinct()
     # Of two groups, only the classes of the one query the other.
-    queries = written(rows.join(matrix, "shingle").where("other >= group").select("set_hash", F.col("other").alias("group")).distinct(), "queries")
+    queries = written(
+        rows.join(matrix, "shingle").where("other >= group").groupBy("set_hash", "needed", F.col("other").alias("group")).count()
+        .where("count >= needed").select("set_hash", "group"),
+        "queries")
 
     # Full sets of the classes that take part, from one text of each.
     chosen = signed.join(grouped.select("set_hash"), "set_hash", "left_semi").groupBy("set_hash").agg(F.min(doc_id).alias("__id"))
