@@ -37,8 +37,6 @@ MIN_PERCENT = 80
 GROUP_SIZE, QUERY_SIZE = 512, 2048
 #: Shingles known to be common. They only decide an order: with more or fewer, results are equal.
 COMMON_SHINGLES = 1 << 18
-#: Lists of shingles up to this length are sent to all executors instead of being shuffled.
-BROADCAST_ROWS = 1 << 20
 
 
 def beginning_length(count: int, percent: int) -> int:
@@ -154,10 +152,9 @@ def find_links(df: DataFrame, signed: DataFrame, doc_id: str, text: str, size: i
 
     needed = F.greatest(F.lit(1), F.floor(F.col("n_shingles") * percent / 1000)).alias("needed")
     beginnings = signed.where("set_hash IS NOT NULL").select("set_hash", needed, F.explode("beginning").alias("shingle"))
-    met = written(
-        beginnings.groupBy("shingle").agg(F.min("set_hash").alias("a"), F.max("set_hash").alias("b")).where("a != b").select("shingle"), "shared-shingles")
-    few = F.broadcast(met) if met.count() <= BROADCAST_ROWS else met
-    held = written(beginnings.join(few, "shingle").distinct(), "beginnings")
+    met = beginnings.groupBy("shingle").agg(F.min("set_hash").alias("a"), F.max("set_hash").alias("b")).where("a != b").select("shingle")
+    # Both sides are shuffled at any size; both by shingle, so the counted side stays where it is.
+    held = written(beginnings.hint("merge").join(met.hint("merge"), "shingle").distinct(), "beginnings")
     enough = held.groupBy("set_hash", "needed").count().where("count >= needed").select("set_hash")
     held = written(held.join(enough, "set_hash", "left_semi"), "beginnings")
 
