@@ -27,6 +27,7 @@ JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": CORRUPT,
     "allowNonNumericNumbers": "false",
+    "allowSingleQuotes": "false",
 }
 
 
@@ -41,6 +42,16 @@ def parse_payload(payload: Column, features: Sequence[str] = FEATURES) -> Column
     return F.from_json(payload, payload_schema(features), JSON_OPTIONS)
 
 
+def is_json_object(payload: Column) -> Column:
+    """Whether the whole text is one JSON object and nothing else.
+
+    A parser stops after the first value, so trailing text would pass. As the first
+    of two elements of an array, a body with anything after it breaks the array.
+    """
+    parts = F.from_json(F.concat(F.lit("["), payload, F.lit(',"end"]')), "array<string>", {"allowSingleQuotes": "false"})
+    return F.coalesce((F.size(parts) == 2) & (F.get(parts, 1) == "end") & F.get(parts, 0).startswith("{"), F.lit(False))
+
+
 def text_col(feature: str) -> Column:
     return F.col(f"_t_{feature}")
 
@@ -64,10 +75,11 @@ def with_request_inputs(df: DataFrame, payload: str = "payload", values: str = "
     # The parse is produced by a one-element generator: filters on the parsed
     # fields then stay above it instead of being rewritten into one JSON parse
     # per reference.
-    parsed = df.select("*", F.inline(F.array(F.struct(parse_payload(F.col(payload)).alias("_p")))))
+    parsed = df.select("*", F.inline(F.array(F.struct(
+        parse_payload(F.col(payload)).alias("_p"), is_json_object(F.col(payload)).alias("_object")))))
     texts = parsed.select(
         *df.columns,
-        (F.col("_p").isNull() | F.col("_p")[CORRUPT].isNotNull()).alias("_malformed"),
+        (F.col("_p").isNull() | F.col("_p")[CORRUPT].isNotNull() | ~F.col("_object")).alias("_malformed"),
         *[F.col("_p")[f].alias(f"_t_{f}") for f in FEATURES],
     )
     has_body = F.col(payload).isNotNull()

@@ -1,10 +1,9 @@
 """The model registry: validating saved classifiers and choosing served versions.
 
 The registry is a dimension table (one row per saved version). Its
-validation runs as a DataFrame job. Up to ``MAX_REGISTRY_ROWS`` models, the
-validated parameters are brought to the driver, where they become scoring
-expressions (see ``tabclass.functions.linear``); a larger registry stays a
-DataFrame (``model_lookup``) that scoring joins to the requests.
+validation runs as a DataFrame job. Requests are scored by joining the validated
+parameters (``model_lookup``); evaluation of every model over the same rows turns
+them into scoring expressions (see ``tabclass.functions.linear``).
 """
 
 from __future__ import annotations
@@ -21,10 +20,6 @@ FAMILIES = ("multinomial", "binomial")
 PUBLISHED = "published"
 CANDIDATE = "candidate"
 
-# Largest registry compiled into the scoring plan; a larger one is scored by a
-# join with its parameter table instead of producing a plan too large to compile.
-MAX_REGISTRY_ROWS = 2048
-
 
 def _not_finite(x: Column) -> Column:
     return x.isNull() | F.isnan(x) | (F.abs(x) == F.lit(float("inf")))
@@ -158,16 +153,7 @@ def _classifier(row) -> LinearClassifier:
 
 
 def load_registry(model_versions: DataFrame) -> Registry:
-    """Validate the registry and bring its (bounded) parameters to the driver."""
-    registry = load_bounded_registry(model_versions)
-    if registry is None:
-        raise ValueError(f"registry holds more than {MAX_REGISTRY_ROWS} models; score it with model_lookup")
-    return registry
-
-
-def load_bounded_registry(model_versions: DataFrame, max_rows: int = MAX_REGISTRY_ROWS) -> Registry | None:
-    """The registry on the driver, or None when it holds more than ``max_rows`` rows
-    (at most ``max_rows + 1`` rows are read to tell)."""
+    """Validate the registry and bring its parameters to the driver: one small row per saved model."""
     checked = model_versions.select(
         "model_id",
         "model_name",
@@ -180,9 +166,7 @@ def load_bounded_registry(model_versions: DataFrame, max_rows: int = MAX_REGISTR
         "intercepts",
         registry_problem(model_versions).alias("problem"),
     )
-    rows = checked.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        return None
+    rows = checked.collect()
     entries = [
         RegistryEntry(
             r.model_id,
@@ -219,11 +203,11 @@ def lookup_bound(model_versions: DataFrame, n_features: int = len(FEATURES)) ->
     doubles) and labels, so rows x the widest of these bounds the table.
     """
     problem = registry_problem(model_versions)
-    label_bytes = F.aggregate("labels", F.lit(0).cast("bigint"), lambda acc, x: acc + F.coalesce(F.length(x), F.lit(0)) + 16)
+    label_bytes = F.aggregate("labels", F.lit(0).cast("bigint"), lambda acc, x: acc + F.coalesce(F.octet_length(x), F.lit(0)) + 16)
     row = model_versions.agg(
         F.count(F.lit(1)).alias("n"),
         F.max(F.when(problem.isNull(), F.size("labels"))).alias("k"),
-        F.max(F.coalesce(F.length("model_name"), F.lit(0))).alias("name_bytes"),
+        F.max(F.coalesce(F.octet_length("model_name"), F.lit(0))).alias("name_bytes"),
         F.max(F.coalesce(label_bytes, F.lit(0))).alias("label_bytes"),
     ).first()
     max_classes = max(int(row.k or 1), 1)

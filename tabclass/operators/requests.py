@@ -23,9 +23,7 @@ from tabclass.functions.payload import (
     with_request_inputs,
 )
 from tabclass.operators.registry import (
-    MAX_REGISTRY_ROWS,
     Registry,
-    load_bounded_registry,
     lookup_bound,
     model_lookup,
 )
@@ -174,17 +172,6 @@ def _broadcast_threshold(spark) -> int:
     return int(value)
 
 
-def answer_with_registry(
-    requests: DataFrame, model_versions: DataFrame, keep: Sequence[str] = (), max_compiled: int = MAX_REGISTRY_ROWS
-) -> DataFrame:
-    """Answer requests with the registry compiled into the plan while it holds at
-    most ``max_compiled`` rows (no join, no shuffle), else by joining it."""
-    registry = load_bounded_registry(model_versions, max_compiled)
-    if registry is None:
-        return answer_requests_by_join(requests, model_versions, keep)
-    return answer_requests(requests, registry, keep)
-
-
 def parse_request_bodies(requests: DataFrame) -> DataFrame:
     """Measurements and the first fault of every JSON body (all four features)."""
     df = with_request_inputs(requests.where(F.col("payload").isNotNull()))

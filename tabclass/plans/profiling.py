@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tabclass.operators import profiling as prof
 from tabclass.operators.curation import CURATED_COLUMNS, latest_per_specimen, merge_latest
 from tabclass.sources.tables import read_table
+from tabclass.sources.versions import newest_version
 from tabclass.sources.workspace import fresh_dir
 
 
@@ -38,18 +39,17 @@ def upsert_latest_measurements(spark: SparkSession, root: str, curated: str | No
     """Maintain the curated table: merge the measurements into it, keeping the
     latest version of every specimen.
 
-    A curated table already at ``curated`` is merged with the new rows and the
-    result written as its next version; without one, the first version is
-    written. Merging is idempotent: rerunning with the same rows changes nothing.
+    The table at ``curated`` keeps its versions in folders of their own. The newest
+    is merged with the new rows and written as the next one, which readers see only
+    once it is complete; without any, the first version is written. Merging is
+    idempotent: rerunning with the same rows changes nothing.
     """
     updates = _measurements(spark, root).select(*CURATED_COLUMNS)
-    if curated is None:
-        merged = latest_per_specimen(updates)
-    else:
-        merged = merge_latest(spark.read.parquet(curated), updates)
-    target = fresh_dir(spark, "curated-measurements")
-    merged.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    curated = curated or fresh_dir(spark, "curated-measurements")
+    current, version = newest_version(spark, curated)
+    merged = latest_per_specimen(updates) if current is None else merge_latest(current, updates)
+    merged.write.parquet(f"{curated}/version={version + 1}")
+    return newest_version(spark, curated)[0].select(*CURATED_COLUMNS)
 
 
 # Reference SQL (DuckDB) stating what the profiling jobs return.

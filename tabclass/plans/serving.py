@@ -6,13 +6,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabclass.functions.numeric import all_finite
+from tabclass.functions.numeric import all_finite, is_finite
 from tabclass.functions.payload import request_error, value_col, with_request_inputs
 from tabclass.operators.registry import registry_problem, serving_versions
 from tabclass.operators.requests import (
     RESULT_COLUMNS,
     first_logged,
-    answer_with_registry,
+    answer_requests_by_join,
     parse_request_bodies,
     response_text,
 )
@@ -31,7 +31,7 @@ def _requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _answered(spark: SparkSession, root: str, requests: DataFrame, keep=()) -> DataFrame:
-    return answer_with_registry(requests, read_table(spark, root, "model_versions"), keep=keep)
+    return answer_requests_by_join(requests, read_table(spark, root, "model_versions"), keep=keep)
 
 
 def answered_log(spark: SparkSession, root: str, keep=()) -> DataFrame:
@@ -43,8 +43,17 @@ def parse_requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def score_arrays(spark: SparkSession, root: str) -> DataFrame:
+    """Score positional arrays; all four elements must be finite numbers, whatever the model uses."""
     reqs = _requests(spark, root).where(F.col("payload").isNull())
-    return _answered(spark, root, reqs).select("request_id", "received_at", "prediction", "error")
+    values = F.col("features")
+    faulty = (
+        F.when(F.exists(values, lambda v: v.isNull()), F.lit("missing_feature"))
+        .when(F.exists(values, lambda v: ~is_finite(v)), F.lit("invalid_number"))
+    )
+    error = F.coalesce("error", faulty)
+    return _answered(spark, root, reqs, keep=("features",)).select(
+        "request_id", "received_at", F.when(error.isNull(), F.col("prediction")).alias("prediction"), error.alias("error")
+    )
 
 
 def score_request_log(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
@@ -167,7 +176,7 @@ def serving_feature_drift(spark: SparkSession, root: str) -> DataFrame:
     out = serve.join(F.broadcast(train), "feature")
     return out.select(
         "model_name", "feature", "serve_n", "serve_mean", "serve_std", "train_n", "train_mean", "train_std",
-        ((F.col("serve_mean") - F.col("train_mean")) / F.col("train_std")).alias("shift"),
+        F.try_divide(F.col("serve_mean") - F.col("train_mean"), F.col("train_std")).alias("shift"),
     )
 
 
@@ -205,9 +214,9 @@ def prediction_vs_training_shares(spark: SparkSession, root: str) -> DataFrame:
         "model_name",
         "label",
         "served_n",
-        (F.col("served_n") / F.sum("served_n").over(per_model)).alias("served_share"),
+        F.try_divide("served_n", F.sum("served_n").over(per_model)).alias("served_share"),
         "train_n",
-        (F.col("train_n") / F.sum("train_n").over(per_model)).alias("train_share"),
+        F.try_divide("train_n", F.sum("train_n").over(per_model)).alias("train_share"),
     )
 
 
@@ -340,7 +349,11 @@ SELECT request_id, received_at, model_name, served_version, prediction, predicte
 """
 
 SCORE_ARRAYS_SQL = _answered_sql("SELECT * FROM requests WHERE payload IS NULL") + """
-SELECT request_id, received_at, prediction, error FROM answered
+SELECT request_id, received_at, CASE WHEN fault IS NULL THEN prediction END AS prediction, fault AS error
+FROM (SELECT *, CASE WHEN error IN ('unknown_model', 'invalid_model', 'missing_input', 'wrong_length') THEN error
+                     WHEN len(list_filter(features, lambda v: v IS NULL)) > 0 THEN 'missing_feature'
+                     WHEN len(list_filter(features, lambda v: NOT isfinite(v))) > 0 THEN 'invalid_number' END AS fault
+      FROM answered)
 """
 
 SCORE_REQUESTS_SQL = _answered_sql("SELECT * FROM requests") + """

@@ -26,7 +26,9 @@ CSV_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "encoding": "UTF-8",
 }
-READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST", "emptyValue": ""}
+# Nulls are written as nothing and empty text as "". A null value that no cell can
+# hold keeps the two apart when reading.
+READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST", "emptyValue": "", "nullValue": "\x00null\x00"}
 
 
 def write_csv(df: DataFrame, path: str) -> str:

@@ -4,7 +4,9 @@ read only the columns a job needs."""
 from tabclass.operators.registry import load_registry
 from tabclass.operators.requests import answer_requests
 from tabclass.operators.scoring import score_all
+from tabclass.plans import profiling, serving
 from tabclass.sources.tables import read_table
+from tabclass.sources.versions import newest_version
 
 
 def _plan(df) -> str:
@@ -64,3 +66,19 @@ def test_hot_key_holding_a_third_of_the_rows(spark, sf0001):
     assert out.count() == skewed.select("request_id").distinct().count()
     assert skewed.where(F.col("request_id") == hot_id).count() >= n // 3
     skewed.unpersist()
+
+
+def test_upsert_updates_the_given_table_and_repeats_without_change(spark, odd, tmp_path):
+    table = str(tmp_path / "curated")
+    first = profiling.upsert_latest_measurements(spark, odd, table).collect()
+    again = profiling.upsert_latest_measurements(spark, odd, table).collect()
+    assert sorted(map(str, first)) == sorted(map(str, again))
+    assert len(newest_version(spark, table)[0].collect()) == len(first) and newest_version(spark, table)[1] == 2
+
+
+def test_shares_of_a_model_without_traffic_are_null(spark, odd, tmp_path):
+    for name in ("model_versions", "measurements", "requests"):
+        rows = spark.read.parquet(f"{odd}/{name}.parquet")
+        (rows.limit(0) if name == "requests" else rows).write.parquet(str(tmp_path / f"{name}.parquet"))
+    shares = serving.prediction_vs_training_shares(spark, str(tmp_path)).collect()
+    assert shares and all(row.served_share is None and row.served_n == 0 for row in shares)

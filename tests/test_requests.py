@@ -5,42 +5,50 @@ import json
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from tabclass.operators.registry import load_registry
 from tabclass.operators.requests import (
     answer_requests,
     answer_requests_by_join,
-    answer_with_registry,
     first_logged,
     parse_request_bodies,
     response_text,
 )
+from tabclass.plans import serving
 from tabclass.sources.tables import read_table
 from tabclass.schemas import MODEL_VERSIONS, REQUESTS
 
 T0 = dt.datetime(2026, 1, 1, 12, 0, 0)
 
 # Payloads made up for the test, one per behaviour.
+WHOLE = '{"sepal_length":4.6,"sepal_width":2.8,"petal_length":1.9,"petal_width":0.2}'
 PAYLOADS = [
-    ('{"sepal_length":5.1,"sepal_width":3.5,"petal_length":1.4,"petal_width":0.2}', None),
-    ('{"petal_width":"0.2", "sepal_length":5, "sepal_width":"3.5", "petal_length":1.4, "extra":7}', None),
+    ('{"sepal_length":4.6,"sepal_width":2.8,"petal_length":1.9,"petal_width":0.2}', None),
+    ('{"petal_width":"0.2", "sepal_length":5, "sepal_width":"2.8", "petal_length":1.9, "extra":7}', None),
     ('\n  {"sepal_length":1e0,\n "sepal_width":-1.5, "petal_length":0, "petal_width":"2E-1"}\n', None),
-    ('{"sepal\\u005flength":5.1,"sepal_width":3.5,"petal_length":1.4,"petal_width":0.2}', None),
-    ('{"sepal_length":5.1,"sepal_width":3.5,"petal_length":1.4}', "missing_feature"),
-    ('{"sepal_length":5.1,"sepal_width":null,"petal_length":1.4,"petal_width":0.2}', "missing_feature"),
-    ('{"SEPAL_LENGTH":5.1,"sepal_width":3.5,"petal_length":1.4,"petal_width":0.2}', "missing_feature"),
-    ('{"features":{"sepal_length":5.1,"sepal_width":3.5,"petal_length":1.4,"petal_width":0.2}}', "missing_feature"),
-    ('{"sepal_length":"abc","petal_length":1.4,"petal_width":0.2}', "missing_feature"),
-    ('{"sepal_length":"abc","sepal_width":3.5,"petal_length":1.4,"petal_width":0.2}', "invalid_number"),
-    ('{"sepal_length":true,"sepal_width":3.5,"petal_length":1.4,"petal_width":0.2}', "invalid_number"),
-    ('{"sepal_length":"NaN","sepal_width":3.5,"petal_length":1.4,"petal_width":0.2}', "invalid_number"),
-    ('{"sepal_length":"-Infinity","sepal_width":3.5,"petal_length":1.4,"petal_width":0.2}', "invalid_number"),
-    ('{"sepal_length":"","sepal_width":3.5,"petal_length":1.4,"petal_width":0.2}', "invalid_number"),
-    ('{"sepal_length":"5.1cm","sepal_width":3.5,"petal_length":1.4,"petal_width":0.2}', "invalid_number"),
-    ('{"sepal_length":1e400,"sepal_width":3.5,"petal_length":1.4,"petal_width":0.2}', "invalid_number"),
-    ('{"sepal_length":{"v":1},"sepal_width":3.5,"petal_length":1.4,"petal_width":0.2}', "invalid_number"),
-    ('{"sepal_length":5.1,"sepal_wi', "malformed_json"),
-    ("[5.1, 3.5, 1.4, 0.2]", "malformed_json"),
+    ('{"sepal\\u005flength":4.6,"sepal_width":2.8,"petal_length":1.9,"petal_width":0.2}', None),
+    ('{"sepal_length":4.6,"sepal_width":2.8,"petal_length":1.9}', "missing_feature"),
+    ('{"sepal_length":4.6,"sepal_width":null,"petal_length":1.9,"petal_width":0.2}', "missing_feature"),
+    ('{"SEPAL_LENGTH":4.6,"sepal_width":2.8,"petal_length":1.9,"petal_width":0.2}', "missing_feature"),
+    ('{"features":{"sepal_length":4.6,"sepal_width":2.8,"petal_length":1.9,"petal_width":0.2}}', "missing_feature"),
+    ('{"sepal_length":"abc","petal_length":1.9,"petal_width":0.2}', "missing_feature"),
+    ('{"sepal_length":"abc","sepal_width":2.8,"petal_length":1.9,"petal_width":0.2}', "invalid_number"),
+    ('{"sepal_length":true,"sepal_width":2.8,"petal_length":1.9,"petal_width":0.2}', "invalid_number"),
+    ('{"sepal_length":"NaN","sepal_width":2.8,"petal_length":1.9,"petal_width":0.2}', "invalid_number"),
+    ('{"sepal_length":"-Infinity","sepal_width":2.8,"petal_length":1.9,"petal_width":0.2}', "invalid_number"),
+    ('{"sepal_length":"","sepal_width":2.8,"petal_length":1.9,"petal_width":0.2}', "invalid_number"),
+    ('{"sepal_length":"4.6cm","sepal_width":2.8,"petal_length":1.9,"petal_width":0.2}', "invalid_number"),
+    ('{"sepal_length":1e400,"sepal_width":2.8,"petal_length":1.9,"petal_width":0.2}', "invalid_number"),
+    ('{"sepal_length":{"v":1},"sepal_width":2.8,"petal_length":1.9,"petal_width":0.2}', "invalid_number"),
+    ('{"sepal_length":4.6,"sepal_wi', "malformed_json"),
+    ("[4.6, 2.8, 1.9, 0.2]", "malformed_json"),
+    ("{'sepal_length':4.6,'sepal_width':2.8,'petal_length':1.9,'petal_width':0.2}", "malformed_json"),
+    (WHOLE + " xyz", "malformed_json"),
+    (WHOLE + WHOLE, "malformed_json"),
+    (WHOLE + "}", "malformed_json"),
+    (WHOLE + "," + WHOLE, "malformed_json"),
+    ('{"sepal_length":"4.6\\n","sepal_width":2.8,"petal_length":1.9,"petal_width":0.2}', "invalid_number"),
     ('"just text"', "malformed_json"),
     ("", "malformed_json"),
 ]
@@ -64,7 +72,7 @@ def test_parse_requests_names_every_fault(spark):
         assert out[i].error == expected, (PAYLOADS[i][0], out[i].error)
         values = [out[i].sepal_length, out[i].sepal_width, out[i].petal_length, out[i].petal_width]
         assert all(v is None for v in values) == (expected is not None)
-    assert [out[1].sepal_length, out[1].sepal_width] == [5.0, 3.5]
+    assert [out[1].sepal_length, out[1].sepal_width] == [5.0, 2.8]
     assert [out[2].sepal_length, out[2].sepal_width, out[2].petal_length, out[2].petal_width] == [1.0, -1.5, 0.0, 0.2]
 
 
@@ -184,8 +192,6 @@ def test_joined_registry_gives_the_compiled_answers(spark):
     compiled = answer_requests(reqs, load_registry(registry_frame))
     joined = answer_requests_by_join(reqs, registry_frame)
     assert _same_rows(joined, compiled)
-    # Past the compiled bound the same call switches to the join.
-    assert _same_rows(answer_with_registry(reqs, registry_frame, max_compiled=1), compiled)
 
 
 @pytest.mark.parametrize("folder", ["sf0001", "odd"])
@@ -216,3 +222,21 @@ def test_joined_registry_past_the_broadcast_bound_shuffles_and_agrees(spark, odd
         assert _same_rows(joined, compiled)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_arrays_are_checked_whole_whatever_the_model_uses(spark, tmp_path):
+    _registry_frame(spark).write.parquet(str(tmp_path / "model_versions.parquet"))
+    arrays = [[4.6, 2.8, 1.9, 0.2], [None, 2.8, 1.9, 0.2], [4.6, float("nan"), 1.9, 0.2], [4.6, 2.8, 1.9], None]
+    rows = [{"model_name": "two", "model_version": 1, "features": a} for a in arrays]
+    _requests(spark, rows).write.parquet(str(tmp_path / "requests.parquet"))
+    errors = {r.request_id: r.error for r in serving.score_arrays(spark, str(tmp_path)).collect()}
+    assert errors == {0: None, 1: "missing_feature", 2: "invalid_number", 3: "wrong_length", 4: "missing_input"}
+
+
+def test_repeated_and_many_registry_rows_fail_nothing(spark):
+    versions = _registry_frame(spark)
+    many = versions.where("model_id = 3").crossJoin(spark.range(3000)).withColumns({
+        "model_id": F.col("id") + 100, "version": F.col("id").cast("int") + 10}).drop("id")
+    registry = versions.union(many).union(versions.where("model_id = 3").withColumn("model_id", F.lit(9).cast("long")))
+    out = answer_requests_by_join(_requests(spark, [{"model_name": "bin", "model_version": v, "payload": WHOLE} for v in (1, 2500)]), registry).collect()
+    assert sorted((r.request_id, r.error) for r in out) == [(0, None), (1, None)]

@@ -35,9 +35,7 @@ def test_score_stream_equals_batch(spark, sf0001, tmp_path):
     assert not compare(streamed, batch)
 
 
-def test_score_stream_with_a_joined_registry_equals_batch(spark, sf0001, tmp_path, monkeypatch):
-    # A registry past the compiled limit is joined to each micro-batch as a static table.
-    monkeypatch.setattr(rs, "COMPILED_LIMIT", 0)
+def test_score_stream_with_a_joined_registry_equals_batch(spark, sf0001, tmp_path):
     versions = read_table(spark, sf0001, "model_versions")
     sink = _land_in_two_phases(spark, sf0001, tmp_path, lambda s, o, c: rs.score_stream(s, versions, o, c))
     streamed = spark.read.parquet(sink).select(*RESULT_COLUMNS).collect()

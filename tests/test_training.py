@@ -1,5 +1,4 @@
-"""The training lifecycle on a generated labelled table: load, prepare, train,
-evaluate, save, reload and score."""
+"""Fitting, saving and reloading classifiers, and what happens to rows that cannot be used."""
 
 import os
 
@@ -13,78 +12,63 @@ from tabclass.operators.features import decode, fit_preprocessor, rename_columns
 from tabclass.operators.training import CONVERGED, fit, to_classifier
 from tabclass.functions.linear import outcome
 from tabclass.operators.scoring import column_inputs
-from tabclass.plans.training import train_labelled
+from tabclass.plans.training import document_language_train, embedding_array_training, train_labelled
 from tabclass.schemas import FEATURES
 from tabclass.sources.csv_files import read_csv, write_csv
 
-# Per-class means and standard deviations of four measurements; rows are drawn from them.
-CLASS_PROFILE = {
-    "alba": ([5.01, 3.42, 1.46, 0.24], [0.35, 0.38, 0.17, 0.11]),
-    "rubra": ([5.94, 2.77, 4.26, 1.33], [0.52, 0.31, 0.47, 0.20]),
-    "lutea": ([6.59, 2.97, 5.55, 2.03], [0.64, 0.32, 0.55, 0.27]),
-}
+# Made-up classes: how many rows, and the centre of their measurements.
+GARDEN = {"caerulea": (90, (3.0, 6.1, 2.2, 4.0)), "alba": (64, (7.5, 1.8, 6.4, 0.9)), "rubra": (31, (9.2, 7.7, 0.8, 2.6)), "lutea": (12, (1.1, 1.4, 9.0, 8.3))}
+COLUMNS = "row_key long, " + ", ".join(f"{f} double" for f in FEATURES) + ", species string"
 
 
 @pytest.fixture(scope="module")
-def flowers(spark, tmp_path_factory):
-    rng = np.random.default_rng(42)
-    rows = []
-    for label, (mean, std) in CLASS_PROFILE.items():
-        for _ in range(50):
-            x = np.round(rng.normal(mean, std).clip(0.1), 1)
-            rows.append((*[float(v) for v in x], label))
-    df = spark.createDataFrame(rows, "sepal_length double, sepal_width double, petal_length double, petal_width double, species string")
-    path = str(tmp_path_factory.mktemp("flowers") / "csv")
-    write_csv(df, path)
-    return path
-
-
-def test_load_data(spark, flowers):
-    df = rename_columns(read_csv(spark, flowers))
-    assert df.count() == 150
-    assert "label" in df.columns and "species" not in df.columns
-    assert dict(df.dtypes)["sepal_length"] == "double"
-
-
-def test_preprocess_data(spark, flowers):
-    df = rename_columns(read_csv(spark, flowers))
-    model, labels = fit_preprocessor(df, "label")
-    out = model.transform(df)
-    assert {"features", "indexed_label"} <= set(out.columns)
-    assert out.count() == 150
-    assert labels == ["alba", "lutea", "rubra"]  # ties at 50 rows fall back to code-point order
-    decoded = out.select("label", decode(F.col("indexed_label"), labels).alias("d"))
-    assert decoded.where(F.col("label") != F.col("d")).count() == 0
+def garden(spark):
+    noise = np.random.default_rng(8)
+    rows = [(*(np.round(np.array(centre) + noise.uniform(-0.9, 0.9, 4), 2)).tolist(), label) for label, (count, centre) in GARDEN.items() for _ in range(count)]
+    return spark.createDataFrame([(key, *row) for key, row in enumerate(rows)], COLUMNS).cache()
 
 
-def _keyed(spark, flowers):
-    df = rename_columns(read_csv(spark, flowers))
-    return df.withColumn("row_key", F.monotonically_increasing_id())
+def test_written_csv_reads_back_unchanged(spark, garden, tmp_path):
+    odd = spark.createDataFrame([(900, None, float("nan"), float("inf"), 0.5, ""), (901, 1.0, 2.0, 3.0, 4.0, None), (902, 1.0, 2.0, 3.0, 4.0, ' a,"b"\n')], COLUMNS)
+    rows = garden.union(odd)
+    back = read_csv(spark, write_csv(rows, str(tmp_path / "csv")), rows.schema)
+    assert sorted(map(str, back.collect())) == sorted(map(str, rows.collect()))
 
 
-def test_train_accuracy(spark, flowers, tmp_path):
-    df = _keyed(spark, flowers)
-    _, _, n_train, n_test, accuracy = train_labelled(df, "label", FEATURES, F.col("row_key"), output=str(tmp_path / "m"))
-    assert n_train + n_test == 150 and n_test > 0
-    assert accuracy >= 0.9
+def test_indexes_follow_class_sizes_and_decode_to_labels(garden):
+    model, labels = fit_preprocessor(rename_columns(garden), "label")
+    assert labels == sorted(GARDEN, key=lambda label: -GARDEN[label][0])
+    prepared = model.transform(rename_columns(garden))
+    assert prepared.where(decode(F.col("indexed_label"), labels) != F.col("label")).isEmpty()
 
 
-def test_prediction_on_sample_after_reload(spark, flowers, tmp_path):
-    df = _keyed(spark, flowers)
+def test_saved_model_gives_the_same_probabilities(garden, tmp_path):
     path = str(tmp_path / "model")
-    stages, labels, *_ = train_labelled(df, "label", FEATURES, F.col("row_key"), output=path)
-    reloaded = PipelineModel.load(path)
-    sample = spark.createDataFrame([(5.1, 3.5, 1.4, 0.2, "alba")], "sepal_length double, sepal_width double, petal_length double, petal_width double, label string")
-    row = reloaded.transform(sample).first()
-    assert int(row.prediction) == 0 and labels[0] == "alba"
-    a = PipelineModel(stages=stages).transform(df).select(vector_to_array("probability").alias("p")).collect()
-    b = reloaded.transform(df).select(vector_to_array("probability").alias("p")).collect()
-    assert a == b
-    assert all(abs(sum(r.p) - 1.0) < 1e-12 for r in a)
-
-
-def test_literal_scoring_matches_mllib(spark, flowers):
-    df = rename_columns(read_csv(spark, flowers))
+    stages, _, n_train, n_test, accuracy = train_labelled(garden, "species", FEATURES, F.col("row_key"), output=path)
+    assert n_train + n_test == garden.count() and n_test > 0 and accuracy > 0.95
+    scores = [model.transform(garden).select("row_key", vector_to_array("probability")).collect() for model in (PipelineModel(stages=stages), PipelineModel.load(path))]
+    assert scores[0] == scores[1]
+
+
+def test_rows_without_finite_features_are_left_out_of_training(spark, garden):
+    bad = spark.createDataFrame([(900, None, 1.0, 1.0, 1.0, "alba"), (901, float("inf"), 1.0, 1.0, 1.0, "alba"), (902, 1.0, float("nan"), 1.0, 1.0, "other")], COLUMNS)
+    _, labels, n_train, n_test, _ = train_labelled(garden.union(bad), "species", FEATURES, F.col("row_key"))
+    assert n_train + n_test == garden.count() and set(labels) == set(GARDEN)
+
+
+def test_documents_without_text_do_not_stop_language_training(spark, odd):
+    row = document_language_train(spark, odd).first()
+    assert row.n_train > row.n_test > 0 and row.accuracy > 0.8
+
+
+def test_embedding_training_counts_every_labelled_vector(spark, sf0001):
+    row = embedding_array_training(spark, sf0001).first()
+    usable = spark.read.parquet(f"{sf0001}/embeddings.parquet").where("label IS NOT NULL AND embedding IS NOT NULL").count()
+    assert row.n_train + row.n_test == usable and 0 < row.accuracy <= 1
+
+
+def test_literal_scoring_matches_mllib(garden):
+    df = rename_columns(garden)
     model, labels = fit_preprocessor(df, "label")
     prepared = model.transform(df)
     lr = fit(prepared, CONVERGED)
