@@ -6,8 +6,8 @@ if deleting a place of the longer leaves the shorter. Every line's variants beco
 hashed keys, equal keys meet, and the edit distance is verified.
 
 A line has as many variants as characters, so only lines that can have a near copy
-get any: with one edit, either the first or the last half stays the same. Halves are
-compared first, and variants then only cover the half in which lines differ.
+get any: one edit leaves all but one quarter of a line the same. Lines without a
+quarter are compared first, and variants then only cover the quarter that differs.
 
 Within a key only the earliest line matters, and it comes from an aggregation that
 combines before the shuffle: no pairs within groups of copies are ever listed. No
@@ -27,37 +27,40 @@ MIN_CHARACTERS = 20
 REPLACED, LONGER, SHORTER = 0, 1, 2
 
 
-def _half_keys(line: Column, size: Column) -> Column:
-    """Keys of both halves of a line, for partners of its own length and one more or less.
+#: Parts into which a line is cut.
+PARTS = 4
 
-    ``size`` is the length of the shorter line of a pair; ``longer`` tells which one
-    this line would be.
+
+def _cut(shorter: Column, part: int | Column) -> Column:
+    """Where a part of a line begins, ``shorter`` being the length of the shorter line of a pair."""
+    return F.floor(shorter * part / PARTS).cast("int")
+
+
+def _rest_keys(line: Column, size: Column) -> Column:
+    """Keys of the line without each of its parts: first as the shorter line of a pair, then as the longer."""
+    return F.array(*(
+        F.xxhash64(F.lit(part), shorter, F.left(line, _cut(shorter, part)), F.right(line, shorter - _cut(shorter, part + 1)))
+        for shorter in (size, size - 1) for part in range(PARTS)
+    ))
+
+
+def _variants(line: Column, rest: Column) -> Column:
+    """Keys of the line's deletion variants in the part that may differ, each with its kind.
+
+    ``rest`` has the key of the line without that part, and its place among ``_rest_keys``.
     """
-    def keys(shorter: Column, longer: bool) -> list[Column]:
-        half = F.floor(shorter / 2).cast("int")
-        parts = ((True, F.left(line, half)), (False, F.right(line, shorter - half)))
-        return [
-            F.struct(F.xxhash64(F.lit(first), shorter, part).alias("half"), F.lit(first).alias("first_half"), F.lit(longer).alias("longer"))
-            for first, part in parts
-        ]
-
-    return F.array(*keys(size, False), *keys(size - 1, True))
-
-
-def _variants(line: Column, half: Column) -> Column:
-    """Keys of the line's deletion variants in the half that may differ, each with its kind."""
-    size = F.char_length(line)
-    shorter = F.when(half["longer"], size - 1).otherwise(size)
-    middle = F.floor(shorter / 2).cast("int")
-    start = F.when(half["first_half"], middle).otherwise(0)
-    end = F.when(half["first_half"], size).otherwise(size - shorter + middle)
-    region = F.substring(line, start + 1, end - start)
-    without = lambda at: F.concat(F.left(region, at), F.substring(region, at + 2, end - start))
+    size, longer, part = F.char_length(line), rest["at"] >= PARTS, rest["at"] % PARTS
+    shorter = F.when(longer, size - 1).otherwise(size)
+    start = _cut(shorter, part)
+    length = size - shorter + _cut(shorter, part + 1) - start
+    region = F.substring(line, start + 1, length)
+    without = lambda at: F.concat(F.left(region, at), F.substring(region, at + 2, length))
     variant = lambda key, kind: F.struct(key.alias("key"), F.lit(kind).alias("kind"))
-    replaced = F.transform(F.sequence(F.lit(0), end - start - 1), lambda at: variant(F.xxhash64(half["half"], at, without(at)), REPLACED))
-    added = F.transform(F.sequence(F.lit(0), end - start - 1), lambda at: variant(F.xxhash64(half["half"], F.lit(-1), without(at)), LONGER))
-    whole = F.array(variant(F.xxhash64(half["half"], F.lit(-1), region), SHORTER))
-    return F.when(half["longer"], added).otherwise(F.concat(replaced, whole))
+    places = F.filter(F.sequence(F.lit(0), length), lambda at: at < length)
+    replaced = F.transform(places, lambda at: variant(F.xxhash64(rest["key"], at, without(at)), REPLACED))
+    added = F.transform(places, lambda at: variant(F.xxhash64(rest["key"], F.lit(-1), without(at)), LONGER))
+    whole = F.array(variant(F.xxhash64(rest["key"], F.lit(-1), region), SHORTER))
+    return F.when(longer, added).otherwise(F.concat(replaced, whole))
 
 
 def find_repeated_lines(df: DataFrame, doc_id: str = "doc_id", text: str = "text", min_characters: int = MIN_CHARACTERS) -> DataFrame:
@@ -76,32 +79,26 @@ def find_repeated_lines(df: DataFrame, doc_id: str = "doc_id", text: str = "text
         .withColumns({"hash": F.xxhash64("line"), "size": F.char_length("line")})
     )
     place = F.struct("doc_id", "line_no")
-    path = fresh_dir(spark, "lines")
-    lines.select("doc_id", "line_no", "hash", _half_keys(F.col("line"), F.col("size")).alias("halves")).write.parquet(path)
-    occurrences = spark.read.parquet(path)
-    first = occurrences.groupBy("hash").agg(F.min(F.struct(place.alias("place"), F.col("halves"))).alias("first")).select("hash", "first.*")
-
-    # Halves that two different lines share, and the text of those lines.
-    halves = first.select("hash", "place", F.explode("halves").alias("half")).withColumn("key", F.col("half.half"))
-    shared = halves.groupBy("key").agg(F.min("hash").alias("a"), F.max("hash").alias("b")).where("a != b").select("key")
-    wanted = halves.join(shared, "key", "left_semi").groupBy("hash", "place").agg(F.collect_set("half").alias("halves"))
-    wanted_path = fresh_dir(spark, "lines-with-shared-halves")
-    wanted.select("hash", "place.*", "halves").write.parquet(wanted_path)
-    wanted = spark.read.parquet(wanted_path)
-    texts_path = fresh_dir(spark, "near-lines")
-    (
-        lines.select("doc_id", "line_no", "hash", "line")
-        .join(wanted.withColumnsRenamed({"doc_id": "at_doc", "line_no": "at_line"}), "hash")
-        .where(F.col("doc_id").eqNullSafe(F.col("at_doc")) & (F.col("line_no") == F.col("at_line")))
-        .select("hash", place.alias("place"), "line", "halves")
-        .dropDuplicates(["hash"])
-        .write.parquet(texts_path)
-    )
-    near = spark.read.parquet(texts_path)
+
+    def written(frame: DataFrame, name: str) -> DataFrame:
+        path = fresh_dir(spark, name)
+        frame.write.parquet(path)
+        return spark.read.parquet(path)
+
+    occurrences = written(lines.select("doc_id", "line_no", "hash", _rest_keys(F.col("line"), F.col("size")).alias("rests")), "lines")
+    first = occurrences.groupBy("hash").agg(F.min(place).alias("place"))
+
+    # Lines that equal another line but for one part, and their text. Few lines do, so
+    # the tables of them are written: Spark then knows their size and joins accordingly.
+    rests = occurrences.select("hash", F.posexplode("rests").alias("at", "key"))
+    shared = written(rests.groupBy("key").agg(F.min("hash").alias("a"), F.max("hash").alias("b")).where("a != b").select("key"), "shared-rests")
+    wanted = written(rests.join(shared, "key").groupBy("hash").agg(F.collect_set(F.struct("key", "at")).alias("rests")), "lines-with-shared-rests")
+    texts = lines.select("hash", "line").join(wanted, "hash").dropDuplicates(["hash"])
+    near = written(texts.join(first, "hash").select("hash", "place", "line", "rests"), "near-lines")
 
     # Variants that two different lines share; the earliest line on the other side is the one repeated.
-    variants = near.select("hash", "place", F.explode("halves").alias("half"), "line").select(
-        "hash", "place", F.inline(_variants(F.col("line"), F.col("half"))))
+    variants = near.select("hash", "place", F.explode("rests").alias("rest"), "line").select(
+        "hash", "place", F.inline(_variants(F.col("line"), F.col("rest"))))
     line_at = F.struct("place", "hash")
     met = variants.groupBy("key").agg(
         F.min("hash").alias("a"), F.max("hash").alias("b"),
@@ -118,7 +115,7 @@ def find_repeated_lines(df: DataFrame, doc_id: str = "doc_id", text: str = "text
         .where(F.levenshtein("line", "other_line", 1) == 1)
         .select("hash", F.col("partner.place").alias("near"))
     )
-    known = first.select("hash", F.col("place").alias("first")).join(verified, "hash", "left")
+    known = first.withColumnRenamed("place", "first").join(verified, "hash", "left")
     return (
         occurrences.select("doc_id", "line_no", "hash").join(known, "hash")
         .withColumn("repeats", F.coalesce("near", "first"))
