@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 
 from tabclass.llm.pretokens import PretokenTable, text_groups
 
+#: Ids decoded at a time, to bound the memory of index arrays.
+DECODED_IDS = 1 << 18
 #: Private-use characters stand for the 256 bytes.
 FIRST_CHARACTER = 0xE000
 
@@ -177,7 +179,9 @@ def decode_tokens(df: DataFrame, bpe: ByteBpe, token_ids: str = "token_ids") ->
         own = shared.value
         for lists in batches:
             counts = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-            data, lengths = own.decode_group(lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64))
+            ids = lists.flatten().to_numpy(zero_copy_only=False)
+            parts = [own.decode_group(ids[at : at + DECODED_IDS]) for at in range(0, len(ids), DECODED_IDS)]
+            data, lengths = (np.concatenate([part[i] for part in parts] or [np.zeros(0, np.uint8)]) for i in (0, 1))
             ends = np.concatenate([[0], np.cumsum(lengths)])[np.concatenate([[0], np.cumsum(counts)])]
             yield pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data)])
 
