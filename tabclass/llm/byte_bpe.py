@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tabclass.llm.pretokens import PretokenTable, text_groups
 
-#: Ids decoded at a time, to bound the memory of index arrays.
+#: Whole texts are decoded together up to so many ids, to bound the memory of index arrays.
 DECODED_IDS = 1 << 18
 #: Private-use characters stand for the 256 bytes.
 FIRST_CHARACTER = 0xE000
@@ -178,11 +178,16 @@ def decode_tokens(df: DataFrame, bpe: ByteBpe, token_ids: str = "token_ids") ->
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = shared.value
         for lists in batches:
-            counts = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+            bounds = np.concatenate([[0], np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))])
             ids = lists.flatten().to_numpy(zero_copy_only=False)
-            parts = [own.decode_group(ids[at : at + DECODED_IDS]) for at in range(0, len(ids), DECODED_IDS)]
-            data, lengths = (np.concatenate([part[i] for part in parts] or [np.zeros(0, np.uint8)]) for i in (0, 1))
-            ends = np.concatenate([[0], np.cumsum(lengths)])[np.concatenate([[0], np.cumsum(counts)])]
-            yield pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data)])
+            parts, sizes, first = [np.zeros(0, np.uint8)], [np.zeros(1, np.int64)], 0
+            while first < len(lists):
+                last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + DECODED_IDS, side="right")) - 1)
+                data, lengths = own.decode_group(ids[bounds[first] : bounds[last]])
+                parts.append(data)
+                sizes.append(np.diff(np.concatenate([[0], np.cumsum(lengths)])[bounds[first : last + 1] - bounds[first]]))
+                first = last
+            ends = np.cumsum(np.concatenate(sizes)).astype(np.int32)
+            yield pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(ends), pa.py_buffer(np.concatenate(parts))])
 
     return df.withColumn("decoded", decode(F.col(token_ids)))

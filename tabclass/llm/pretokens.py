@@ -17,9 +17,9 @@ import regex
 #: How byte-level vocabularies split texts before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Most pre-tokens, and characters in them, that a table holds when a group begins.
-HELD, HELD_CHARACTERS = 400_000, 16_000_000
+HELD, HELD_CHARACTERS = 200_000, 8_000_000
 #: Texts are taken in groups of about so many characters.
-GROUP_CHARACTERS = 2_000_000
+GROUP_CHARACTERS = 1_000_000
 
 
 def latin_splitter() -> Callable[[str], list[str]]:

@@ -128,7 +128,9 @@ def learn_references(measured: DataFrame, lang: str = "lang") -> Column:
     if len(rows) > MAX_LANGUAGES:
         raise ValueError(f"more than {MAX_LANGUAGES} languages")
     literal = lambda values: F.array(*(F.lit(float(value) / (sum(values) or 1)) for value in values))
-    return F.array(*(F.struct(literal(row["characters"]).alias("characters"), literal(row["common"]).alias("common")) for row in rows))
+    return F.array(*(
+        F.struct(literal(row["characters"]).alias("characters"), literal(row["common"]).alias("common")) for row in rows
+    )).cast("array<struct<characters:array<double>,common:array<double>>>")
 
 
 def judge_texts(measured: DataFrame, references: Column) -> DataFrame:
