@@ -12,6 +12,7 @@ Sub-packages:
 - ``operators`` DataFrame-to-DataFrame building blocks
 - ``plans``     complete jobs over named tables, taking ``(spark, root)``
 - ``streaming`` Structured Streaming jobs
+- ``llm``       optional: preparing text corpora for training language models
 """
 
 __version__ = "0.1.0"
