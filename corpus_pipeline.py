@@ -45,10 +45,16 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> D
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Add ``token_ids`` and ``n_tokens``; ``text`` becomes what the tokens decode to."""
+    """Add ``token_ids`` and ``n_tokens``; ``text`` becomes what the tokens decode to.
+
+    The encoded documents are written first, so that an executor never has to hold the
+    processes of both steps.
+    """
     bpe = byte_bpe.ByteBpe(byte_bpe.read_ranks(byte_bpe.default_rank_file()))
-    decoded = byte_bpe.decode_tokens(byte_bpe.encode_texts(docs, bpe), bpe)
-    return decoded.withColumns({"text": F.col("decoded").cast("string"), "n_tokens": F.size("token_ids").cast("long")}).drop("decoded")
+    path = fresh_dir(spark, "encoded")
+    byte_bpe.encode_texts(docs, bpe).drop("text").write.parquet(path)
+    decoded = byte_bpe.decode_tokens(spark.read.parquet(path), bpe)
+    return decoded.withColumns({"text": F.col("decoded").cast("string"), "n_tokens": F.size("token_ids").cast("long")}).select(*docs.columns, "token_ids", "n_tokens")
 
 
 def _with_words(docs: DataFrame) -> DataFrame:

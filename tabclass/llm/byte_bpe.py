@@ -75,6 +75,20 @@ def sentencepiece_model(ranks: dict[bytes, int]) -> bytes:
     return b"".join(_field(1, piece) for piece in pieces) + _field(2, bpe) + _field(3, as_is)
 
 
+class TokenBytes:
+    """The bytes of all tokens, for decoding."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        by_rank = {rank: token for token, rank in ranks.items()}
+        tokens = [by_rank.get(rank, b"") for rank in range(max(by_rank) + 1)]
+        self.values = np.frombuffer(b"".join(tokens), np.uint8)
+        self.bounds = np.concatenate([[0], np.cumsum([len(token) for token in tokens])])
+
+    def decode_group(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes of all ids in one array, and how many each id has."""
+        return gather_runs(self.values, self.bounds, ids)
+
+
 class ByteBpe:
     """Encodes texts to ranks and decodes ranks to bytes."""
 
@@ -88,10 +102,6 @@ class ByteBpe:
         self._pretokens = PretokenTable()
         self._rank_of = np.array(sorted(self.ranks.values()), np.int32)
         self._number_of = {rank: number for number, rank in enumerate(self._rank_of.tolist())}
-        by_rank = {rank: token for token, rank in self.ranks.items()}
-        tokens = [by_rank.get(rank, b"") for rank in range(int(self._rank_of[-1]) + 1)]
-        self._token_bytes = np.frombuffer(b"".join(tokens), np.uint8)
-        self._token_bounds = np.concatenate([[0], np.cumsum([len(token) for token in tokens])])
         self._forget()
 
     def __getstate__(self) -> dict:
@@ -130,12 +140,8 @@ class ByteBpe:
         """Ranks of one whole text."""
         return self.encode_group([text])[0].tolist()
 
-    def decode_group(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The bytes of all ids in one array, and how many each id has."""
-        return gather_runs(self._token_bytes, self._token_bounds, ids)
-
     def decode(self, ids: list[int]) -> bytes:
-        return self.decode_group(np.asarray(ids, np.int64))[0].tobytes()
+        return TokenBytes(self.ranks).decode_group(np.asarray(ids, np.int64))[0].tobytes()
 
 
 def gather_runs(values: np.ndarray, bounds: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -172,7 +178,7 @@ def decode_tokens(df: DataFrame, bpe: ByteBpe, token_ids: str = "token_ids") ->
     A column of that name is replaced; all others stay. An id beyond the vocabulary
     is an error.
     """
-    shared = df.sparkSession.sparkContext.broadcast(bpe)
+    shared = df.sparkSession.sparkContext.broadcast(TokenBytes(bpe.ranks))
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
