@@ -6,8 +6,10 @@ if deleting a place of the longer leaves the shorter. Every line's variants beco
 hashed keys, equal keys meet, and the edit distance is verified.
 
 A line has as many variants as characters, so only lines that can have a near copy
-get any: one edit leaves all but one quarter of a line the same. Lines without a
-quarter are compared first, and variants then only cover the quarter that differs.
+get any. One edit leaves either the beginning or the end of a line the same, so lines
+are first compared by two keys, and few are left. Of these, one edit leaves all but one
+quarter the same: lines without a quarter are compared next, and variants then only
+cover the quarter that differs.
 
 Within a key only the earliest line matters, and it comes from an aggregation that
 combines before the shuffle: no pairs within groups of copies are ever listed. No
@@ -25,10 +27,19 @@ from tabclass.sources.workspace import fresh_dir
 MIN_CHARACTERS = 20
 #: Kinds of variants: without a replaced character, the longer line without its added one, the whole shorter line.
 REPLACED, LONGER, SHORTER = 0, 1, 2
-
-
 #: Parts into which a line is cut.
 PARTS = 4
+#: Beginnings and ends that are compared are a multiple of this long, so that most lines have one of each.
+END_STEP = 4
+
+
+def _end_keys(line: Column, size: Column) -> Column:
+    """Keys of the line's beginning and end, each at most half of the shorter line of a pair."""
+    def keys(shorter: Column) -> list[Column]:
+        length = F.floor(shorter / (2 * END_STEP)).cast("int") * END_STEP
+        return [F.xxhash64(F.lit("beginning"), length, F.left(line, length)), F.xxhash64(F.lit("end"), length, F.right(line, length))]
+
+    return F.when(size % (2 * END_STEP) == 0, F.array(*keys(size), *keys(size - 1))).otherwise(F.array(*keys(size)))
 
 
 def _cut(shorter: Column, part: int | Column) -> Column:
@@ -63,6 +74,11 @@ def _variants(line: Column, rest: Column) -> Column:
     return F.when(longer, added).otherwise(F.concat(replaced, whole))
 
 
+def _keys_of_several(keys: DataFrame) -> DataFrame:
+    """The keys that different lines share."""
+    return keys.groupBy("key").agg(F.min("hash").alias("a"), F.max("hash").alias("b")).where("a != b").select("key")
+
+
 def find_repeated_lines(df: DataFrame, doc_id: str = "doc_id", text: str = "text", min_characters: int = MIN_CHARACTERS) -> DataFrame:
     """List every line to remove, with the earlier line that it repeats.
 
@@ -85,16 +101,20 @@ def find_repeated_lines(df: DataFrame, doc_id: str = "doc_id", text: str = "text
         frame.write.parquet(path)
         return spark.read.parquet(path)
 
-    occurrences = written(lines.select("doc_id", "line_no", "hash", _rest_keys(F.col("line"), F.col("size")).alias("rests")), "lines")
-    first = occurrences.groupBy("hash").agg(F.min(place).alias("place"))
+    occurrences = written(lines.select("doc_id", "line_no", "hash", _end_keys(F.col("line"), F.col("size")).alias("ends")), "lines")
+    different = written(occurrences.groupBy("hash").agg(F.min(place).alias("place"), F.first("ends").alias("ends")), "different-lines")
+    first = different.select("hash", "place")
+
+    # Lines that begin or end like another line, and their text. Both sides are shuffled
+    # by key at any size, so the counted side stays where it is.
+    ends = different.select("hash", F.explode("ends").alias("key"))
+    alike = written(ends.hint("merge").join(_keys_of_several(ends).hint("merge"), "key").select("hash").distinct(), "alike-lines")
+    texts = written(lines.join(alike, "hash").dropDuplicates(["hash"]).select("hash", "line", "size"), "alike-texts")
 
-    # Lines that equal another line but for one part, and their text. Few lines do, so
-    # the tables of them are written: Spark then knows their size and joins accordingly.
-    rests = occurrences.select("hash", F.posexplode("rests").alias("at", "key"))
-    shared = written(rests.groupBy("key").agg(F.min("hash").alias("a"), F.max("hash").alias("b")).where("a != b").select("key"), "shared-rests")
-    wanted = written(rests.join(shared, "key").groupBy("hash").agg(F.collect_set(F.struct("key", "at")).alias("rests")), "lines-with-shared-rests")
-    texts = lines.select("hash", "line").join(wanted, "hash").dropDuplicates(["hash"])
-    near = written(texts.join(first, "hash").select("hash", "place", "line", "rests"), "near-lines")
+    # Of these, lines that equal another line but for one part.
+    rests = texts.select("hash", F.posexplode(_rest_keys(F.col("line"), F.col("size"))).alias("at", "key"))
+    wanted = rests.join(_keys_of_several(rests), "key").groupBy("hash").agg(F.collect_set(F.struct("key", "at")).alias("rests"))
+    near = written(texts.join(wanted, "hash").join(first, "hash").select("hash", "place", "line", "rests"), "near-lines")
 
     # Variants that two different lines share; the earliest line on the other side is the one repeated.
     variants = near.select("hash", "place", F.explode("rests").alias("rest"), "line").select(

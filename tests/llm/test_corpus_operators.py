@@ -18,7 +18,15 @@ def one_edit(left, right):
 
 def test_repeated_lines_name_the_earliest(spark):
     chosen = random.Random(5)
-    line = lambda: "".join(chosen.choice("abé") for _ in range(chosen.randint(1, 8)))
+    short = lambda: "".join(chosen.choice("abé") for _ in range(chosen.randint(1, 8)))
+    originals = ["".join(chosen.choice("abcdé ") for _ in range(size)) for size in range(15, 42)]
+
+    def edited():
+        text = chosen.choice(originals)
+        at = chosen.randrange(len(text) + 1)
+        return text[:at] + chosen.choice(["", "x", "é"]) + text[at + chosen.randint(0, 1) :]
+
+    line = lambda: chosen.choice([short, edited])()
     docs = [(at or None, "\n".join(line() for _ in range(8))) for at in range(40)] + [(98, ""), (99, None)]
     df = spark.createDataFrame(docs, "doc_id long, text string")
     places = sorted(((doc is not None, doc or 0, at), text) for doc, whole in docs if whole for at, text in enumerate(whole.split("\n")) if len(text) >= 3)
