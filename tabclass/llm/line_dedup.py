@@ -55,23 +55,27 @@ def _rest_keys(line: Column, size: Column) -> Column:
     ))
 
 
-def _variants(line: Column, rest: Column) -> Column:
-    """Keys of the line's deletion variants in the part that may differ, each with its kind.
-
-    ``rest`` has the key of the line without that part, and its place among ``_rest_keys``.
-    """
-    size, longer, part = F.char_length(line), rest["at"] >= PARTS, rest["at"] % PARTS
+def _part(line: Column, at: Column) -> Column:
+    """The part of the line that is missing from its rest key number ``at``."""
+    size, longer, part = F.char_length(line), at >= PARTS, at % PARTS
     shorter = F.when(longer, size - 1).otherwise(size)
     start = _cut(shorter, part)
-    length = size - shorter + _cut(shorter, part + 1) - start
-    region = F.substring(line, start + 1, length)
-    without = lambda at: F.concat(F.left(region, at), F.substring(region, at + 2, length))
+    return F.substring(line, start + 1, size - shorter + _cut(shorter, part + 1) - start)
+
+
+def _variants(rest: str, part: str, length: str, longer: str) -> Column:
+    """Keys of the deletion variants of a line's part, each with its kind.
+
+    Takes names of stored columns: what a lambda refers to is worked out again for
+    every place in the part.
+    """
+    without = lambda at: F.concat(F.left(F.col(part), at), F.substring(F.col(part), at + 2, F.col(length)))
     variant = lambda key, kind: F.struct(key.alias("key"), F.lit(kind).alias("kind"))
-    places = F.filter(F.sequence(F.lit(0), length), lambda at: at < length)
-    replaced = F.transform(places, lambda at: variant(F.xxhash64(rest["key"], at, without(at)), REPLACED))
-    added = F.transform(places, lambda at: variant(F.xxhash64(rest["key"], F.lit(-1), without(at)), LONGER))
-    whole = F.array(variant(F.xxhash64(rest["key"], F.lit(-1), region), SHORTER))
-    return F.when(longer, added).otherwise(F.concat(replaced, whole))
+    places = F.filter(F.sequence(F.lit(0), F.col(length)), lambda at: at < F.col(length))
+    replaced = F.transform(places, lambda at: variant(F.xxhash64(rest, at, without(at)), REPLACED))
+    added = F.transform(places, lambda at: variant(F.xxhash64(F.col(rest), F.lit(-1), without(at)), LONGER))
+    whole = F.array(variant(F.xxhash64(F.col(rest), F.lit(-1), F.col(part)), SHORTER))
+    return F.when(F.col(longer), added).otherwise(F.concat(replaced, whole))
 
 
 def _keys_of_several(keys: DataFrame) -> DataFrame:
@@ -105,20 +109,24 @@ def find_repeated_lines(df: DataFrame, doc_id: str = "doc_id", text: str = "text
     different = written(occurrences.groupBy("hash").agg(F.min(place).alias("place"), F.first("ends").alias("ends")), "different-lines")
     first = different.select("hash", "place")
 
-    # Lines that begin or end like another line, and their text. Both sides are shuffled
-    # by key at any size, so the counted side stays where it is.
-    ends = different.select("hash", F.explode("ends").alias("key"))
-    alike = written(ends.hint("merge").join(_keys_of_several(ends).hint("merge"), "key").select("hash").distinct(), "alike-lines")
-    texts = written(lines.join(alike, "hash").dropDuplicates(["hash"]).select("hash", "line", "size"), "alike-texts")
+    # Lines that begin or end like another line, and their text. These joins shuffle both
+    # sides at any size. Texts are found by place, which spreads a line with many copies.
+    ends = different.select("hash", "place", F.explode("ends").alias("key"))
+    alike = written(ends.hint("merge").join(_keys_of_several(ends).hint("merge"), "key").select("hash", "place").distinct(), "alike-lines")
+    at_place = alike.select(F.col("hash").alias("known"), "place").hint("shuffle_hash")
+    same = (F.col("hash") == F.col("known")) & (F.col("line_no") == F.col("place.line_no")) & F.col("doc_id").eqNullSafe(F.col("place.doc_id"))
+    texts = written(lines.join(at_place, same).select("hash", "place", "line", "size").dropDuplicates(["hash"]), "alike-texts")
 
     # Of these, lines that equal another line but for one part.
-    rests = texts.select("hash", F.posexplode(_rest_keys(F.col("line"), F.col("size"))).alias("at", "key"))
-    wanted = rests.join(_keys_of_several(rests), "key").groupBy("hash").agg(F.collect_set(F.struct("key", "at")).alias("rests"))
-    near = written(texts.join(wanted, "hash").join(first, "hash").select("hash", "place", "line", "rests"), "near-lines")
+    rests = texts.select("hash", F.posexplode(_rest_keys(F.col("line"), F.col("size"))).alias("at", "rest"))
+    wanted = rests.join(_keys_of_several(rests.withColumnRenamed("rest", "key")), F.col("rest") == F.col("key")).select("hash", "at", "rest")
+    parts = written(
+        texts.join(wanted, "hash").withColumn("part", _part(F.col("line"), F.col("at")))
+        .select("hash", "place", "rest", "part", F.char_length("part").alias("length"), (F.col("at") >= PARTS).alias("longer")),
+        "parts")
 
     # Variants that two different lines share; the earliest line on the other side is the one repeated.
-    variants = near.select("hash", "place", F.explode("rests").alias("rest"), "line").select(
-        "hash", "place", F.inline(_variants(F.col("line"), F.col("rest"))))
+    variants = parts.select("hash", "place", F.inline(_variants("rest", "part", "length", "longer")))
     line_at = F.struct("place", "hash")
     met = variants.groupBy("key").agg(
         F.min("hash").alias("a"), F.max("hash").alias("b"),
@@ -129,9 +137,9 @@ def find_repeated_lines(df: DataFrame, doc_id: str = "doc_id", text: str = "text
         variants.join(met, "key").withColumn("partner", partner).where(F.col("partner.place") < F.col("place"))
         .groupBy("hash").agg(F.min("partner").alias("partner"))
     )
-    other = near.select(F.col("hash").alias("other"), F.col("line").alias("other_line"))
+    other = texts.select(F.col("hash").alias("other"), F.col("line").alias("other_line"))
     verified = (
-        earlier.join(near.select("hash", "line"), "hash").join(other, F.col("partner.hash") == F.col("other"))
+        earlier.join(texts.select("hash", "line"), "hash").join(other, F.col("partner.hash") == F.col("other"))
         .where(F.levenshtein("line", "other_line", 1) == 1)
         .select("hash", F.col("partner.place").alias("near"))
     )
