@@ -164,10 +164,10 @@ def encode_texts(df: DataFrame, bpe: ByteBpe, text: str = "text") -> DataFrame:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = shared.value
         for texts in batches:
-            parts = [own.encode_group(group) for group in text_groups(texts.fill_null("").to_pylist())]
-            ids, counts = (np.concatenate([part[i] for part in parts] or [np.zeros(0, np.int32)]) for i in (0, 1))
-            offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
-            yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids, pa.int32()))
+            for group in text_groups(texts):  # each is handed over at once, so only one is held
+                ids, counts = own.encode_group(group)
+                offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
+                yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids, pa.int32()))
 
     return df.withColumn("token_ids", encode(F.col(text)))
 
@@ -186,14 +186,12 @@ def decode_tokens(df: DataFrame, bpe: ByteBpe, token_ids: str = "token_ids") ->
         for lists in batches:
             bounds = np.concatenate([[0], np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))])
             ids = lists.flatten().to_numpy(zero_copy_only=False)
-            parts, sizes, first = [np.zeros(0, np.uint8)], [np.zeros(1, np.int64)], 0
+            first = 0
             while first < len(lists):
                 last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + DECODED_IDS, side="right")) - 1)
                 data, lengths = own.decode_group(ids[bounds[first] : bounds[last]])
-                parts.append(data)
-                sizes.append(np.diff(np.concatenate([[0], np.cumsum(lengths)])[bounds[first : last + 1] - bounds[first]]))
+                ends = np.concatenate([[0], np.cumsum(lengths)])[bounds[first : last + 1] - bounds[first]].astype(np.int32)
+                yield pa.Array.from_buffers(pa.binary(), last - first, [None, pa.py_buffer(ends), pa.py_buffer(data)])
                 first = last
-            ends = np.cumsum(np.concatenate(sizes)).astype(np.int32)
-            yield pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(ends), pa.py_buffer(np.concatenate(parts))])
 
     return df.withColumn("decoded", decode(F.col(token_ids)))

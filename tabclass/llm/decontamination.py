@@ -31,7 +31,7 @@ WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 #: Benchmark text searched in one pass over the training texts.
 BLOCK_BYTES = 32 << 20
 #: A shard is indexed when it holds so many words.
-SHARD_WORDS = 1 << 20
+SHARD_WORDS = 1 << 18
 
 
 @dataclass
@@ -156,14 +156,13 @@ def _searcher(shared: Broadcast) -> Callable[[Column], Column]:
     @F.arrow_udf("n_words long, spans array<struct<start:long,end:long>>, items array<string>")
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            results = []
             for words, bounds in _shards(texts):
                 spans, names = find_spans(words, bounds, shared.value)
-                results.extend(
+                results = [
                     {"n_words": count, "spans": [{"start": a, "end": b} for a, b in own], "items": ids}
                     for count, own, ids in zip(np.diff(bounds).tolist(), spans, names)
-                )
-            yield pa.array(results, found)
+                ]
+                yield pa.array(results, found)
 
     return search
 

@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator
 from itertools import islice
 
 import numpy as np
+import pyarrow as pa
 import regex
 
 #: How byte-level vocabularies split texts before merging.
@@ -19,7 +20,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Most pre-tokens, and characters in them, that a table holds when a group begins.
 HELD, HELD_CHARACTERS = 200_000, 8_000_000
 #: Texts are taken in groups of about so many characters.
-GROUP_CHARACTERS = 1_000_000
+GROUP_CHARACTERS = 250_000
 
 
 def latin_splitter() -> Callable[[str], list[str]]:
@@ -30,10 +31,11 @@ def latin_splitter() -> Callable[[str], list[str]]:
     ).findall
 
 
-def text_groups(texts: list[str]) -> Iterator[list[str]]:
-    """Consecutive texts in groups of bounded size; a longer text is a group of its own."""
+def text_groups(texts: pa.Array) -> Iterator[list[str]]:
+    """Consecutive texts of a column in groups of bounded size; a longer text is a group of its own, a null one is empty."""
     group, size = [], 0
-    for text in texts:
+    for value in texts:
+        text = value.as_py() or ""
         if group and size + len(text) > GROUP_CHARACTERS:
             yield group
             group, size = [], 0

@@ -1,7 +1,7 @@
 """Texts of an Arrow column as flat byte arrays, and their words as 64-bit hashes.
 
 Functions that run inside tasks use these to work on a whole batch of texts with
-array operations. Batches are cut into chunks of about a megabyte (never inside a
+array operations. Batches are cut into chunks of about a quarter of a megabyte (never inside a
 text), so memory stays bounded whatever the batch holds; one very long text is a
 chunk of its own.
 """
@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 
 
 def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:

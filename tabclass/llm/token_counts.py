@@ -102,7 +102,7 @@ def count_tokens(df: DataFrame, scores: dict[bytes, float], text: str = "text")
     @F.arrow_udf("long")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            groups = text_groups(texts.fill_null("").to_pylist())
-            yield pa.array(np.concatenate([np.zeros(0, np.int64), *map(shared.value.count, groups)]))
+            for group in text_groups(texts):
+                yield pa.array(shared.value.count(group))
 
     return df.withColumn("n_tokens", count(F.col(text)))
