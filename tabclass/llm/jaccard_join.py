@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabclass.llm.components import smallest_reachable
-from tabclass.llm.text_batches import NON_SPACE, mix, text_chunks, window_hashes, word_hashes
+from tabclass.llm.text_batches import NON_SPACE, mix, slices, text_chunks, window_hashes, word_hashes
 from tabclass.sources.workspace import fresh_dir
 
 SHINGLE_WORDS = 5
@@ -84,7 +84,7 @@ def sign_texts(df: DataFrame, text: str, size: int, percent: int) -> DataFrame:
     @F.arrow_udf("n_shingles long, set_hash long, beginning array<long>")
     def sign(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         common, ranks = shared.value
-        for texts in batches:
+        for texts in slices(batches):
             sizes, hashes, firsts = [], [], []
             for own in shingle_sets(texts, size):
                 count = len(own)
@@ -177,7 +177,7 @@ def find_links(df: DataFrame, signed: DataFrame, doc_id: str, text: str, size: i
 
     @F.arrow_udf("binary")
     def whole_set(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in slices(batches):
             yield pa.array([own.tobytes() for own in shingle_sets(texts, size)], pa.binary())
 
     texts = df.select(F.col(doc_id).alias("__id"), F.col(text).alias("text")).join(chosen, "__id")

@@ -15,6 +15,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 CHUNK_BYTES = 1 << 18
+SLICE_ROWS = 512
+
+
+def slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The same rows in shorter arrays, so that results of a few rows are held at a time."""
+    for batch in batches:
+        for first in range(0, len(batch), SLICE_ROWS):
+            yield batch.slice(first, SLICE_ROWS)
 
 
 def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
