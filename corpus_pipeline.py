@@ -19,10 +19,11 @@ HAS_WORD = r"[^\s]"
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without a language: no text or no letter in it. A missing label is filled in."""
+    """Drop documents without a text or a letter in it. A missing label is filled in, unless no document has one to learn from."""
     languages, model = language_id.learn_languages(docs)
-    predicted = language_id.identify_language(docs, languages, model).where(F.col("lang_pred") != language_id.UNDETERMINED)
-    return predicted.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    predicted = language_id.identify_language(docs, languages, model).where(language_id.has_letter(F.col("text")))
+    known = F.when(F.col("lang_pred") != language_id.UNDETERMINED, F.col("lang_pred"))
+    return predicted.withColumn("lang", F.coalesce("lang", known)).select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -84,3 +84,9 @@ def test_pipeline_keeps_clean_documents_and_drops_the_rest(spark, tmp_path):
     assert set(kept) == {*range(12), 16}
     assert all(kept[at].text == clean[at] and kept[at].n_tokens == len(kept[at].token_ids) for at in range(12))
     assert passage.split()[20] not in kept[16].text and kept[16].text.startswith(docs[16][:60])
+
+
+def test_documents_stay_when_no_language_can_be_learned(spark):
+    rows = [(1, "plain words", None), (2, "12 !", None), (3, None, None), (4, "日本語", None)]
+    kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    assert {tuple(row) for row in kept.collect()} == {rows[0], rows[3]}
