@@ -16,6 +16,7 @@ from tabclass.sources.tables import read_table
 from tabclass.sources.workspace import fresh_dir
 
 HAS_WORD = r"[^\s]"
+ROW_KEY = "row_key"
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -28,15 +29,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Take lines out that repeat an earlier line of the corpus; documents left without words go."""
-    repeated = line_dedup.find_repeated_lines(docs)
-    return _with_words(line_dedup.remove_lines(docs, repeated)).select(docs.columns)
+    rows = _with_row_key(spark, docs)
+    repeated = line_dedup.find_repeated_lines(rows, ROW_KEY)
+    return _with_words(line_dedup.remove_lines(rows, repeated, ROW_KEY)).select(docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    groups = jaccard_join.group_similar(docs)
-    copies = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near copies, the one with the smallest id."""
+    rows = _with_row_key(spark, docs)
+    groups = jaccard_join.group_similar(rows, ROW_KEY)
+    copies = groups.where(F.col(ROW_KEY) != F.col("component_id")).select(ROW_KEY)
+    return rows.join(copies, ROW_KEY, "left_anti").select(docs.columns)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -58,6 +61,18 @@ def encode_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
     return decoded.withColumns({"text": F.col("decoded").cast("string"), "n_tokens": F.size("token_ids").cast("long")}).select(*docs.columns, "token_ids", "n_tokens")
 
 
+def _with_row_key(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Add a key that tells rows apart even if they share an id or have none.
+
+    Keys sort by id, rows without one last. They are written with the rows, since they
+    would change if the rows were read in another order.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.monotonically_increasing_id().alias("at"))
+    path = fresh_dir(spark, "rows")
+    docs.withColumn(ROW_KEY, key).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _with_words(docs: DataFrame) -> DataFrame:
     """Documents that still have a word, with their length brought up to date."""
     return docs.where(F.col("text").rlike(HAS_WORD)).withColumn("n_chars", F.char_length("text").cast("long"))

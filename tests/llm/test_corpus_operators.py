@@ -3,6 +3,8 @@
 import random
 import re
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tabclass.llm import jaccard_join, line_dedup
 
@@ -90,3 +92,15 @@ def test_documents_stay_when_no_language_can_be_learned(spark):
     rows = [(1, "plain words", None), (2, "12 !", None), (3, None, None), (4, "日本語", None)]
     kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
     assert {tuple(row) for row in kept.collect()} == {rows[0], rows[3]}
+
+
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    chosen = random.Random(7)
+    line = lambda: " ".join("".join(chosen.choices("abcdefghij", k=6)) for _ in range(12))
+    a, b, c, d, e = (line() for _ in range(5))
+    docs = spark.createDataFrame([(1, a), (1, a), (None, b), (None, b), (2, c), (3, c), (3, d), (None, e), (4, e)], "doc_id long, text string")
+    once = [(1, a), (2, c), (3, d), (4, e), (None, b)]
+    assert sorted(map(tuple, corpus_pipeline.keep_one_of_similar(spark, docs, "").collect()), key=str) == sorted(once, key=str)
+    docs = docs.withColumn("n_chars", F.char_length("text").cast("long"))
+    kept = corpus_pipeline.drop_repeated_lines(spark, docs, "").select("doc_id", "text").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted(once, key=str)
