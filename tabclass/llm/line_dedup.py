@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from tabclass.sources.workspace import fresh_dir
 
-#: Shorter lines carry no content of their own (page numbers, single words) and stay.
+#: Shorter lines are often unrelated though one character apart (page numbers, single words): only exact repeats count.
 MIN_CHARACTERS = 20
+HAS_WORD = r"[^\s]"
 #: Kinds of variants: without a replaced character, the longer line without its added one, the whole shorter line.
 REPLACED, LONGER, SHORTER = 0, 1, 2
 #: Parts into which a line is cut.
@@ -87,15 +88,16 @@ def find_repeated_lines(df: DataFrame, doc_id: str = "doc_id", text: str = "text
     """List every line to remove, with the earlier line that it repeats.
 
     Lines are parts of a text between line feeds, numbered from 0; the earliest is the
-    one with the smallest (doc_id, line number), a null id first. Lines of fewer than
-    ``min_characters`` characters are never listed. Returns (doc_id, line_no,
-    first_doc_id, first_line_no, distance), distance being 0 or 1. Rows that share an
-    id count as one document; null texts have no lines.
+    one with the smallest (doc_id, line number), a null id first. Exact repeats of every
+    line with a word are listed, near copies if both lines have ``min_characters``
+    characters or more. Returns (doc_id, line_no, first_doc_id, first_line_no, distance),
+    distance being 0 or 1. Rows that share an id count as one document; null texts have
+    no lines.
     """
     spark = df.sparkSession
     lines = (
         df.select(F.col(doc_id).alias("doc_id"), F.posexplode(F.split(F.col(text), "\n")).alias("line_no", "line"))
-        .where(F.char_length("line") >= min_characters)
+        .where(F.col("line").rlike(HAS_WORD))
         .withColumns({"hash": F.xxhash64("line"), "size": F.char_length("line")})
     )
     place = F.struct("doc_id", "line_no")
@@ -105,7 +107,8 @@ def find_repeated_lines(df: DataFrame, doc_id: str = "doc_id", text: str = "text
         frame.write.parquet(path)
         return spark.read.parquet(path)
 
-    occurrences = written(lines.select("doc_id", "line_no", "hash", _end_keys(F.col("line"), F.col("size")).alias("ends")), "lines")
+    own_ends = F.when(F.col("size") >= min_characters, _end_keys(F.col("line"), F.col("size")))
+    occurrences = written(lines.select("doc_id", "line_no", "hash", own_ends.alias("ends")), "lines")
     different = written(occurrences.groupBy("hash").agg(F.min(place).alias("place"), F.first("ends").alias("ends")), "different-lines")
     first = different.select("hash", "place")
 

@@ -31,13 +31,13 @@ def test_repeated_lines_name_the_earliest(spark):
     line = lambda: chosen.choice([short, edited])()
     docs = [(at or None, "\n".join(line() for _ in range(8))) for at in range(40)] + [(98, ""), (99, None)]
     df = spark.createDataFrame(docs, "doc_id long, text string")
-    places = sorted(((doc is not None, doc or 0, at), text) for doc, whole in docs if whole for at, text in enumerate(whole.split("\n")) if len(text) >= 3)
+    places = sorted(((doc is not None, doc or 0, at), text) for doc, whole in docs if whole for at, text in enumerate(whole.split("\n")) if text.strip())
     first = {}
     for place, text in places:
         first.setdefault(text, place)
     expected = set()
     for place, text in places:
-        near = [other for known, other in first.items() if one_edit(known, text) and other < first[text]]
+        near = [other for known, other in first.items() if min(len(known), len(text)) >= 3 and one_edit(known, text) and other < first[text]]
         if near or first[text] != place:
             other = min(near) if near else first[text]
             expected.add((place[1], place[2], other[1], other[2], int(bool(near))))
