@@ -4,8 +4,9 @@ The notices form a small index: the two rarest mandatory words of each (by inver
 document frequency over all notices) with their positions. In a text, every
 occurrence of such a word proposes where its notices would begin; only beginnings
 that both rare words agree on are looked at. There the words of the notice are
-compared one by one at their relative positions: all mandatory ones must match,
-and matching words must carry at least ``MIN_SHARE`` of the notice's total weight.
+compared one by one at their relative positions. A notice is found if all mandatory
+ones match, whatever stands around them; how much of its total weight the matching
+words carry is its score.
 
 Everything is one expression per row: no join, no shuffle, no Python on executors.
 """
@@ -20,7 +21,6 @@ from pyspark.sql import functions as F
 
 from tabclass.llm.license_templates import NOTICES, PHRASES
 
-MIN_SHARE = 0.8
 WORD_BREAK = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -99,7 +99,7 @@ def scan_licenses(df: DataFrame, text: str = "text") -> DataFrame:
 
     split = F.array_remove(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), WORD_BREAK), "")
     both = F.array_intersect(_beginnings(words, postings[0]), _beginnings(words, postings[1]))
-    matches = F.filter(F.transform(both, compare), lambda match: match.isNotNull() & (match["share"] >= MIN_SHARE))
+    matches = F.filter(F.transform(both, compare), lambda match: match.isNotNull())
     nothing = F.filter(F.transform(F.array().cast("array<struct<notice:int,first:int>>"), compare), lambda match: F.lit(False))
     return (
         df.withColumn("__words", split)

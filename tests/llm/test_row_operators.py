@@ -63,6 +63,21 @@ def test_every_place_of_a_licence_phrase_is_found(spark):
         assert ("apache-2.0" in {m.label for m in row.license_matches}) == ("Apache" in (row.text or ""))
 
 
+def test_licences_are_found_in_other_wordings(spark):
+    texts = {
+        "This project is licensed under the MIT License": "mit",
+        "Distributed under the MIT License": "mit",
+        "Released under CC BY-SA 3.0": "cc-by,cc-by-sa",
+        "Apache License 2.0": "apache,apache-2.0",
+        "Apache License, Version 1.1": "apache",
+        "code under GPLv3, see COPYING": "gpl-3.0",
+        "MPL 2.0": "mpl-2.0",
+        "a licence to print money": "",
+    }
+    rows = license_scan.scan_licenses(frame(spark, list(texts))).select("text", license_scan.joined_labels(F.col("license_matches")).alias("labels"))
+    assert {row.text: row.labels for row in rows.collect()} == texts
+
+
 def test_repetition_counts(spark):
     for row in quality_rules.measure_texts(frame(spark, [*ODD_TEXTS, "a b c\na b c\n\n\na b c d #|", "p q r s p q r"])).collect():
         words = re.findall(r"[^\x20\x09-\x0D]+", row.text or "")
