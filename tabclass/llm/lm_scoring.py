@@ -1,9 +1,13 @@
 """Score texts by cross-entropy difference between a target and the whole corpus.
 
-Two context models over the same symbols, with the same order and smoothing, are
-built from all texts: one of the target texts (for instance those marked as good),
-one of the background. A text's score is the mean difference of their losses per
-symbol: above 0, it reads more like the target than like the corpus at large.
+Words and pairs of neighbouring words are counted in the target texts (for instance
+those marked as good) and in all texts, into one table that grows with the corpus. Both
+models share this vocabulary. The background gets one more count for each entry, the
+target as much less as it is smaller, so an n-gram never seen speaks for neither. A text's score is the mean difference of their
+losses: above 0, it reads more like the target than like the corpus at large.
+
+A text that was counted itself is scored without its own counts. Otherwise its rare
+words would only tell whether it was a target.
 """
 
 from __future__ import annotations
@@ -15,48 +19,87 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabclass.llm.byte_contexts import ContextModel, count_contexts
-from tabclass.llm.text_batches import text_chunks
+from tabclass.llm.text_batches import ALPHANUMERIC, slices, text_chunks, window_hashes, word_hashes
+from tabclass.sources.workspace import fresh_dir
+
+#: Bytes of text whose n-grams are added up before Spark sees them.
+COUNTED_BYTES = 1 << 20
+
 
-TARGET, BACKGROUND = 0, 1
+def _ngrams(texts: pa.Array, chunk_bytes: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Hashes of all words and word pairs, chunk by chunk, and the place of the text that each is from."""
+    first = 0
+    for data, offsets in text_chunks(texts, chunk_bytes):
+        words, bounds = word_hashes(data, offsets, ALPHANUMERIC)
+        pairs, pair_bounds = window_hashes(words, bounds, 2)
+        places = np.arange(first, first + len(offsets) - 1)
+        yield (
+            np.concatenate([words, pairs]).view(np.int64),
+            np.concatenate([np.repeat(places, np.diff(bounds)), np.repeat(places, np.diff(pair_bounds))]),
+        )
+        first += len(places)
 
 
-def learn_models(df: DataFrame, is_target: Column, text: str = "text") -> ContextModel:
-    """Build both models from all texts; the target's texts are part of the background too.
+def count_ngrams(df: DataFrame, is_target: Column, text: str = "text") -> DataFrame:
+    """Count every n-gram of all texts: (gram, target, background), written to the shared work folder.
 
-    Counts are summed by Spark. The driver receives one number per distinct run of
-    four of 64 symbols and model, a number with a fixed bound.
+    The target's texts are part of the background too.
     """
-    counts = count_contexts(df, F.col(text), F.when(is_target, TARGET).otherwise(BACKGROUND)).toArrow()
-    codes, totals = counts["code"].to_numpy(), counts["count"].to_numpy()
-    target = codes >> 24 == TARGET
-    runs, where = np.unique(codes & 0xFFFFFF, return_inverse=True)
-    background = np.bincount(where, totals, len(runs)).astype(np.int64)
-    return ContextModel(
-        np.concatenate([codes[target], runs | BACKGROUND << 24]), np.concatenate([totals[target], background]), 2)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            marked = batch.column(1).to_numpy(zero_copy_only=False).astype(np.int64)
+            for grams, places in _ngrams(batch.column(0), COUNTED_BYTES):
+                found, where = np.unique(grams, return_inverse=True)
+                target = np.bincount(where, marked[places], len(found)).astype(np.int64)
+                background = np.bincount(where, minlength=len(found)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(target), pa.array(background)], names=["gram", "target", "background"])
+
+    marked = df.select(F.col(text), F.coalesce(is_target, F.lit(False)))
+    counts = marked.mapInArrow(count, "gram long, target long, background long")
+    path = fresh_dir(df.sparkSession, "ngrams")
+    counts.groupBy("gram").agg(F.sum("target").alias("target"), F.sum("background").alias("background")).write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _own_ngrams(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The distinct n-grams of each text with their number."""
+    for texts in slices(batches):
+        lengths, kept, numbers = np.zeros(len(texts), np.int64), [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for grams, places in _ngrams(texts, COUNTED_BYTES):
+            order = np.lexsort((grams, places))
+            grams, places = grams[order], places[order]
+            new = np.ones(len(grams), bool)
+            new[1:] = (grams[1:] != grams[:-1]) | (places[1:] != places[:-1])
+            starts = np.flatnonzero(new)
+            kept.append(grams[starts])
+            numbers.append(np.diff(np.append(starts, len(grams))))
+            lengths += np.bincount(places[starts], minlength=len(texts))
+        rows = pa.StructArray.from_arrays([pa.array(np.concatenate(kept)), pa.array(np.concatenate(numbers))], names=["gram", "n"])
+        yield pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()), rows)
 
 
-def score_texts(df: DataFrame, model: ContextModel, text: str = "text") -> DataFrame:
-    """Add ``target_bits``, ``background_bits`` and ``lm_score`` per symbol of each text.
+def score_texts(df: DataFrame, counts: DataFrame, keys: list[str], is_target: Column | None = None, text: str = "text") -> DataFrame:
+    """For every row (``keys``, target_bits, background_bits, lm_score), in bits per n-gram.
 
-    ``lm_score`` is background minus target. All three are null for null and empty
-    texts. Columns of these names are replaced, all others stay.
+    ``keys`` together must differ in every row. ``is_target`` is given if ``counts`` were
+    made of these texts, with the same marks. ``lm_score`` is background minus target.
+    All three are null for texts without a word.
     """
-    shared = df.sparkSession.sparkContext.broadcast(model)
-
-    @F.arrow_udf("array<double>")
-    def losses(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            parts = [np.zeros((0, 2))]
-            for data, offsets in text_chunks(texts):
-                with np.errstate(invalid="ignore"):
-                    parts.append(shared.value.bits(data, offsets) / np.diff(offsets)[:, None])
-            flat = np.concatenate(parts).ravel()
-            yield pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, 2), pa.int32()), pa.array(flat))
-
-    known = F.length(text) > 0
-    return df.withColumn("__losses", losses(F.col(text))).withColumns({
-        "target_bits": F.when(known, F.col("__losses")[TARGET]),
-        "background_bits": F.when(known, F.col("__losses")[BACKGROUND]),
-        "lm_score": F.when(known, F.col("__losses")[BACKGROUND] - F.col("__losses")[TARGET]),
-    }).drop("__losses")
+    total = counts.agg(F.sum("target").alias("target"), F.sum("background").alias("background"), F.count("*").alias("entries")).first()
+    size = float((total["background"] or 0) + total["entries"] + 1)  # one for all n-grams never seen
+    share = (total["target"] or 0) / (total["background"] or 1) or 1.0
+    marked = F.lit(False) if is_target is None else F.coalesce(is_target, F.lit(False))
+    own_ngrams = F.arrow_udf(_own_ngrams, "array<struct<gram:long,n:long>>")
+    own = df.select(*keys, marked.alias("__marked"), own_ngrams(F.col(text)).alias("__grams")).select(*keys, "__marked", F.inline_outer("__grams"))
+    # Both sides are shuffled at any size; rows without an n-gram are spread by their keys.
+    own = own.withColumn("gram", F.coalesce("gram", F.xxhash64(*keys)))
+    met = own.hint("merge").join(counts.hint("merge"), "gram", "left")
+    others = F.coalesce("background", F.lit(0)) - (F.lit(0) if is_target is None else F.col("n"))
+    others_of_target = F.coalesce("target", F.lit(0)) - F.when(F.col("__marked"), F.col("n")).otherwise(0)
+    background = (others + 1) / F.lit(size)
+    target = (others_of_target + share) / F.lit(share * size)
+    mean = lambda chance: -F.sum(F.col("n") * F.log2(chance)) / F.sum("n")
+    return (
+        met.groupBy(*keys).agg(mean(target).alias("target_bits"), mean(background).alias("background_bits"))
+        .withColumn("lm_score", F.col("background_bits") - F.col("target_bits"))
+    )

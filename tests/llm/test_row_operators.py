@@ -152,6 +152,25 @@ def learn_nothing(spark, df):
 def test_texts_like_the_target_score_higher(spark):
     texts = ["calm prose about rivers and hills"] * 30 + ["QX9 77 #!! zzkq 0x0f"] * 30 + [None, ""]
     df = frame(spark, texts)
-    rows = lm_scoring.score_texts(df, lm_scoring.learn_models(df, F.col("doc_id") < 30)).orderBy("doc_id").collect()
+    rows = domain_scores(df)
     assert rows[0].lm_score > 0 > rows[40].lm_score
     assert rows[60].lm_score is None and rows[61].lm_score is None
+
+
+def domain_scores(df):
+    """Scores by id, the first 30 texts being the target."""
+    is_target = F.col("doc_id") < 30
+    return lm_scoring.score_texts(df, lm_scoring.count_ngrams(df, is_target), ["doc_id"], is_target).orderBy("doc_id").collect()
+
+
+def test_texts_that_differ_in_words_or_their_order_score_differently(spark):
+    for target, other in [("model 12 of 34", "model 98 of 76"), ("dog bites man", "man bites dog")]:
+        rows = domain_scores(frame(spark, [target] * 30 + [other] * 30))
+        assert rows[0].lm_score > 0 > rows[40].lm_score
+
+
+def test_new_texts_are_scored_by_what_was_counted(spark):
+    counted = frame(spark, ["calm river"] * 30 + ["loud street"] * 30)
+    counts = lm_scoring.count_ngrams(counted, F.col("doc_id") < 30)
+    rows = lm_scoring.score_texts(frame(spark, ["a calm river", "a loud street"]), counts, ["doc_id"]).orderBy("doc_id").collect()
+    assert rows[0].lm_score > 0 > rows[1].lm_score
