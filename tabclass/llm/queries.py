@@ -1,16 +1,20 @@
 """The corpus operators applied to whole tables of a data folder.
 
 Each query takes (spark, root), where ``root`` holds ``documents.parquet``,
-``pages.parquet``, ``benchmark.parquet`` and ``labels.parquet``, and returns one
-row per document or page.
+``pages.parquet``, ``benchmark.parquet``, ``labels.parquet`` and ``embeddings.parquet``,
+and returns one row per document or page, or one for each component of an embedding. Two
+jobs take the rows themselves: the manifest check and the conversations.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabclass.llm import byte_bpe, decontamination, html_extraction, jaccard_join, language_id, license_scan, line_dedup, lm_scoring, quality_rules, token_counts
+from tabclass.llm import (
+    byte_bpe, chat_format, decontamination, embedding_whitening, html_extraction, jaccard_join, language_id,
+    license_scan, line_dedup, lm_scoring, merkle_manifest, quality_rules, token_counts,
+)
 from tabclass.sources.tables import read_table
 from tabclass.sources.workspace import fresh_dir
 
@@ -120,3 +124,60 @@ def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return jaccard_join.group_similar(read_table(spark, root, "documents").select("doc_id", "text"))
+
+
+def manifest_check(documents: DataFrame) -> DataFrame:
+    """Check received texts against a manifest of the documents.
+
+    ``documents`` has, beside its own columns, ``received_text``: each text as it came
+    from somewhere else. A row is ``verified`` if the root recomputed from what was
+    received, with the proof of the original, is the manifest's root.
+    """
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    digests = documents.select(
+        "doc_id", "lang",
+        merkle_manifest.record_digest([F.col(name) for name in [*fields, "text"]]).alias("leaf"),
+        merkle_manifest.record_digest([F.col(name) for name in [*fields, "received_text"]]).alias("received"))
+    proven = merkle_manifest.attach_proofs(digests, "leaf", "lang", ["doc_id"])
+    folded = proven.withColumn("folded_root", merkle_manifest.fold(F.col("received"), F.col("proof")))
+    return folded.select(
+        "doc_id", "leaf", "subroot", "root", merkle_manifest.proof_digest(F.col("proof")).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Format every conversation, each turn a reply to the turn before, and digest what is read back from the output.
+
+    Rows of one conversation with the same turn all stay; a row without a turn comes first.
+    """
+    turn = F.coalesce("turn", F.lit(-(2**63)))
+    messages = conversations.select("conv_id", turn.alias("turn"), "role", "text")
+    before = F.lag("turn").over(Window.partitionBy("conv_id").orderBy("turn"))
+    links = messages.select("conv_id", "turn").distinct().withColumn("reply_to", before)
+    paths = chat_format.best_paths(links, "conv_id", "turn", "reply_to", F.lit(0.0))
+    formatted = chat_format.format_paths(messages, paths, "conv_id", "turn")
+    read = chat_format.read_conversations(formatted)
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    learned = F.array_join("learned", "")
+    return read.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.char_length(learned).cast("long").alias("loss_chars"), F.sha2(learned, 256).alias("loss_sha256"),
+        F.char_length("conversation").cast("long").alias("formatted_chars"))
+
+
+#: Embeddings are whitened as whole numbers of 64ths, shifted to be positive.
+EMBEDDING_GRID = embedding_whitening.Grid(64.0, 1_000_000)
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The leading whitened components of every embedding."""
+    embeddings = read_table(spark, root, "embeddings").select("vec_id", "embedding")
+    whitening = embedding_whitening.fit_whitening(embeddings, grid=EMBEDDING_GRID)
+    if whitening is None:
+        return spark.createDataFrame([], "vec_id bigint, component int, n bigint, deviation bigint, whitened double, explained double, identity_error double")
+    error = embedding_whitening.identity_error(embeddings, whitening)
+    scores = embedding_whitening.whiten(embeddings, whitening).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    share = F.array(*[F.lit(value) for value in whitening.explained])
+    return scores.select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(whitening.n).cast("bigint").alias("n"), "deviation", "whitened",
+        share[F.col("at")].alias("explained"), F.lit(error).alias("identity_error"))
