@@ -77,9 +77,11 @@ def best_paths(messages: DataFrame, tree: str, message: str, parent: str, score:
 
     ids = messages.select(F.struct(F.col(tree).alias("tree"), F.col(message).alias("id")).alias("node"), F.col(parent).alias("parent"), F.coalesce(score, F.lit(0.0)).alias("score"))
     links = ids.groupBy("node").agg(F.min("parent").alias("parent"), F.max("score").alias("total"))
-    up = F.when(F.col("parent").isNotNull(), F.struct(F.col("node.tree").alias("tree"), F.col("parent").alias("id")))
+    named = F.when(F.col("parent").isNotNull(), F.struct(F.col("node.tree").alias("tree"), F.col("parent").alias("id")))
+    known = links.select(F.col("node").alias("named"), F.col("node").alias("up"))
+    links = links.withColumn("named", named).join(known, "named", "left")
     size = F.count("*").over(Window.partitionBy("node.tree"))
-    rounds = [written(links.select("node", up.alias("up"), "total", F.lit(1).cast("long").alias("steps"), size.alias("size")), "replies")]
+    rounds = [written(links.select("node", "up", "total", F.lit(1).cast("long").alias("steps"), size.alias("size")), "replies")]
     largest = rounds[0].agg(F.max("size")).first()[0] or 0
     while 1 << (len(rounds) - 1) < largest:
         seen = rounds[-1].where(F.col("size") > 1 << (len(rounds) - 1))

@@ -176,7 +176,9 @@ def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
     if whitening is None:
         return spark.createDataFrame([], "vec_id bigint, component int, n bigint, deviation bigint, whitened double, explained double, identity_error double")
     error = embedding_whitening.identity_error(embeddings, whitening)
-    scores = embedding_whitening.whiten(embeddings, whitening).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    # Only an outer explode leaves the vectors to be projected once: a filter on the result is not moved below it.
+    components = F.posexplode_outer("whitened").alias("at", "whitened")
+    scores = embedding_whitening.whiten(embeddings, whitening).select("vec_id", "deviation", components).where("at IS NOT NULL")
     share = F.array(*[F.lit(value) for value in whitening.explained])
     return scores.select(
         "vec_id", (F.col("at") + 1).alias("component"), F.lit(whitening.n).cast("bigint").alias("n"), "deviation", "whitened",

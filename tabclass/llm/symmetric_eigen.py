@@ -83,9 +83,13 @@ def leading_eigenvectors(matrix: np.ndarray, count: int) -> tuple[np.ndarray, np
     """The greatest eigenvalues, and their unit eigenvectors as columns.
 
     Vectors come from inverse iteration; those of close eigenvalues are made
-    perpendicular to each other in every step.
+    perpendicular to each other in every step. All entries have to be finite.
     """
-    diagonal, beside, q = tridiagonalise(matrix)
+    scale = np.abs(matrix).max()
+    if not np.isfinite(scale):
+        raise ValueError("the matrix has entries that are not finite")
+    scale = max(scale, np.finfo(float).tiny)
+    diagonal, beside, q = tridiagonalise(matrix / scale)
     count = min(count, len(diagonal))
     values = leading_eigenvalues(diagonal, beside, count)
     norm = max(np.abs(diagonal).max(), np.abs(beside).max(initial=0.0))
@@ -105,4 +109,4 @@ def leading_eigenvectors(matrix: np.ndarray, count: int) -> tuple[np.ndarray, np
                 x = x - near @ (near.T @ x)
             x /= np.linalg.norm(x)
         vectors[:, k] = x
-    return values, q @ vectors
+    return values * scale, q @ vectors
