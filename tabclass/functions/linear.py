@@ -170,17 +170,17 @@ class ModelTable:
         return padded_margins(inputs, self.features, self.max_classes)
 
 
-def padded_margins(inputs: Mapping[str, Column], features: Sequence[str], max_classes: int) -> Column:
-    """Margins from padded parameter columns ``_w``, ``_b`` and ``_k``; inputs a
+def padded_margins(inputs: Mapping[str, Column], features: Sequence[str], max_classes: int, prefix: str = "_") -> Column:
+    """Margins from padded parameter columns ``_w``, ``_b`` and ``_k`` (or those with another prefix); inputs a
     model does not use are taken as 0 so that they cannot turn its margins into NaN."""
     d = len(features)
     x = [F.when(is_finite(inputs[f]), inputs[f]).otherwise(F.lit(0.0)) for f in features]
-    w, b = F.col("_w"), F.col("_b")
+    w, b = F.col(f"{prefix}w"), F.col(f"{prefix}b")
     per_class = []
     for k in range(max_classes):
         terms = [w[k * d + j] * x[j] for j in range(d)]
         per_class.append(reduce(lambda a, c: a + c, terms, b[k]))
-    return F.slice(F.array(*per_class), 1, F.col("_k"))
+    return F.slice(F.array(*per_class), 1, F.col(f"{prefix}k"))
 
 
 def padded_parameters(features: Sequence[str], max_classes: int) -> list[Column]:

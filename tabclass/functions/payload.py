@@ -1,8 +1,8 @@
 """Request inputs: JSON payloads and positional feature arrays.
 
 JSON bodies are parsed once with ``from_json`` into one text field per
-measurement plus a corrupt-record column, so malformed bodies are told apart
-from missing fields without a second parse. Taking every field as text keeps a
+measurement; a malformed body gives no fields at all, which tells it apart from
+one that lacks a field. Taking every field as text keeps a
 JSON number and a numeric string equal ("5.1" and 5.1), and the decimal pattern
 then rejects booleans, nested objects, "NaN", "Infinity", "5.1cm" and empty text.
 
@@ -22,34 +22,22 @@ from pyspark.sql import types as T
 from tabclass.functions.numeric import any_of, decimal_text_to_double, is_finite
 from tabclass.schemas import FEATURES
 
-CORRUPT = "_corrupt_record"
-JSON_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT,
-    "allowNonNumericNumbers": "false",
-    "allowSingleQuotes": "false",
-}
-
-
-def payload_schema(features: Sequence[str] = FEATURES) -> T.StructType:
-    return T.StructType(
-        [T.StructField(f, T.StringType()) for f in features] + [T.StructField(CORRUPT, T.StringType())]
-    )
+JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
+END = "_end"
 
 
 def parse_payload(payload: Column, features: Sequence[str] = FEATURES) -> Column:
-    """struct of the raw text of every measurement field and the corrupt record."""
-    return F.from_json(payload, payload_schema(features), JSON_OPTIONS)
-
-
-def is_json_object(payload: Column) -> Column:
-    """Whether the whole text is one JSON object and nothing else.
+    """The raw text of every measurement field; null unless the whole body is one JSON object.
 
-    A parser stops after the first value, so trailing text would pass. As the first
-    of two elements of an array, a body with anything after it breaks the array.
+    A parser stops after the first value, so text behind it would pass. The body is
+    therefore read as the first of two elements of an array. The second holds the body's
+    own digest, which no body can contain, so anything after the object breaks the pair.
     """
-    parts = F.from_json(F.concat(F.lit("["), payload, F.lit(',"end"]')), "array<string>", {"allowSingleQuotes": "false"})
-    return F.coalesce((F.size(parts) == 2) & (F.get(parts, 1) == "end") & F.get(parts, 0).startswith("{"), F.lit(False))
+    digest = F.md5(payload)
+    element = T.StructType([T.StructField(name, T.StringType()) for name in (*features, END)])
+    pair = F.concat(F.lit("["), payload, F.lit(f',{{"{END}":"'), digest, F.lit('"}]'))
+    parsed = F.from_json(pair, T.ArrayType(element), JSON_OPTIONS)
+    return F.transform(F.array(parsed), lambda found: F.when((F.size(found) == 2) & (F.get(found, F.lit(1))[END] == digest), F.get(found, F.lit(0))))[0]
 
 
 def text_col(feature: str) -> Column:
@@ -75,11 +63,10 @@ def with_request_inputs(df: DataFrame, payload: str = "payload", values: str = "
     # The parse is produced by a one-element generator: filters on the parsed
     # fields then stay above it instead of being rewritten into one JSON parse
     # per reference.
-    parsed = df.select("*", F.inline(F.array(F.struct(
-        parse_payload(F.col(payload)).alias("_p"), is_json_object(F.col(payload)).alias("_object")))))
+    parsed = df.select("*", F.inline(F.array(F.struct(parse_payload(F.col(payload)).alias("_p")))))
     texts = parsed.select(
         *df.columns,
-        (F.col("_p").isNull() | F.col("_p")[CORRUPT].isNotNull() | ~F.col("_object")).alias("_malformed"),
+        F.col("_p").isNull().alias("_malformed"),
         *[F.col("_p")[f].alias(f"_t_{f}") for f in FEATURES],
     )
     has_body = F.col(payload).isNotNull()

@@ -3,18 +3,16 @@ weighted F1, log loss and calibration bins.
 
 Every metric is a grouped aggregation over scored rows (partial aggregation on
 the map side, a tiny shuffle of per-model partial counts), joined at the end to
-the small list of models or model labels so that models or labels without rows
+the table of models or model labels so that models or labels without rows
 still get their row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabclass.functions.linear import LinearClassifier, class_probability
+from tabclass.functions.linear import class_probability
 
 
 def judged(label: Column | None = None, labels: Column | None = None) -> Column:
@@ -29,19 +27,6 @@ def correct(label: Column | None = None) -> Column:
     return F.coalesce(F.col("predicted_label") == label, F.lit(False))
 
 
-def models_frame(spark: SparkSession, models: Sequence[LinearClassifier]) -> DataFrame:
-    return spark.createDataFrame(
-        [(m.model_id,) for m in models], "model_id bigint"
-    )
-
-
-def model_labels_frame(spark: SparkSession, models: Sequence[LinearClassifier]) -> DataFrame:
-    return spark.createDataFrame(
-        [(m.model_id, i, label) for m in models for i, label in enumerate(m.labels)],
-        "model_id bigint, class_index int, label string",
-    )
-
-
 def accuracy_counts(scored: DataFrame, label: str = "species") -> DataFrame:
     """model_id, n, n_correct over judged rows."""
     return (
@@ -59,10 +44,10 @@ def ratio(numerator: Column, denominator: Column) -> Column:
     return F.when(denominator > 0, numerator.cast("double") / denominator)
 
 
-def accuracy_per_model(spark: SparkSession, scored: DataFrame, models: Sequence[LinearClassifier]) -> DataFrame:
+def accuracy_per_model(scored: DataFrame, models: DataFrame) -> DataFrame:
     counts = accuracy_counts(scored)
     return (
-        models_frame(spark, models)
+        models.select("model_id")
         .join(counts, "model_id", "left")
         .select(
             "model_id",
@@ -86,7 +71,7 @@ def confusion_counts(scored: DataFrame) -> DataFrame:
     )
 
 
-def per_class(spark: SparkSession, scored: DataFrame, models: Sequence[LinearClassifier]) -> DataFrame:
+def per_class(scored: DataFrame, models: DataFrame) -> DataFrame:
     """Support, predictions, true positives, precision, recall and F1 per model label.
 
     Each judged row adds to two labels at once (its true and its predicted one),
@@ -103,7 +88,7 @@ def per_class(spark: SparkSession, scored: DataFrame, models: Sequence[LinearCla
         .groupBy("model_id", "label")
         .agg(F.sum("s").alias("support"), F.sum("p").alias("n_predicted"), F.sum("tp").alias("true_pos"))
     )
-    joined = model_labels_frame(spark, models).join(sums, ["model_id", "label"], "left")
+    joined = models.select("model_id", F.explode("labels").alias("label")).join(sums, ["model_id", "label"], "left")
     support = F.coalesce("support", F.lit(0)).cast("bigint")
     n_pred = F.coalesce("n_predicted", F.lit(0)).cast("bigint")
     tp = F.coalesce("true_pos", F.lit(0)).cast("bigint")
@@ -133,7 +118,7 @@ def weighted_f1(per_class_df: DataFrame) -> DataFrame:
     )
 
 
-def log_loss(spark: SparkSession, scored: DataFrame, models: Sequence[LinearClassifier], max_classes: int) -> DataFrame:
+def log_loss(scored: DataFrame, models: DataFrame, max_classes: int) -> DataFrame:
     true_index = F.array_position(F.col("labels"), F.col("species")).cast("int") - 1
     p = class_probability(F.col("margins"), true_index, max_classes)
     clipped = F.least(F.greatest(p, F.lit(1e-15)), F.lit(1 - 1e-15))
@@ -142,7 +127,7 @@ def log_loss(spark: SparkSession, scored: DataFrame, models: Sequence[LinearClas
         .groupBy("model_id")
         .agg(F.count(F.lit(1)).alias("n_test"), F.avg(-F.log(clipped)).alias("log_loss"))
     )
-    return models_frame(spark, models).join(losses, "model_id", "left").select(
+    return models.select("model_id").join(losses, "model_id", "left").select(
         "model_id", F.coalesce("n_test", F.lit(0)).cast("bigint").alias("n_test"), "log_loss"
     )
 

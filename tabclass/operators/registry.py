@@ -8,13 +8,14 @@ them into scoring expressions (see ``tabclass.functions.linear``).
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabclass.functions.linear import LinearClassifier, padded_parameters
-from tabclass.schemas import FEATURES
+from tabclass.schemas import FEATURES, MODEL_VERSIONS
 
 FAMILIES = ("multinomial", "binomial")
 PUBLISHED = "published"
@@ -74,6 +75,18 @@ def check_registry(model_versions: DataFrame) -> DataFrame:
     )
 
 
+def sound_models(model_versions: DataFrame) -> DataFrame:
+    """The registry rows that can be used for scoring."""
+    return model_versions.where(registry_problem(model_versions).isNull())
+
+
+def registry_row(spark: SparkSession, model: LinearClassifier, status: str) -> DataFrame:
+    """A fitted classifier as one row of the registry, created now."""
+    row = (model.model_id, model.model_name, model.version, dt.datetime.now(), status, model.family,
+           list(model.feature_order), list(model.labels), list(model.coefficients), list(model.intercepts))
+    return spark.createDataFrame([row], MODEL_VERSIONS)
+
+
 def serving_versions(model_versions: DataFrame) -> DataFrame:
     """Highest published version per model name: model_name, served_version, model_id.
 
@@ -215,6 +228,16 @@ def lookup_bound(model_versions: DataFrame, n_features: int = len(FEATURES)) ->
     return LookupBound(max_classes, 2 * int(row.n) * per_row)
 
 
+def fits_broadcast(spark: SparkSession, size: int) -> bool:
+    """Whether a table of at most ``size`` bytes is within the session's limit for broadcasts."""
+    value = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760").strip().lower()
+    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
+    for suffix in sorted(units, key=len, reverse=True):
+        if value.endswith(suffix) and value[: -len(suffix)].lstrip("-").isdigit():
+            return 0 <= size <= int(value[: -len(suffix)]) * units[suffix]
+    return 0 <= size <= int(value)
+
+
 def model_lookup(model_versions: DataFrame, max_classes: int) -> DataFrame:
     """Registry as a join table for scoring, one row per way a request can name a model.
 

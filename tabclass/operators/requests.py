@@ -24,6 +24,7 @@ from tabclass.functions.payload import (
 )
 from tabclass.operators.registry import (
     Registry,
+    fits_broadcast,
     lookup_bound,
     model_lookup,
 )
@@ -66,7 +67,7 @@ def resolved_model(registry: Registry, name: Column, version: Column) -> Column:
 
 
 def answer_requests(requests: DataFrame, registry: Registry, keep: Sequence[str] = ()) -> DataFrame:
-    """Add model_id, served_version, error, prediction, predicted_label and probability.
+    """Add model_id, served_version, error, prediction, predicted_label, probability and gap.
 
     error is the first of unknown_model, invalid_model, then the input faults
     of the request for the features its model uses. Each step is its own
@@ -119,6 +120,7 @@ def _answered_rows(df: DataFrame, keep: Sequence[str]) -> DataFrame:
         F.col("_o.prediction").alias("prediction"),
         F.col("_o.predicted_label").alias("predicted_label"),
         F.col("_o.probability").alias("probability"),
+        F.col("_o.gap").alias("gap"),
         "error",
     ]
     # The answered row leaves through a one-element generator, so a caller's
@@ -140,7 +142,7 @@ def answer_requests_by_join(requests: DataFrame, model_versions: DataFrame, keep
     bound = lookup_bound(model_versions)
     max_classes = bound.max_classes
     lookup = model_lookup(model_versions, max_classes)
-    if 0 <= bound.max_bytes <= _broadcast_threshold(requests.sparkSession):
+    if fits_broadcast(requests.sparkSession, bound.max_bytes):
         lookup = F.broadcast(lookup)
     df = with_request_inputs(requests).select(
         "*",
@@ -162,16 +164,6 @@ def answer_requests_by_join(requests: DataFrame, model_versions: DataFrame, keep
     return _answered_rows(df, keep)
 
 
-def _broadcast_threshold(spark) -> int:
-    """The session's broadcast size limit in bytes (-1 when broadcasting is off)."""
-    value = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760").strip().lower()
-    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
-    for suffix in sorted(units, key=len, reverse=True):
-        if value.endswith(suffix) and value[: -len(suffix)].lstrip("-").isdigit():
-            return int(value[: -len(suffix)]) * units[suffix]
-    return int(value)
-
-
 def parse_request_bodies(requests: DataFrame) -> DataFrame:
     """Measurements and the first fault of every JSON body (all four features)."""
     df = with_request_inputs(requests.where(F.col("payload").isNotNull()))

@@ -81,12 +81,14 @@ def to_classifier(model: LogisticRegressionModel, labels: Sequence[str], feature
             intercepts=(float(model.intercept),),
         )
     matrix = model.coefficientMatrix.toArray()
+    # A model of one class has an infinite intercept; any finite one gives the same answers.
+    intercepts = model.interceptVector.toArray() if model.numClasses > 1 else [0.0]
     return LinearClassifier(
         family="multinomial",
         feature_order=tuple(feature_order),
         labels=tuple(labels[: model.numClasses]),
         coefficients=tuple(float(v) for row in matrix for v in row),
-        intercepts=tuple(float(v) for v in model.interceptVector.toArray()),
+        intercepts=tuple(float(v) for v in intercepts),
     )
 
 

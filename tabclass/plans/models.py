@@ -1,5 +1,8 @@
 """Jobs over the model registry: validation, serving choice, artifacts, batch
-scoring and held-out evaluation of every saved classifier."""
+scoring and held-out evaluation of every saved classifier.
+
+The registry stays a table throughout: models are joined to the rows they judge, saved
+by one write and loaded by one read, however many there are."""
 
 from __future__ import annotations
 
@@ -7,19 +10,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabclass.functions.hashing import is_test_bucket, split_bucket
-from tabclass.functions.linear import outcome
+from tabclass.functions.linear import outcome, padded_margins
 from tabclass.operators import evaluation as ev
 from tabclass.operators.curation import latest_per_specimen
 from tabclass.operators.registry import (
     CANDIDATE,
-    Registry,
     check_registry,
-    load_registry,
+    lookup_bound,
     registry_problem,
     serving_versions,
+    sound_models,
 )
-from tabclass.operators.scoring import column_inputs, score_all
-from tabclass.sources.artifacts import load_classifiers, save_classifiers
+from tabclass.operators.scoring import can_take, column_inputs, model_parameters, score_models, with_every_model
+from tabclass.schemas import FEATURES
+from tabclass.sources.artifacts import load_models, save_models
 from tabclass.sources.tables import read_table, spread
 from tabclass.sources.workspace import fresh_dir
 
@@ -31,16 +35,21 @@ def _measurements(spark: SparkSession, root: str) -> DataFrame:
     return spread(read_table(spark, root, "measurements"))
 
 
-def registry(spark: SparkSession, root: str) -> Registry:
-    return load_registry(read_table(spark, root, "model_versions"))
+def _registry(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "model_versions")
+
+
+def _served(registry: DataFrame) -> DataFrame:
+    """The registry rows that answer requests without a version; some may be broken."""
+    return registry.join(serving_versions(registry).select("model_id"), "model_id", "left_semi")
 
 
 def model_registry_check(spark: SparkSession, root: str) -> DataFrame:
-    return check_registry(read_table(spark, root, "model_versions"))
+    return check_registry(_registry(spark, root))
 
 
 def resolve_serving_versions(spark: SparkSession, root: str) -> DataFrame:
-    return serving_versions(read_table(spark, root, "model_versions"))
+    return serving_versions(_registry(spark, root))
 
 
 def held_out(measurements: DataFrame) -> DataFrame:
@@ -49,44 +58,41 @@ def held_out(measurements: DataFrame) -> DataFrame:
 
 
 def batch_score(spark: SparkSession, root: str) -> DataFrame:
-    reg = registry(spark, root)
-    scored = score_all(_measurements(spark, root), reg.valid, keep=["sample_id", "recorded_at"])
+    scored = score_models(_measurements(spark, root), _registry(spark, root), keep=["sample_id", "recorded_at"])
     return scored.select("model_id", "sample_id", "recorded_at", "prediction", "predicted_label", "probability")
 
 
 def accuracy(spark: SparkSession, root: str) -> DataFrame:
-    reg = registry(spark, root)
-    scored = score_all(_measurements(spark, root), reg.valid, keep=["species"])
-    return ev.accuracy_per_model(spark, scored, reg.valid)
+    registry = _registry(spark, root)
+    return ev.accuracy_per_model(score_models(_measurements(spark, root), registry, keep=["species"]), sound_models(registry))
 
 
-def _held_out_scored(spark: SparkSession, root: str) -> tuple[Registry, DataFrame]:
-    reg = registry(spark, root)
-    test = held_out(_measurements(spark, root))
-    return reg, score_all(test, reg.valid, keep=["species"])
+def _held_out_scored(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The sound models, and their answers on held-out rows."""
+    registry = _registry(spark, root)
+    return sound_models(registry), score_models(held_out(_measurements(spark, root)), registry, keep=["species"])
 
 
 def accuracy_gate(spark: SparkSession, root: str, publish_root: str | None = None) -> DataFrame:
     """Gate every registry row on held-out accuracy; publish the passing artifacts.
 
     Artifacts are written only for models that pass, so a failing model never
-    replaces what is already published at its path.
+    replaces what is already published at its path. The decisions are written first:
+    what is published is what is returned.
     """
-    reg, scored = _held_out_scored(spark, root)
-    counts = ev.accuracy_per_model(spark, scored, reg.valid)
-    every = read_table(spark, root, "model_versions").select("model_id")
-    gate = every.join(counts, "model_id", "left").select(
+    models, scored = _held_out_scored(spark, root)
+    counts = ev.accuracy_per_model(scored, models)
+    gate = _registry(spark, root).select("model_id").join(counts, "model_id", "left").select(
         "model_id",
         F.coalesce("n", F.lit(0)).cast("bigint").alias("n_test"),
         "accuracy",
     )
     gate = gate.withColumn("passed", ev.passes_gate(F.col("accuracy"), F.col("n_test"), GATE_MINIMUM))
-    # One row per registry entry: small enough to decide on the driver.
-    decided = gate.collect()
-    passed = {r.model_id for r in decided if r.passed}
-    target = publish_root or fresh_dir(spark, "published")
-    save_classifiers(spark, [c for c in reg.valid if c.model_id in passed], target)
-    return spark.createDataFrame(decided, "model_id bigint, n_test bigint, accuracy double, passed boolean")
+    decisions = fresh_dir(spark, "gate")
+    gate.write.parquet(decisions)
+    decided = spark.read.schema(gate.schema).parquet(decisions)
+    save_models(models.join(decided.where("passed"), "model_id", "left_semi"), publish_root or fresh_dir(spark, "published"))
+    return decided
 
 
 def confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
@@ -95,18 +101,17 @@ def confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def per_class_metrics(spark: SparkSession, root: str) -> DataFrame:
-    reg, scored = _held_out_scored(spark, root)
-    return ev.per_class(spark, scored, reg.valid)
+    models, scored = _held_out_scored(spark, root)
+    return ev.per_class(scored, models)
 
 
 def weighted_f1(spark: SparkSession, root: str) -> DataFrame:
-    reg, scored = _held_out_scored(spark, root)
-    return ev.weighted_f1(ev.per_class(spark, scored, reg.valid))
+    return ev.weighted_f1(per_class_metrics(spark, root))
 
 
 def log_loss(spark: SparkSession, root: str) -> DataFrame:
-    reg, scored = _held_out_scored(spark, root)
-    return ev.log_loss(spark, scored, reg.valid, reg.max_classes)
+    models, scored = _held_out_scored(spark, root)
+    return ev.log_loss(scored, models, lookup_bound(models).max_classes)
 
 
 def calibration_bins(spark: SparkSession, root: str) -> DataFrame:
@@ -115,45 +120,33 @@ def calibration_bins(spark: SparkSession, root: str) -> DataFrame:
 
 
 def champion_challenger(spark: SparkSession, root: str) -> DataFrame:
-    """Candidate against served version on the same held-out rows, in one scan."""
-    reg = registry(spark, root)
-    served = {e.model_name: e.classifier for e in reg.served_entries()}
-    pairs = [
-        (e.classifier, served[e.model_name])
-        for e in reg.entries
-        if e.status == CANDIDATE and e.classifier is not None and served.get(e.model_name) is not None
-    ]
-    inputs = column_inputs()
+    """Candidate against served version on the same held-out rows, in one scan.
+
+    Each pair is one row with the parameters of both models; every pair gets its result,
+    also when no held-out row suits both.
+    """
+    registry = _registry(spark, root)
+    bound = lookup_bound(registry)
+    candidates = sound_models(registry).where(F.col("status") == CANDIDATE)
+    served = sound_models(_served(registry))
+    pairs = model_parameters(candidates, bound.max_classes, "_c_", ["model_name", F.col("model_id").alias("candidate_id")]).join(
+        model_parameters(served, bound.max_classes, "_s_", ["model_name", F.col("model_id").alias("served_id")]), "model_name").drop("model_name")
     species = F.col("species")
-    max_classes = reg.max_classes
-    per_pair = [
-        F.when(
-            cand.usable(inputs) & champ.usable(inputs) & ev.judged(species, cand.label_array()) & ev.judged(species, champ.label_array()),
-            F.struct(
-                F.lit(cand.model_id).alias("candidate_id"),
-                F.lit(champ.model_id).alias("served_id"),
-                outcome(cand.margins(inputs), cand.label_array(), max_classes)["predicted_label"].alias("cand_label"),
-                outcome(champ.margins(inputs), champ.label_array(), max_classes)["predicted_label"].alias("served_label"),
-            ),
-        )
-        for cand, champ in pairs
-    ]
-    test = held_out(_measurements(spark, root))
-    if not per_pair:
-        return spark.createDataFrame(
-            [], "candidate_id bigint, served_id bigint, n bigint, accuracy_served double, accuracy_candidate double, n_disagree bigint"
-        )
-    rows = test.select("species", F.explode(F.array(*per_pair)).alias("p")).where(F.col("p").isNotNull())
-    rows = rows.select("species", "p.*")
-    compared = rows.groupBy("candidate_id", "served_id").agg(
+    takes = can_take("_c_") & can_take("_s_") & ev.judged(species, F.col("_c_labels")) & ev.judged(species, F.col("_s_labels"))
+    rows = with_every_model(held_out(_measurements(spark, root)).select("species", *FEATURES), pairs, takes, 2 * bound.max_bytes)
+
+    def answer(prefix: str):
+        margins = padded_margins(column_inputs(), FEATURES, bound.max_classes, prefix)
+        return outcome(margins, F.col(f"{prefix}labels"), bound.max_classes)["predicted_label"]
+
+    answers = rows.select("candidate_id", "served_id", "species", answer("_c_").alias("cand_label"), answer("_s_").alias("served_label"))
+    compared = answers.groupBy("candidate_id", "served_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg((F.col("served_label") == species).cast("double")).alias("accuracy_served"),
         F.avg((F.col("cand_label") == species).cast("double")).alias("accuracy_candidate"),
         F.sum((F.col("cand_label") != F.col("served_label")).cast("bigint")).alias("n_disagree"),
     )
-    # every pair gets its row, also when no held-out row suits both models
-    every = spark.createDataFrame([(c.model_id, s.model_id) for c, s in pairs], "candidate_id bigint, served_id bigint")
-    return every.join(compared, ["candidate_id", "served_id"], "left").select(
+    return pairs.select("candidate_id", "served_id").join(compared, ["candidate_id", "served_id"], "left").select(
         "candidate_id",
         "served_id",
         F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
@@ -166,42 +159,26 @@ def champion_challenger(spark: SparkSession, root: str) -> DataFrame:
 def uncertain_predictions_top_k(spark: SparkSession, root: str, k: int = UNCERTAIN_K) -> DataFrame:
     """The k smallest probability gaps per served model over current specimens.
 
-    Each model's top k is an ``orderBy().limit()``: every partition keeps its own
-    k best rows and only those are merged, so no task ever holds a whole model's
-    rows. The shuffle that picks the current row per specimen is shared by all
-    branches of the union.
+    Spark applies the limit on the rank in every partition before the shuffle, so no
+    task ever holds a whole model's rows.
     """
-    reg = registry(spark, root)
     latest = latest_per_specimen(_measurements(spark, root))
-    parts = []
-    for clf in reg.valid_served():
-        scored = score_all(latest, [clf], keep=["sample_id"])
-        top = scored.orderBy(F.col("gap").asc(), F.col("sample_id").asc()).limit(k)
-        ranked = top.withColumn(
-            "rank", F.row_number().over(Window.orderBy(F.col("gap").asc(), F.col("sample_id").asc())).cast("int")
-        )
-        parts.append(ranked.select("model_id", "rank", "sample_id", "predicted_label", "gap"))
-    if not parts:
-        return spark.createDataFrame([], "model_id bigint, rank int, sample_id bigint, predicted_label string, gap double")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    scored = score_models(latest, _served(_registry(spark, root)), keep=["sample_id"])
+    least = Window.partitionBy("model_id").orderBy(F.col("gap").asc(), F.col("sample_id").asc())
+    return scored.withColumn("rank", F.row_number().over(least)).where(F.col("rank") <= k).select(
+        "model_id", "rank", "sample_id", "predicted_label", "gap")
 
 
 def score_latest_specimens(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Score the current row of every specimen with every valid served model and
     write the predictions table, replacing the previous backfill."""
-    reg = registry(spark, root)
-    served = reg.valid_served()
     latest = latest_per_specimen(_measurements(spark, root))
-    scored = score_all(latest, served, keep=["sample_id", "species"])
-    names = F.create_map(*[x for c in served for x in (F.lit(c.model_id), F.lit(c.model_name))]) if served else None
-    versions = F.create_map(*[x for c in served for x in (F.lit(c.model_id), F.lit(c.version))]) if served else None
+    served = _served(_registry(spark, root))
+    scored = score_models(latest, served, keep=["sample_id", "species"], about=["model_name", "version"])
     out = scored.select(
         "sample_id",
-        (names[F.col("model_id")] if served else F.lit(None).cast("string")).alias("model_name"),
-        (versions[F.col("model_id")] if served else F.lit(None).cast("int")).alias("served_version"),
+        "model_name",
+        F.col("version").alias("served_version"),
         "prediction",
         "predicted_label",
         "probability",
@@ -209,68 +186,56 @@ def score_latest_specimens(spark: SparkSession, root: str, output: str | None =
     )
     target = output or fresh_dir(spark, "latest_predictions")
     out.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    return spark.read.schema(out.schema).parquet(target)
 
 
 def known_answer_check(spark: SparkSession, root: str) -> DataFrame:
     """Score the check rows with each name's served model, loaded back from its artifact."""
-    reg = registry(spark, root)
+    registry = _registry(spark, root)
     store = fresh_dir(spark, "artifacts")
-    paths = save_classifiers(spark, reg.valid_served(), store)
-    loaded = reg.with_classifiers(load_classifiers(spark, paths))
-    checks = read_table(spark, root, "known_answers")
-    inputs = column_inputs()
-    max_classes = loaded.max_classes
-    name = F.col("model_name")
-    predicted = F.lit("unknown_model")
-    for entry in loaded.served_entries():
-        if entry.classifier is None:
-            value = F.lit("invalid_model")
-        else:
-            c = entry.classifier
-            value = F.when(
-                c.usable(inputs), outcome(c.margins(inputs), c.label_array(), max_classes)["predicted_label"]
-            ).otherwise(F.lit("unusable_input"))
-        predicted = F.when(name == F.lit(entry.model_name), value).otherwise(predicted)
-    judged = checks.select("model_name", "expected_species", predicted.alias("predicted_label"))
-    judged = judged.cache()
-    counts = judged.groupBy("model_name", "expected_species", "predicted_label").agg(F.count(F.lit(1)).alias("n"))
-    mismatches = judged.groupBy("model_name").agg(
-        F.sum(F.coalesce(F.col("predicted_label") != F.col("expected_species"), F.lit(True)).cast("bigint")).alias("n")
-    ).select("model_name", F.lit("*").alias("expected_species"), F.lit("*").alias("predicted_label"), "n")
+    save_models(sound_models(_served(registry)), store)
+    loaded = load_models(spark, store)
+    max_classes = lookup_bound(loaded).max_classes
+    served = serving_versions(registry).select("model_name", "model_id")
+    checks = read_table(spark, root, "known_answers").join(served, "model_name", "left")
+    rows = checks.join(model_parameters(loaded, max_classes), "model_id", "left")
+    answer = outcome(padded_margins(column_inputs(), FEATURES, max_classes), F.col("_labels"), max_classes)["predicted_label"]
+    predicted = (
+        F.when(F.col("model_id").isNull(), F.lit("unknown_model"))
+        .when(F.col("_labels").isNull(), F.lit("invalid_model"))
+        .when(~can_take(), F.lit("unusable_input"))
+        .otherwise(answer)
+    )
+    counts = rows.groupBy("model_name", "expected_species", predicted.alias("predicted_label")).agg(F.count(F.lit(1)).alias("n"))
+    wrong = F.coalesce(F.col("predicted_label") != F.col("expected_species"), F.lit(True))
+    mismatches = counts.groupBy("model_name").agg(F.sum(F.when(wrong, F.col("n")).otherwise(0)).alias("n")).select(
+        "model_name", F.lit("*").alias("expected_species"), F.lit("*").alias("predicted_label"), "n")
     return counts.unionByName(mismatches)
 
 
 def model_save(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Write every valid registry row as an artifact at store/model_name/version."""
-    reg = registry(spark, root)
+    """Write every valid registry row as an artifact of its name and version."""
     target = store or fresh_dir(spark, "artifacts")
-    save_classifiers(spark, reg.valid, target)
-    return spark.createDataFrame(
-        [(c.model_id, c.model_name, c.version, c.n_classes, c.n_features) for c in reg.valid],
-        "model_id bigint, model_name string, version int, n_classes int, n_features int",
-    )
+    models = sound_models(_registry(spark, root))
+    save_models(models, target)
+    return models.select("model_id", "model_name", "version", F.size("labels").alias("n_classes"), F.size("feature_order").alias("n_features"))
 
 
 def model_load(spark: SparkSession, root: str) -> DataFrame:
     """Save every valid model, load the artifacts back and list their parameters."""
-    reg = registry(spark, root)
     store = fresh_dir(spark, "artifacts")
-    paths = save_classifiers(spark, reg.valid, store)
-    loaded = load_classifiers(spark, paths)
-    rows = []
-    for c in loaded:
-        classes = [1] if c.family == "binomial" else range(c.n_classes)
-        for k in classes:
-            for j, feature in enumerate(c.feature_order):
-                rows.append((c.model_id, k, c.labels[k], feature, c.coefficient(k, j), c.intercept(k)))
-    return spark.createDataFrame(
-        rows, "model_id bigint, class_index int, label string, feature string, coefficient double, intercept double"
+    save_models(sound_models(_registry(spark, root)), store)
+    binomial = F.col("family") == F.lit("binomial")
+    classes = load_models(spark, store).select("*", F.posexplode("labels").alias("class_index", "label")).where(~binomial | (F.col("class_index") == 1))
+    cells = classes.select("*", F.posexplode("feature_order").alias("position", "feature"))
+    row = F.when(binomial, F.lit(0)).otherwise(F.col("class_index"))
+    return cells.select(
+        "model_id", "class_index", "label", "feature",
+        F.col("coefficients")[row * F.size("feature_order") + F.col("position")].alias("coefficient"),
+        F.col("intercepts")[row].alias("intercept"),
     )
 
 
-
-
 def coefficient_table(model_versions: DataFrame) -> DataFrame:
     """One row per valid registry row, class label and feature: its coefficient.
 

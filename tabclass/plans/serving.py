@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tabclass.functions.numeric import all_finite, is_finite
 from tabclass.functions.payload import request_error, value_col, with_request_inputs
-from tabclass.operators.registry import registry_problem, serving_versions
+from tabclass.operators.registry import CANDIDATE, registry_problem, serving_versions
 from tabclass.operators.requests import (
     RESULT_COLUMNS,
     first_logged,
@@ -47,10 +47,12 @@ def score_arrays(spark: SparkSession, root: str) -> DataFrame:
     reqs = _requests(spark, root).where(F.col("payload").isNull())
     values = F.col("features")
     faulty = (
-        F.when(F.exists(values, lambda v: v.isNull()), F.lit("missing_feature"))
+        F.when(values.isNull(), F.lit("missing_input"))
+        .when(F.size(values) != len(FEATURES), F.lit("wrong_length"))
+        .when(F.exists(values, lambda v: v.isNull()), F.lit("missing_feature"))
         .when(F.exists(values, lambda v: ~is_finite(v)), F.lit("invalid_number"))
     )
-    error = F.coalesce("error", faulty)
+    error = F.when(F.col("error").isin("unknown_model", "invalid_model"), F.col("error")).otherwise(faulty)
     return _answered(spark, root, reqs, keep=("features",)).select(
         "request_id", "received_at", F.when(error.isNull(), F.col("prediction")).alias("prediction"), error.alias("error")
     )
@@ -220,6 +222,27 @@ def prediction_vs_training_shares(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def replay_candidates_on_traffic(spark: SparkSession, root: str) -> DataFrame:
+    """What every candidate would answer to the requests it would take over, beside what is answered now.
+
+    These are the requests that name the candidate's family but no version. The answers
+    of now are found once; then each request is joined with all candidates of its name
+    and scored again by a registry that holds the candidates only, each under its own id.
+    """
+    registry = read_table(spark, root, "model_versions")
+    own_name = F.col("model_id").cast("string")
+    candidates = registry.where(F.col("status") == CANDIDATE)
+    takers = candidates.select("model_name", F.col("model_id").alias("candidate_id"))
+    moved = _requests(spark, root).where(F.col("model_version").isNull()).join(takers.select("model_name").distinct(), "model_name", "left_semi")
+    result = F.coalesce("error", "predicted_label")
+    now = answer_requests_by_join(moved, registry, keep=("payload", "features")).select(
+        "request_id", "received_at", "model_name", "payload", "features", result.alias("served_outcome"))
+    replayed = now.join(takers, "model_name").withColumns({"model_name": F.col("candidate_id").cast("string"), "model_version": F.lit(0)})
+    renamed = candidates.withColumns({"model_name": own_name, "version": F.lit(0)})
+    answers = answer_requests_by_join(replayed, renamed, keep=("candidate_id", "served_outcome"))
+    return answers.groupBy("candidate_id", "served_outcome", result.alias("candidate_outcome")).agg(F.count("*").alias("n_rows"))
+
+
 # Reference SQL (DuckDB) stating what the request-log jobs return.
 
 _DAY_SQL = "CAST(timezone('UTC', received_at) AS DATE)"

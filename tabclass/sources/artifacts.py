@@ -1,85 +1,37 @@
 """Classifier artifacts: one folder per model version holding its parameters.
 
-An artifact is a one-row Parquet table (family, feature order, labels,
-coefficients, intercepts and identity) written with Spark's writer, so any
-URI Spark can write to works and doubles survive the round trip bit for bit.
-Writing replaces whatever was at the path.
+Artifacts are Parquet files under ``root/model_name=<name>/version=<version>``, written
+and read for all models at once, so doubles survive bit for bit and a registry of any
+size takes one job. Writing replaces whatever was in a version's folder and leaves the
+other versions alone.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-from urllib.parse import quote
-
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tabclass.functions.linear import LinearClassifier
-
 ARTIFACT_SCHEMA = T.StructType(
     [
         T.StructField("model_id", T.LongType()),
-        T.StructField("model_name", T.StringType()),
-        T.StructField("version", T.IntegerType()),
         T.StructField("family", T.StringType()),
         T.StructField("feature_order", T.ArrayType(T.StringType())),
         T.StructField("labels", T.ArrayType(T.StringType())),
         T.StructField("coefficients", T.ArrayType(T.DoubleType())),
         T.StructField("intercepts", T.ArrayType(T.DoubleType())),
+        T.StructField("model_name", T.StringType()),
+        T.StructField("version", T.IntegerType()),
     ]
 )
 
 
-def artifact_path(root: str, model_name: str, version: int) -> str:
-    return f"{root.rstrip('/')}/{quote(model_name, safe='')}/{version}"
-
+def save_models(models: DataFrame, root: str) -> None:
+    """Write every registry row as the artifact of its version."""
+    rows = models.select(*ARTIFACT_SCHEMA.fieldNames())
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("model_name", "version").parquet(root)
 
-def save_classifier(spark: SparkSession, clf: LinearClassifier, path: str) -> str:
-    row = (
-        clf.model_id,
-        clf.model_name,
-        clf.version,
-        clf.family,
-        list(clf.feature_order),
-        list(clf.labels),
-        [float(v) for v in clf.coefficients],
-        [float(v) for v in clf.intercepts],
-    )
-    spark.createDataFrame([row], ARTIFACT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)
-    return path
 
-
-WRITERS = 8  # artifact writes are tiny jobs; several run at once on the cluster
-
-
-def save_classifiers(spark: SparkSession, classifiers: Sequence[LinearClassifier], root: str) -> list[str]:
-    """Write each classifier at root/model_name/version, replacing existing artifacts.
-
-    Each artifact is its own small write job; the jobs are submitted from a few
-    threads so they run side by side instead of one after another.
-    """
-    paths = [artifact_path(root, c.model_name, c.version) for c in classifiers]
-    with ThreadPoolExecutor(max_workers=WRITERS) as pool:
-        list(pool.map(lambda cp: save_classifier(spark, *cp), zip(classifiers, paths)))
-    return paths
-
-
-def load_classifiers(spark: SparkSession, paths: Sequence[str]) -> list[LinearClassifier]:
-    """Read artifacts back (one small job for all of them)."""
-    if not paths:
-        return []
-    rows = spark.read.schema(ARTIFACT_SCHEMA).parquet(*paths).collect()
-    return [
-        LinearClassifier(
-            family=r.family,
-            feature_order=tuple(r.feature_order),
-            labels=tuple(r.labels),
-            coefficients=tuple(r.coefficients),
-            intercepts=tuple(r.intercepts),
-            model_id=r.model_id,
-            model_name=r.model_name,
-            version=r.version,
-        )
-        for r in rows
-    ]
+def load_models(spark: SparkSession, root: str) -> DataFrame:
+    """The parameters of all artifacts under ``root``."""
+    return spark.read.schema(ARTIFACT_SCHEMA).parquet(root)

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+VERSION = re.compile(r"/version=(\d+)/")
 
 
-def newest_version(spark: SparkSession, path: str) -> tuple[DataFrame | None, int]:
-    """The newest version of a table and its number; (None, 0) where there is none yet."""
+def newest_version(spark: SparkSession, path: str, below: int | None = None) -> tuple[DataFrame | None, int]:
+    """The newest version of a table, older than ``below`` if given, and its number; (None, 0) where there is none yet."""
     try:
-        versions = spark.read.parquet(path)
+        files = spark.read.parquet(path).inputFiles()
     except AnalysisException as error:
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None, 0
         raise
-    newest = versions.agg(F.max("version")).first()[0]
-    if newest is None:  # all versions are empty
-        return None, 0
-    return spark.read.parquet(f"{path}/version={newest}"), newest
+    numbers = {int(found[1]) for found in map(VERSION.search, files) if found}
+    newest = max((number for number in numbers if below is None or number < below), default=0)
+    return (spark.read.parquet(f"{path}/version={newest}"), newest) if newest else (None, 0)

@@ -3,7 +3,7 @@ read only the columns a job needs."""
 
 from tabclass.operators.registry import load_registry
 from tabclass.operators.requests import answer_requests
-from tabclass.operators.scoring import score_all
+from tabclass.operators.scoring import score_models
 from tabclass.plans import profiling, serving
 from tabclass.sources.tables import read_table
 from tabclass.sources.versions import newest_version
@@ -14,13 +14,15 @@ def _plan(df) -> str:
 
 
 def test_batch_scoring_has_no_shuffle_or_python(spark, sf0001):
-    reg = load_registry(read_table(spark, sf0001, "model_versions"))
-    plan = _plan(score_all(read_table(spark, sf0001, "measurements"), reg.valid, keep=["sample_id"]))
-    assert "Exchange" not in plan
+    scored = score_models(read_table(spark, sf0001, "measurements"), read_table(spark, sf0001, "model_versions"), keep=["sample_id"])
+    scored.collect()  # adaptive plans are final once they have run
+    plan = _plan(scored)
+    assert "Exchange" not in plan.replace("BroadcastExchange", "")
     assert "Python" not in plan and "ArrowEval" not in plan
     assert "WholeStageCodegen" in plan or "*(" in plan
     # only the key and the four measurements are read
-    read = plan[plan.index("ReadSchema"):].split("\n")[0]
+    read = next(line for line in plan.split("\n") if "measurements.parquet" in line)
+    read = read[read.index("ReadSchema"):]
     assert "species" not in read and "site" not in read and "sepal_length" in read
 
 

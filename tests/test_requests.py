@@ -240,3 +240,23 @@ def test_repeated_and_many_registry_rows_fail_nothing(spark):
     registry = versions.union(many).union(versions.where("model_id = 3").withColumn("model_id", F.lit(9).cast("long")))
     out = answer_requests_by_join(_requests(spark, [{"model_name": "bin", "model_version": v, "payload": WHOLE} for v in (1, 2500)]), registry).collect()
     assert sorted((r.request_id, r.error) for r in out) == [(0, None), (1, None)]
+
+
+def test_text_behind_a_json_object_is_malformed(spark):
+    """Bodies made up to look like the parser's own frame."""
+    body = '{"sepal_length": 1, "sepal_width": 2, "petal_length": 3, "petal_width": 4}'
+    bodies = [body, f" {body}\n", f'{body},"end"] junk', f"{body}]", f"{body},{body}", f'{body},{{"_end":"x"}}] junk', f"{body}],[{body}", f"[{body}]", "null", "5", '"x"', "", body[:-1]]
+    rows = _requests(spark, [{"request_id": i, "payload": text} for i, text in enumerate(bodies)])
+    errors = {row.request_id: row.error for row in parse_request_bodies(rows).collect()}
+    assert [errors[i] for i in range(len(bodies))] == [None, None] + ["malformed_json"] * (len(bodies) - 2)
+
+
+def test_a_null_element_is_named_before_an_invalid_one(spark, tmp_path):
+    from tabclass.plans.serving import score_arrays
+
+    _registry_frame(spark).write.parquet(f"{tmp_path}/model_versions.parquet")
+    inputs = [[float("nan"), None, 1.0, 1.0], [1.0, 1.0, None, float("inf")], [None], None, [1.0, 2.0, 3.0, float("nan")]]
+    rows = [{"request_id": i, "model_name": "bin", "features": values} for i, values in enumerate(inputs)]
+    _requests(spark, rows).write.parquet(f"{tmp_path}/requests.parquet")
+    errors = {row.request_id: row.error for row in score_arrays(spark, str(tmp_path)).collect()}
+    assert [errors[i] for i in range(len(inputs))] == ["missing_feature", "missing_feature", "wrong_length", "missing_input", "invalid_number"]
