@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tabclass.functions.numeric import all_finite
 from tabclass.schemas import FEATURES
+from tabclass.sources.workspace import fresh_dir
 
 CANONICAL_NAMES = {"species": "label"}
 MAX_CLASSES = 100_000  # a vocabulary larger than this is not a set of classes
@@ -46,6 +47,18 @@ def label_vocabulary(df: DataFrame, label_col: str) -> DataFrame:
     return counts.select("label", "n", rank.cast("int").alias("indexed_label"))
 
 
+def index_labels(df: DataFrame, label_col: str, vocabulary: DataFrame) -> DataFrame:
+    """Add ``indexed_label`` by a join with the vocabulary; rows with a null or unseen label are skipped.
+
+    The vocabulary may have any number of labels. It is written first, so that Spark knows
+    its size and broadcasts it only if it is small.
+    """
+    path = fresh_dir(df.sparkSession, "vocabulary")
+    vocabulary.select("label", "indexed_label").write.parquet(path)
+    known = df.sparkSession.read.parquet(path).select(F.col("label").alias("_known"), F.col("indexed_label").cast("double").alias("indexed_label"))
+    return df.join(known, df[label_col] == known["_known"]).drop("_known")
+
+
 def vocabulary_list(df: DataFrame, label_col: str) -> list[str]:
     """The ranked labels on the driver, refusing a vocabulary that is not a class list."""
     rows = (

@@ -8,14 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabclass.operators.features import (
-    decode,
     feature_assembler,
     features_array,
-    fit_preprocessor,
-    label_indexer,
+    index_labels,
     label_vocabulary as vocabulary_frame,
     rename_columns as rename,
-    vocabulary_list,
 )
 from tabclass.operators.split import labelled_random_split, with_keyed_split
 from tabclass.schemas import FEATURES, MEASUREMENTS
@@ -40,11 +37,8 @@ def label_vocabulary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def label_index(spark: SparkSession, root: str) -> DataFrame:
-    df = measurements(spark, root)
-    indexer = label_indexer(vocabulary_list(df, "species"), "species")
-    return indexer.transform(df.select("sample_id", "recorded_at", "species")).select(
-        "sample_id", "recorded_at", "species", "indexed_label"
-    )
+    df = measurements(spark, root).select("sample_id", "recorded_at", "species")
+    return index_labels(df, "species", vocabulary_frame(df, "species"))
 
 
 def assemble_features(spark: SparkSession, root: str) -> DataFrame:
@@ -54,9 +48,8 @@ def assemble_features(spark: SparkSession, root: str) -> DataFrame:
 
 def prepared(df: DataFrame) -> DataFrame:
     """Rows with a label and four non-null, non-NaN measurements, indexed and assembled."""
-    model, _ = fit_preprocessor(df, "species")
-    out = model.transform(df.select("sample_id", "recorded_at", "species", *FEATURES))
-    return out.select(
+    rows = df.select("sample_id", "recorded_at", "species", *FEATURES)
+    return feature_assembler().transform(index_labels(rows, "species", vocabulary_frame(df, "species"))).select(
         "sample_id",
         "recorded_at",
         F.col("species").alias("label"),
@@ -74,12 +67,11 @@ def training_projection(spark: SparkSession, root: str) -> DataFrame:
 
 
 def decode_labels(spark: SparkSession, root: str) -> DataFrame:
-    df = measurements(spark, root)
-    labels = vocabulary_list(df, "species")
-    indexed = label_indexer(labels, "species").transform(df.select("sample_id", "recorded_at", "species"))
-    return indexed.select(
-        "sample_id", "recorded_at", "indexed_label", decode(F.col("indexed_label"), labels).alias("decoded_label")
-    )
+    """Index labels, then find each index's label by a join with the vocabulary."""
+    df = measurements(spark, root).select("sample_id", "recorded_at", "species")
+    vocabulary = vocabulary_frame(df, "species")
+    names = vocabulary.select(F.col("indexed_label").cast("double").alias("indexed_label"), F.col("label").alias("decoded_label"))
+    return index_labels(df, "species", vocabulary).join(names, "indexed_label").select("sample_id", "recorded_at", "indexed_label", "decoded_label")
 
 
 def train_test_split(spark: SparkSession, root: str) -> DataFrame:
