@@ -172,6 +172,34 @@ def encode_texts(df: DataFrame, bpe: ByteBpe, text: str = "text") -> DataFrame:
     return df.withColumn("token_ids", encode(F.col(text)))
 
 
+def recode_texts(df: DataFrame, bpe: ByteBpe, text: str = "text") -> DataFrame:
+    """Add ``token_ids`` and ``decoded``, what the ids stand for, in one pass over the texts.
+
+    Each group of texts is decoded right after it is encoded, so ids are never read
+    back. A null text counts as empty; columns of these names are replaced.
+    """
+    shared = df.sparkSession.sparkContext.broadcast(bpe)
+
+    @F.arrow_udf("struct<token_ids:array<int>,decoded:string>")
+    def recode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        own = shared.value
+        tokens = TokenBytes(own.ranks)
+        for texts in batches:
+            for group in text_groups(texts):
+                ids, counts = own.encode_group(group)
+                data, lengths = tokens.decode_group(ids)
+                bounds = np.concatenate([[0], np.cumsum(counts)])
+                ends = np.concatenate([[0], np.cumsum(lengths)])[bounds]
+                lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))
+                decoded = pa.Array.from_buffers(pa.string(), len(group), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data)])
+                yield pa.StructArray.from_arrays([lists, decoded], ["token_ids", "decoded"])
+            del texts
+            pa.default_memory_pool().release_unused()
+
+    kept = [name for name in df.columns if name not in ("token_ids", "decoded")]
+    return df.select(*kept, recode(F.col(text)).alias("recoded")).select(*kept, "recoded.*")
+
+
 def decode_tokens(df: DataFrame, bpe: ByteBpe, token_ids: str = "token_ids") -> DataFrame:
     """Add ``decoded``, the bytes that the ids stand for; null ids give no bytes.
 

@@ -104,3 +104,19 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     docs = docs.withColumn("n_chars", F.char_length("text").cast("long"))
     kept = corpus_pipeline.drop_repeated_lines(spark, docs, "").select("doc_id", "text").collect()
     assert sorted(map(tuple, kept), key=str) == sorted(once, key=str)
+
+
+def test_stages_leave_other_columns_alone(spark, tmp_path):
+    """Documents with columns named like those that the operators add."""
+    monkey = "The quick brown monkey of the north looks at nine green apples and eats the tenth one slowly."
+    rows = [(i, f"{monkey} {'x' * i} number {i * 7919} of many.\nAnd another line {i} to read.", "en" if i % 2 else None, i * 0.5, f"key {i}", "r", [i], i, -1) for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, score double, row_key string, record string, spans array<long>, n_words long, n_tokens long")
+    spark.createDataFrame([("b", "not in any document at all, whatever it may say in its ten words")], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for name, stage in corpus_pipeline.STAGES:
+        got = stage(spark, docs, str(tmp_path))
+        last = name == "byte-level BPE"
+        same = [column for column in docs.columns if column not in ("text", "lang", "n_tokens" if last else "")]
+        want = {row.doc_id: row for row in docs.collect()}
+        found = got.collect()
+        assert found and all(row[column] == want[row.doc_id][column] for row in found for column in same), name
+        assert got.columns == (["doc_id", "text", "lang", "score", "row_key", "record", "spans", "n_words", "token_ids", "n_tokens"] if last else docs.columns)
