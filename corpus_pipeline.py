@@ -8,7 +8,7 @@ executor never sets the pipeline back by more than one stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabclass.llm import byte_bpe, decontamination, jaccard_join, language_id, line_dedup
@@ -22,16 +22,16 @@ ROW_KEY = "row_key"
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents without a text or a letter in it. A missing label is filled in, unless no document has one to learn from."""
     languages, model = language_id.learn_languages(docs)
-    predicted = language_id.identify_language(docs, languages, model).where(language_id.has_letter(F.col("text")))
+    predicted = language_id.identify_language(_apart(docs), languages, model).where(language_id.has_letter(F.col("text")))
     known = F.when(F.col("lang_pred") != language_id.UNDETERMINED, F.col("lang_pred"))
-    return predicted.withColumn("lang", F.coalesce("lang", known)).select(docs.columns)
+    return _together(predicted, docs, lang=F.coalesce("record.lang", known))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Take lines out that repeat an earlier line of the corpus; documents left without words go."""
     rows = _with_row_key(spark, docs)
     repeated = line_dedup.find_repeated_lines(rows, ROW_KEY)
-    return _with_words(line_dedup.remove_lines(rows, repeated, ROW_KEY)).select(docs.columns)
+    return _with_words(line_dedup.remove_lines(rows, repeated, ROW_KEY), docs)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -39,43 +39,50 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> Data
     rows = _with_row_key(spark, docs)
     groups = jaccard_join.group_similar(rows, ROW_KEY)
     copies = groups.where(F.col(ROW_KEY) != F.col("component_id")).select(ROW_KEY)
-    return rows.join(copies, ROW_KEY, "left_anti").select(docs.columns)
+    return _together(rows.join(copies, ROW_KEY, "left_anti"), docs)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cut passages of benchmark items out of the texts; documents left without words go."""
-    found = decontamination.find_contamination(docs, read_table(spark, root, "benchmark"))
-    return _with_words(decontamination.cut_spans(found)).select(docs.columns)
+    found = decontamination.find_contamination(_apart(docs), read_table(spark, root, "benchmark"))
+    return _with_words(decontamination.cut_spans(found), docs)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Add ``token_ids`` and ``n_tokens``; ``text`` becomes what the tokens decode to.
-
-    The encoded documents are written first, so that an executor never has to hold the
-    processes of both steps.
-    """
+    """Add ``token_ids`` and ``n_tokens``, replacing columns of these names; ``text`` becomes what the tokens decode to."""
     bpe = byte_bpe.ByteBpe(byte_bpe.read_ranks(byte_bpe.default_rank_file()))
-    path = fresh_dir(spark, "encoded")
-    byte_bpe.encode_texts(docs, bpe).drop("text").write.parquet(path)
-    decoded = byte_bpe.decode_tokens(spark.read.parquet(path), bpe)
-    return decoded.withColumns({"text": F.col("decoded").cast("string"), "n_tokens": F.size("token_ids").cast("long")}).select(*docs.columns, "token_ids", "n_tokens")
+    encoded = byte_bpe.recode_texts(_apart(docs), bpe).withColumn("text", F.col("decoded"))
+    kept = docs.drop("token_ids", "n_tokens")
+    return _together(encoded, kept, "token_ids", F.size("token_ids").cast("long").alias("n_tokens"))
+
+
+def _apart(docs: DataFrame) -> DataFrame:
+    """The texts, with all other columns in one named ``record``, out of the way of what operators add."""
+    return docs.select("text", F.struct(*[name for name in docs.columns if name != "text"]).alias("record"))
+
+
+def _together(df: DataFrame, docs: DataFrame, *added: Column | str, **changed: Column) -> DataFrame:
+    """The columns of ``docs`` again, some of them changed, and any added ones."""
+    columns = {name: F.col("record")[name] for name in docs.columns} | {"text": F.col("text")} | changed
+    return df.select(*[columns[name].alias(name) for name in docs.columns], *added)
 
 
 def _with_row_key(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """Add a key that tells rows apart even if they share an id or have none.
+    """Texts and records with a key that tells rows apart even if they share an id or have none.
 
     Keys sort by id, rows without one last. They are written with the rows, since they
     would change if the rows were read in another order.
     """
-    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.monotonically_increasing_id().alias("at"))
+    id = F.col("record.doc_id")
+    key = F.struct(id.isNull().alias("no_id"), id.alias("doc_id"), F.monotonically_increasing_id().alias("at"))
     path = fresh_dir(spark, "rows")
-    docs.withColumn(ROW_KEY, key).write.parquet(path)
+    _apart(docs).withColumn(ROW_KEY, key).write.parquet(path)
     return spark.read.parquet(path)
 
 
-def _with_words(docs: DataFrame) -> DataFrame:
+def _with_words(df: DataFrame, docs: DataFrame) -> DataFrame:
     """Documents that still have a word, with their length brought up to date."""
-    return docs.where(F.col("text").rlike(HAS_WORD)).withColumn("n_chars", F.char_length("text").cast("long"))
+    return _together(df.where(F.col("text").rlike(HAS_WORD)), docs, n_chars=F.char_length("text").cast("long"))
 
 
 STAGES = [
