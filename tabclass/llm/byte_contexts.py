@@ -118,6 +118,7 @@ class ContextModel:
             cost[at] = np.log2((total + kinds)[contexts] / times)
             self.costs[own] = cost
         self._rows: np.ndarray | None = None
+        self._blocks: np.ndarray | None = None
 
     @staticmethod
     def _one_longer(totals: np.ndarray, lower: np.ndarray) -> np.ndarray:
@@ -130,18 +131,22 @@ class ContextModel:
         return np.where(totals > 0, seen, escape + fallback).ravel()
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"_rows": None}
+        return self.__dict__ | {"_rows": None, "_blocks": None}
 
     def bits(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Code length of each text of a chunk under each class, in bits."""
         if self._rows is None:
-            self._rows = np.full(SYMBOLS ** (ORDER + 1), -1, np.int32)
-            self._rows[self.runs] = np.arange(len(self.runs), dtype=np.int32)
+            # One block of places for each context that was seen, and a first one for all others.
+            contexts = np.unique(self.runs >> 6)
+            self._blocks = np.zeros(SYMBOLS**ORDER, np.int32)
+            self._blocks[contexts] = np.arange(1, len(contexts) + 1) * SYMBOLS
+            self._rows = np.full((len(contexts) + 1) * SYMBOLS, -1, np.int32)
+            self._rows[self._blocks[self.runs >> 6] + (self.runs & 63)] = np.arange(len(self.runs), dtype=np.int32)
         out = np.zeros((len(offsets) - 1, self.classes))
         if len(data) == 0:
             return out
         codes = context_codes(data, offsets)
-        rows = self._rows[codes]
+        rows = self._rows[self._blocks[codes >> 6] + (codes & 63)]
         new = np.flatnonzero(rows < 0)
         filled = np.flatnonzero(np.diff(offsets))
         for own in range(self.classes):

@@ -23,10 +23,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabclass.llm.page_layouts import LAYOUTS, MAIN_SLOTS, SLOT_WORDS
+from tabclass.llm.page_layouts import MAIN_SLOTS, SLOT_WORDS, random_layout
 
 #: Elements whose content is never text of the page.
 HIDDEN = {"script", "style", "template", "noscript", "title", "head", "svg", "iframe", "object", "select", "textarea", "button"}
+#: Elements that a page's head may hold; any other begins the body, whose tag may be missing.
+OF_HEAD = {"title", "meta", "link", "style", "script", "base", "noscript", "template", "head", "html"}
 #: Elements that stand inside a line of text and do not end a block.
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -72,6 +74,8 @@ class _Reader(HTMLParser):
         self.pieces, self.link_characters, self.links = [], 0, 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.hidden == ["head"] and tag not in OF_HEAD:
+            self.hidden = []
         if self.hidden or tag in HIDDEN:
             if tag not in VOID and (not self.hidden or tag in HIDDEN):
                 self.hidden.append(tag)
@@ -113,6 +117,8 @@ class _Reader(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if self.hidden == ["head"] and data.strip():
+            self.hidden = []
         if not self.hidden:
             self.pieces.append(data)
             if self.links:
@@ -128,8 +134,8 @@ def read_page(html: str) -> Tree:
     return reader.tree
 
 
-def labelled_pages(copies: int = 40, seed: int = 7) -> Iterator[tuple[Tree, list[bool]]]:
-    """Training pages: every layout filled with made-up words, and which nodes are main content.
+def labelled_pages(pages: int = 1500, seed: int = 7) -> Iterator[tuple[Tree, list[bool]]]:
+    """Training pages: random layouts filled with made-up words, and which nodes are main content.
 
     A node is main content if it is or lies in a marked element and holds main text.
     """
@@ -141,8 +147,8 @@ def labelled_pages(copies: int = 40, seed: int = 7) -> Iterator[tuple[Tree, list
         words = ["o" * chosen.randint(2, 9) for _ in range(chosen.randint(low, high))]
         return ("§" if kind in MAIN_SLOTS else "") + " ".join(words) + ("." if kind in ("main", "talk") or chosen.random() < 0.6 else "")
 
-    for layout in LAYOUTS * copies:
-        tree = read_page(re.sub(r"\{(main|short|side|menu|talk)\}", fill, layout))
+    for _ in range(pages):
+        tree = read_page(re.sub(r"\{(main|short|side|menu|talk)\}", fill, random_layout(chosen)))
         holds = ["§" in (text or "") for text in tree.texts]
         for node in range(len(holds) - 1, 0, -1):
             holds[tree.parents[node]] |= holds[node]
@@ -152,15 +158,33 @@ def labelled_pages(copies: int = 40, seed: int = 7) -> Iterator[tuple[Tree, list
         yield tree, [a and b for a, b in zip(holds, within)]
 
 
+#: Kinds of nodes: text blocks, and elements of any tag.
+TEXT, ELEMENT = "text", "element"
+
+
+def _any_kind(tree: Tree, node: int) -> str:
+    return ELEMENT if tree.texts[node] is None else TEXT
+
+
+def _kind(tree: Tree, node: int) -> str:
+    """What a node is to its parent: text, or an element's tag and whether it has names."""
+    if tree.texts[node] is not None:
+        return TEXT
+    return tree.signs[node][0] + (" named" if len(tree.signs[node]) > 1 else "")
+
+
 #: Weight of a node's signs against its neighbours: signs of one node are not independent.
 SIGN_WEIGHT = 0.4
+#: Elements full of blocks that look alike say no more than so many of these blocks.
+MOST_ALIKE = 4
 
 
 class MainTextModel:
     """Evidence of signs and states of neighbours, as likelihood ratios of main content to the rest.
 
-    Text blocks follow the state of their element more closely than elements follow
-    the element around them, so the two kinds of step are counted apart.
+    How closely a node follows the state of its parent depends on what it is: text and
+    plain paragraphs nearly always do, an element with a class name or a form often
+    does not. Steps are therefore counted apart for every tag, with and without names.
     """
 
     def __init__(self, pages: Iterator[tuple[Tree, list[bool]]]):
@@ -170,20 +194,30 @@ class MainTextModel:
                 states[main[node]] += 1
                 signs[main[node]].update(tree.signs[node])
                 if parent >= 0:
-                    steps[tree.texts[node] is not None, main[parent], main[node]] += 1
+                    for kind in (_kind(tree, node), _any_kind(tree, node)):
+                        steps[kind, main[parent], main[node]] += 1
         self.evidence = {
             sign: (((signs[1][sign] + 1) / (states[True] + 2)) / ((signs[0][sign] + 1) / (states[False] + 2))) ** SIGN_WEIGHT
             for sign in signs[0] | signs[1]
         }
-        share = lambda text, parent: (steps[text, parent, True] + 1) / (steps[text, parent, True] + steps[text, parent, False] + 2)
-        #: Share of main content among the children of main and of other elements, for elements and for text blocks.
-        self.main_after = [(share(text, True), share(text, False)) for text in (False, True)]
 
-    def odds(self, tree: Tree) -> list[float]:
-        """Odds of being main content for every node, given the whole page."""
+        def share(kind: str, parent: bool, expected: float, weight: int) -> float:
+            return (steps[kind, parent, True] + weight * expected) / (steps[kind, parent, True] + steps[kind, parent, False] + weight)
+
+        #: Share of main content among the children of main and of other elements, for each kind of child.
+        self.main_after = {kind: (share(kind, True, 0.5, 2), share(kind, False, 0.5, 2)) for kind in (TEXT, ELEMENT)}
+        after_main, after_rest = self.main_after[ELEMENT]
+        for kind in {kind for kind, _, _ in steps} - {TEXT, ELEMENT}:
+            self.main_after[kind] = share(kind, True, after_main, 8), share(kind, False, after_rest, 8)
+
+    def odds(self, tree: Tree, whole_page: float = 1.0) -> list[float]:
+        """Odds of being main content for every node, given the whole page and the odds that all of it is an article."""
         bounded = lambda odds: min(max(odds, 1e-60), 1e60)
-        steps = [self.main_after[text is not None] for text in tree.texts]
-        below = [bounded(math.prod(self.evidence.get(sign, 1.0) for sign in own)) for own in tree.signs]
+        steps = [self.main_after.get(_kind(tree, node)) or self.main_after[_any_kind(tree, node)] for node in range(len(tree.texts))]
+        looks = [(tree.parents[max(parent, 0)], *own) for parent, own in zip(tree.parents, tree.signs)]
+        alike = Counter(looks)
+        below = [bounded(math.prod(self.evidence.get(sign, 1.0) for sign in own) ** min(1, MOST_ALIKE / alike[look])) for own, look in zip(tree.signs, looks)]
+        below[0] *= whole_page
         message = [1.0] * len(below)
         for node in range(len(below) - 1, 0, -1):  # upward: children come after their parents
             odds, (after_main, after_rest) = below[node], steps[node]
@@ -196,9 +230,16 @@ class MainTextModel:
         return odds
 
     def main_text(self, html: str) -> str:
-        """Text blocks that are more likely main content than not, one per line."""
+        """Text blocks that are more likely main content than not, one per line.
+
+        If there are none, nothing stands around the article, and the page is taken as one.
+        """
         tree = read_page(html)
-        return "\n".join(text for text, odds in zip(tree.texts, self.odds(tree)) if text is not None and odds > 1)
+        for whole_page in (1.0, 1e30):
+            found = [text for text, odds in zip(tree.texts, self.odds(tree, whole_page)) if text is not None and odds > 1]
+            if found:
+                break
+        return "\n".join(found)
 
 
 def extract_main_text(df: DataFrame, html: str = "html", output: str = "text") -> DataFrame:

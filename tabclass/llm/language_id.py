@@ -61,6 +61,8 @@ def identify_language(df: DataFrame, languages: list[str], model: ContextModel,
                 best.append(bits.argmin(axis=1))
                 scores.append(1 / odds.sum(axis=1))
             picked = pa.array(np.asarray(names, dtype=object)[np.concatenate(best)], pa.string())
+            del texts
+            pa.default_memory_pool().release_unused()  # workers stay alive between stages
             yield pa.StructArray.from_arrays([picked, pa.array(np.concatenate(scores))], fields=list(result))
 
     if not languages:
