@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabclass.llm.pretokens import PretokenTable, text_groups
+from tabclass.llm.text_batches import release_memory
 
 #: Whole texts are decoded together up to so many ids, to bound the memory of index arrays.
 DECODED_IDS = 1 << 18
@@ -193,8 +194,9 @@ def recode_texts(df: DataFrame, bpe: ByteBpe, text: str = "text") -> DataFrame:
                 lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))
                 decoded = pa.Array.from_buffers(pa.string(), len(group), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data)])
                 yield pa.StructArray.from_arrays([lists, decoded], ["token_ids", "decoded"])
-            del texts
-            pa.default_memory_pool().release_unused()
+        texts = group = ids = data = lists = decoded = None
+        own._forget()
+        release_memory()
 
     kept = [name for name in df.columns if name not in ("token_ids", "decoded")]
     return df.select(*kept, recode(F.col(text)).alias("recoded")).select(*kept, "recoded.*")

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabclass.llm.text_batches import text_chunks
+from tabclass.llm.text_batches import release_memory, text_chunks
 
 SYMBOLS = 64
 ORDER = 3
@@ -82,6 +82,8 @@ def count_contexts(df: DataFrame, text: Column, class_index: Column) -> DataFram
                 np.add.at(sums, where, np.concatenate([totals, counts]))
                 known, totals = merged, sums
         yield pa.RecordBatch.from_arrays([pa.array(known.astype(np.int64)), pa.array(totals)], names=["code", "count"])
+        batch = None
+        release_memory()
 
     rows = df.select(text.alias("text"), class_index.cast("int").alias("class")).where("class IS NOT NULL AND text IS NOT NULL")
     return rows.mapInArrow(count, "code long, count long").groupBy("code").agg(F.sum("count").alias("count"))

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabclass.llm.fm_index import FmIndex
-from tabclass.llm.text_batches import ALPHANUMERIC, text_chunks, word_hashes
+from tabclass.llm.text_batches import ALPHANUMERIC, release_memory, text_chunks, word_hashes
 
 WINDOW = 10
 #: The words of a text, as ``text_batches.ALPHANUMERIC`` has them.
@@ -163,6 +163,8 @@ def _searcher(shared: Broadcast) -> Callable[[Column], Column]:
                     for count, own, ids in zip(np.diff(bounds).tolist(), spans, names)
                 ]
                 yield pa.array(results, found)
+        texts = results = None
+        release_memory()
 
     return search
 

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabclass.llm.components import smallest_reachable
-from tabclass.llm.text_batches import NON_SPACE, mix, slices, text_chunks, window_hashes, word_hashes
+from tabclass.llm.text_batches import NON_SPACE, mix, release_memory, slices, text_chunks, window_hashes, word_hashes
 from tabclass.sources.workspace import fresh_dir
 
 SHINGLE_WORDS = 5
@@ -68,6 +68,8 @@ def common_shingles(df: DataFrame, text: str, size: int) -> np.ndarray:
             found, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets]), return_counts=True)
             several = counts > 2
             yield pa.RecordBatch.from_arrays([pa.array(found[several].view(np.int64)), pa.array(counts[several])], names=["shingle", "texts"])
+        batch = sets = found = counts = None
+        release_memory()
 
     counts = df.select(text).mapInArrow(count, "shingle long, texts long").groupBy("shingle").agg(F.sum("texts").alias("texts"))
     rows = counts.orderBy(F.desc("texts"), "shingle").limit(COMMON_SHINGLES).toArrow()
@@ -98,6 +100,8 @@ def sign_texts(df: DataFrame, text: str, size: int, percent: int) -> DataFrame:
             offsets = np.concatenate([[0], np.cumsum([len(own) for own in firsts])]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int64), *firsts])))
             yield pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(hashes, pa.int64()), lists], fields=[pa.field(*f) for f in fields])
+        texts = lists = None
+        release_memory()
 
     return df.withColumn("__signs", sign(F.col(text))).select("*", "__signs.*").drop("__signs")
 
@@ -179,6 +183,8 @@ def find_links(df: DataFrame, signed: DataFrame, doc_id: str, text: str, size: i
     def whole_set(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in slices(batches):
             yield pa.array([own.tobytes() for own in shingle_sets(texts, size)], pa.binary())
+        texts = None
+        release_memory()
 
     texts = df.select(F.col(doc_id).alias("__id"), F.col(text).alias("text")).join(chosen, "__id")
     sets = written(texts.select("set_hash", whole_set("text").alias("shingles")).dropDuplicates(["set_hash"]), "sets")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabclass.llm.byte_contexts import MAX_CLASSES, ContextModel, count_contexts
-from tabclass.llm.text_batches import text_chunks
+from tabclass.llm.text_batches import release_memory, text_chunks
 
 UNDETERMINED = "und"
 
@@ -61,9 +61,9 @@ def identify_language(df: DataFrame, languages: list[str], model: ContextModel,
                 best.append(bits.argmin(axis=1))
                 scores.append(1 / odds.sum(axis=1))
             picked = pa.array(np.asarray(names, dtype=object)[np.concatenate(best)], pa.string())
-            del texts
-            pa.default_memory_pool().release_unused()  # workers stay alive between stages
             yield pa.StructArray.from_arrays([picked, pa.array(np.concatenate(scores))], fields=list(result))
+        texts = None
+        release_memory()
 
     if not languages:
         return df.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})

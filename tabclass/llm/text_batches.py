@@ -8,6 +8,8 @@ chunk of its own.
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,9 +17,22 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 CHUNK_BYTES = 1 << 18
+C_LIBRARY = ctypes.CDLL(None)
 SLICE_ROWS = 512
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system at the end of a task.
+
+    Python workers stay alive for later stages, so an executor would otherwise hold
+    what each of them once needed.
+    """
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if hasattr(C_LIBRARY, "malloc_trim"):  # only some C libraries keep freed memory, and have this
+        C_LIBRARY.malloc_trim(0)
+
+
 def slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """The same rows in shorter arrays, so that results of a few rows are held at a time."""
     for batch in batches:
