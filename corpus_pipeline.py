@@ -8,8 +8,6 @@ executor never sets the pipeline back by more than one stage.
 
 from __future__ import annotations
 
-import gc
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +21,6 @@ ROW_KEY = "row_key"
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents without a text or a letter in it. A missing label is filled in, unless no document has one to learn from."""
-    _free_disk(spark)
     languages, model = language_id.learn_languages(docs)
     predicted = language_id.identify_language(_apart(docs), languages, model).where(language_id.has_letter(F.col("text")))
     known = F.when(F.col("lang_pred") != language_id.UNDETERMINED, F.col("lang_pred"))
@@ -32,7 +29,6 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Take lines out that repeat an earlier line of the corpus; documents left without words go."""
-    _free_disk(spark)
     rows = _with_row_key(spark, docs)
     repeated = line_dedup.find_repeated_lines(rows, ROW_KEY)
     return _with_words(line_dedup.remove_lines(rows, repeated, ROW_KEY), docs)
@@ -40,7 +36,6 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one row of each group of near copies, the one with the smallest id."""
-    _free_disk(spark)
     rows = _with_row_key(spark, docs)
     groups = jaccard_join.group_similar(rows, ROW_KEY)
     copies = groups.where(F.col(ROW_KEY) != F.col("component_id")).select(ROW_KEY)
@@ -49,30 +44,18 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cut passages of benchmark items out of the texts; documents left without words go."""
-    _free_disk(spark)
     found = decontamination.find_contamination(_apart(docs), read_table(spark, root, "benchmark"))
     return _with_words(decontamination.cut_spans(found), docs)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Add ``token_ids`` and ``n_tokens``, replacing columns of these names; ``text`` becomes what the tokens decode to."""
-    _free_disk(spark)
     bpe = byte_bpe.ByteBpe(byte_bpe.read_ranks(byte_bpe.default_rank_file()))
     encoded = byte_bpe.recode_texts(_apart(docs), bpe).withColumn("text", F.col("decoded"))
     kept = docs.drop("token_ids", "n_tokens")
     return _together(encoded, kept, "token_ids", F.size("token_ids").cast("long").alias("n_tokens"))
 
 
-def _free_disk(spark: SparkSession) -> None:
-    """Have the shuffle files of finished stages deleted.
-
-    Spark keeps them until the plans that made them are garbage collected, which may
-    take longer than the whole pipeline.
-    """
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
-
-
 def _apart(docs: DataFrame) -> DataFrame:
     """The texts, with all other columns in one named ``record``, out of the way of what operators add."""
     return docs.select("text", F.struct(*[name for name in docs.columns if name != "text"]).alias("record"))
