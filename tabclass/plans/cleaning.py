@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tabclass.functions.hashing import TRAIN_BUCKETS, split_bucket
 from tabclass.functions.linear import LinearClassifier
-from tabclass.operators.cleaning import clean_specimens
+from tabclass.operators.cleaning import clean_specimens, misfit_values
 from tabclass.operators.folds import PreparedRows, prepare_rows, share_right, side_by_side
 from tabclass.operators.registry import PUBLISHED, registry_row
 from tabclass.operators.scoring import score_with
@@ -114,6 +114,13 @@ def retrain_and_release(spark: SparkSession, root: str, registry: str | None = N
         "model_id", "model_name", "version", "status", "family", "feature_order", "labels", "coefficients", "intercepts", stated.alias("accuracy"))
 
 
+def measurement_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Measurements of usable specimens that don't fit their class, and what may have gone wrong."""
+    path = fresh_dir(spark, "specimens")
+    clean_specimens(read_table(spark, root, "measurements")).where("reason IS NULL").write.parquet(path)
+    return misfit_values(spark.read.parquet(path))
+
+
 def suspected_mislabels(spark: SparkSession, root: str) -> DataFrame:
     """Judge every specimen's label by a model fitted without its fold."""
     specimens = usable_specimens(spark, root, F.lit(True))

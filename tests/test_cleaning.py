@@ -2,6 +2,7 @@
 
 import math
 import unicodedata
+from statistics import median
 
 from pyspark.sql import functions as F
 
@@ -52,6 +53,28 @@ def clean_rows(spark, root):
     return rows.withColumn("bucket", split_bucket(F.col("sample_id"))).collect()
 
 
+def test_outliers_match_plain_medians(spark, odd):
+    specimens = clean_rows(spark, odd)
+    values = {}
+    for row in specimens:
+        for feature in FEATURES:
+            values.setdefault((row.label, feature), []).append(row[feature])
+    medians = {key: median(found) for key, found in values.items()}
+    spreads = {key: median(abs(value - medians[key]) for value in found) for key, found in values.items()}
+
+    def fits(value, label, feature):
+        spread = spreads[label, feature]
+        return spread > 0 and abs(0.6745 * (value - medians[label, feature]) / spread) <= 3.5
+
+    want = {
+        (row.sample_id, feature): (row.label, row[feature], fits(row[feature] / 10, row.label, feature),
+                                   any(fits(row[feature], other, feature) for other in CLASSES if other != row.label))
+        for row in specimens for feature in FEATURES if spreads[row.label, feature] > 0 and not fits(row[feature], row.label, feature)}
+    rows = cleaning.measurement_outliers(spark, odd).collect()
+    assert {(row.sample_id, row.feature): (row.label, row.value, row.tenth_fits, row.fits_other_label) for row in rows} == want and len(rows) == len(want)
+    assert all(math.isclose(row.score, 0.6745 * (row.value - row.median) / spreads[row.label, row.feature]) for row in rows)
+
+
 def test_settings_have_one_best(spark, sf0001):
     rows = cleaning.tune_training_settings(spark, sf0001).collect()
     n = sum(row.bucket < 8000 for row in clean_rows(spark, sf0001))
