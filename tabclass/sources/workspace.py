@@ -13,9 +13,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
+_passing: ContextVar[list[str] | None] = ContextVar("passing_folders", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder all work files of this session go under."""
@@ -34,4 +39,26 @@ def shared_root(spark: SparkSession) -> str:
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the shared root, unique to this call."""
-    return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    passing = _passing.get()
+    if passing is not None:
+        passing.append(path)
+    return path
+
+
+@contextmanager
+def passing_folders(spark: SparkSession) -> Iterator[None]:
+    """Delete what is written to new work folders inside this block when it ends.
+
+    For steps whose result is written elsewhere before the block ends: a DataFrame made
+    inside can't be read afterwards.
+    """
+    paths: list[str] = []
+    before = _passing.set(paths)
+    try:
+        yield
+    finally:
+        _passing.reset(before)
+        for path in paths:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
