@@ -3,7 +3,8 @@
 Each stage takes (spark, docs, root) and returns the documents it keeps, with the
 columns of ``documents``; the last adds the tokens. ``run`` writes every stage's
 result to the shared work folder and reads it back for the next one, so a lost
-executor never sets the pipeline back by more than one stage.
+executor never sets the pipeline back by more than one stage. A stage's own work tables
+go once its result is written.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tabclass.llm import byte_bpe, decontamination, jaccard_join, language_id, line_dedup
 from tabclass.sources.tables import read_table
-from tabclass.sources.workspace import fresh_dir
+from tabclass.sources.workspace import fresh_dir, passing_folders
 
 HAS_WORD = r"[^\s]"
 ROW_KEY = "row_key"
@@ -99,6 +100,7 @@ def run(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents")
     for name, stage in STAGES:
         path = fresh_dir(spark, name.replace(" ", "-"))
-        stage(spark, docs, root).write.parquet(path)
+        with passing_folders(spark):
+            stage(spark, docs, root).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
