@@ -1,105 +1,249 @@
 """Score texts by cross-entropy difference between a target and the whole corpus.
 
-Words and pairs of neighbouring words are counted in the target texts (for instance
-those marked as good) and in all texts, into one table that grows with the corpus. Both
-models share this vocabulary. The background gets one more count for each entry, the
-target as much less as it is smaller, so an n-gram never seen speaks for neither. A text's score is the mean difference of their
-losses: above 0, it reads more like the target than like the corpus at large.
-
-A text that was counted itself is scored without its own counts. Otherwise its rare
-words would only tell whether it was a target.
+Two language models predict every word, and the end of a text, from the word before.
+One is counted from the target texts (for instance those marked as good), the other from
+all texts; both share one vocabulary. A text's score is the mean difference of their
+losses: above 0, it reads more like the target than like the corpus at large. A text that
+was counted itself is scored without its own counts. Otherwise its rare words would only
+tell whether it was a target.
+
+With V words, the chance of w after v is (count(v w) + a) / (count(v) + a V). Its
+logarithm is a sum of one term for the pair and one for the word before, so texts can be
+scored from counts that never meet:
+
+1. The most common words and pairs are counted exactly and sent to every task, which adds
+   up their terms. Their number is bounded.
+2. All others are sent once, in blocks, to the task that counts their part of the
+   vocabulary. It returns one sum per text. A pair that no other text holds adds nothing.
+
+What is counted grows with the corpus; no task ever holds more than one part of it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tabclass.llm.text_batches import ALPHANUMERIC, slices, text_chunks, window_hashes, word_hashes
+from tabclass.llm.text_batches import ALPHANUMERIC, mix, multipliers, release_memory, slices, text_chunks, word_hashes
 from tabclass.sources.workspace import fresh_dir
 
-#: Bytes of text whose n-grams are added up before Spark sees them.
-COUNTED_BYTES = 1 << 20
+#: What is added to the count of every pair, so that unseen ones have a chance.
+SMOOTHING = 0.01
+#: Words and pairs counted in every task. With more or fewer, results are equal.
+COMMON_GRAMS = 1 << 18
+#: Words and pairs in one block of the rest, and texts whose own sums one task passes on.
+BLOCK_GRAMS, BLOCK_TEXTS = 1 << 19, 1 << 17
+#: Bytes of text in which pairs are first searched for common ones.
+SEARCHED_BYTES = 1 << 20
+#: Stand for the beginning of a text as the word before, and for its end as the next one.
+BEGINNING, END = np.uint64(1), np.uint64(2)
+BLOCK_LISTS = [("grams", pa.int64()), ("ids", pa.int64()), ("n", pa.int32()), ("own_target", pa.int32()), ("own_background", pa.int32())]
 
 
-def _ngrams(texts: pa.Array, chunk_bytes: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Hashes of all words and word pairs, chunk by chunk, and the place of the text that each is from."""
-    first = 0
-    for data, offsets in text_chunks(texts, chunk_bytes):
-        words, bounds = word_hashes(data, offsets, ALPHANUMERIC)
-        pairs, pair_bounds = window_hashes(words, bounds, 2)
-        places = np.arange(first, first + len(offsets) - 1)
-        yield (
-            np.concatenate([words, pairs]).view(np.int64),
-            np.concatenate([np.repeat(places, np.diff(bounds)), np.repeat(places, np.diff(pair_bounds))]),
-        )
-        first += len(places)
+def text_grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every word before and every pair of a chunk as hashes, and the place of its text.
 
+    Pairs are odd, words before are even. A text of n words has n + 1 of each; one
+    without words has none.
+    """
+    words, bounds = word_hashes(data, offsets, ALPHANUMERIC)
+    counts = np.diff(bounds)
+    filled = counts > 0
+    before = np.insert(words, bounds[:-1][filled], BEGINNING)
+    after = np.insert(words, bounds[1:][filled], END)
+    first, second = multipliers(2)[:2]
+    pairs = mix(before * first + after * second) | np.uint64(1)
+    places = np.repeat(np.arange(len(counts)), np.where(filled, counts + 1, 0))
+    return np.concatenate([mix(before) & ~np.uint64(1), pairs]).view(np.int64), np.concatenate([places, places])
+
+
+@dataclass(frozen=True)
+class Models:
+    """Both models: exact counts of common words and pairs, and what all terms depend on."""
+
+    grams: np.ndarray
+    target: np.ndarray
+    background: np.ndarray
+    vocabulary: int
+    target_share: float
+
+    def terms(self, grams: np.ndarray, counts: np.ndarray, share: float) -> np.ndarray:
+        """What words before and pairs with these counts add to a loss, beyond that of unseen ones."""
+        added = SMOOTHING * share * np.where(grams & 1, 1, self.vocabulary)
+        return np.where(grams & 1, -1, 1) * np.log2(1 + counts / added)
+
+    def losses(self, grams: np.ndarray, n: np.ndarray, target: np.ndarray, background: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return n * self.terms(grams, target, self.target_share), n * self.terms(grams, background, 1.0)
+
+
+def _common_grams(counted: DataFrame) -> tuple[np.ndarray, int]:
+    """The most common words before and pairs, sorted, and how many different words there are."""
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in text_chunks(batch.column(0), SEARCHED_BYTES):
+                found, n = np.unique(text_grams(*chunk)[0], return_counts=True)
+                kept = (found & 1 == 0) | (n > 2)
+                yield pa.RecordBatch.from_arrays([pa.array(found[kept]), pa.array(n[kept])], names=["gram", "n"])
+        batch = chunk = found = n = None
+        release_memory()
 
-def count_ngrams(df: DataFrame, is_target: Column, text: str = "text") -> DataFrame:
-    """Count every n-gram of all texts: (gram, target, background), written to the shared work folder.
+    spark = counted.sparkSession
+    path = fresh_dir(spark, "common-grams")
+    counted.select("text").mapInArrow(search, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).write.parquet(path)
+    found = spark.read.parquet(path)
+    common = found.orderBy(F.desc("n"), "gram").limit(COMMON_GRAMS).select("gram").toArrow()
+    return np.sort(common["gram"].to_numpy()), found.where("gram & 1 = 0").count()
+
+
+def _count_common(counted: DataFrame, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How often the target and all texts hold each common gram, followed by how many others they hold."""
+    shared = counted.sparkSession.sparkContext.broadcast(common)
 
-    The target's texts are part of the background too.
-    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common = shared.value
+        totals = np.zeros((2, len(common) + 1), np.int64)
         for batch in batches:
-            marked = batch.column(1).to_numpy(zero_copy_only=False).astype(np.int64)
-            for grams, places in _ngrams(batch.column(0), COUNTED_BYTES):
-                found, where = np.unique(grams, return_inverse=True)
-                target = np.bincount(where, marked[places], len(found)).astype(np.int64)
-                background = np.bincount(where, minlength=len(found)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(target), pa.array(background)], names=["gram", "target", "background"])
-
-    marked = df.select(F.col(text), F.coalesce(is_target, F.lit(False)))
-    counts = marked.mapInArrow(count, "gram long, target long, background long")
-    path = fresh_dir(df.sparkSession, "ngrams")
-    counts.groupBy("gram").agg(F.sum("target").alias("target"), F.sum("background").alias("background")).write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
-def _own_ngrams(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """The distinct n-grams of each text with their number."""
-    for texts in slices(batches):
-        lengths, kept, numbers = np.zeros(len(texts), np.int64), [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for grams, places in _ngrams(texts, COUNTED_BYTES):
-            order = np.lexsort((grams, places))
-            grams, places = grams[order], places[order]
-            new = np.ones(len(grams), bool)
-            new[1:] = (grams[1:] != grams[:-1]) | (places[1:] != places[:-1])
-            starts = np.flatnonzero(new)
-            kept.append(grams[starts])
-            numbers.append(np.diff(np.append(starts, len(grams))))
-            lengths += np.bincount(places[starts], minlength=len(texts))
-        rows = pa.StructArray.from_arrays([pa.array(np.concatenate(kept)), pa.array(np.concatenate(numbers))], names=["gram", "n"])
-        yield pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()), rows)
-
-
-def score_texts(df: DataFrame, counts: DataFrame, keys: list[str], is_target: Column | None = None, text: str = "text") -> DataFrame:
-    """For every row (``keys``, target_bits, background_bits, lm_score), in bits per n-gram.
-
-    ``keys`` together must differ in every row. ``is_target`` is given if ``counts`` were
-    made of these texts, with the same marks. ``lm_score`` is background minus target.
-    All three are null for texts without a word.
+            marked, first = batch.column(1).to_numpy(zero_copy_only=False), 0
+            for data, offsets in text_chunks(batch.column(0)):
+                grams, places = text_grams(data, offsets)
+                at = find(common, grams)
+                totals[0] += np.bincount(at[marked[places + first]], minlength=len(common) + 1)
+                totals[1] += np.bincount(at, minlength=len(common) + 1)
+                first += len(offsets) - 1
+        held = np.flatnonzero(totals[1])
+        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(totals[0][held]), pa.array(totals[1][held])], names=["at", "target", "background"])
+        batch = data = grams = places = at = None
+        release_memory()
+
+    counts = counted.select("text", "is_target").mapInArrow(count, "at long, target long, background long")
+    rows = counts.groupBy("at").agg(F.sum("target").alias("target"), F.sum("background").alias("background")).toArrow()
+    shared.destroy()
+    totals = np.zeros((2, len(common) + 1), np.int64)
+    at = rows["at"].to_numpy()
+    totals[0][at], totals[1][at] = rows["target"].to_numpy(), rows["background"].to_numpy()
+    return totals[0], totals[1]
+
+
+def find(common: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """Places of grams among the common ones; the number of common ones for all others."""
+    if len(common) == 0:
+        return np.zeros(len(grams), np.int64)
+    at = np.minimum(np.searchsorted(common, grams), len(common) - 1)
+    return np.where(common[at] == grams, at, len(common))
+
+
+def _own_counts(grams: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct grams of each text, their places and how often the text holds them."""
+    order = np.lexsort((grams, places))
+    grams, places = grams[order], places[order]
+    new = np.ones(len(grams), bool)
+    new[1:] = (grams[1:] != grams[:-1]) | (places[1:] != places[:-1])
+    starts = np.flatnonzero(new)
+    return grams[starts], places[starts], np.diff(np.append(starts, len(grams)))
+
+
+def _score_block(table: pa.Table, models: Models) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Count one part of the vocabulary: (text id, target loss, background loss) for texts that share some of it."""
+    grams, ids, n, own_target, own_background = (table[name].combine_chunks().flatten().to_numpy() for name, _ in BLOCK_LISTS)
+    found, where = np.unique(grams, return_inverse=True)
+    target = np.bincount(where, own_target, len(found))[where] - own_target
+    background = np.bincount(where, own_background, len(found))[where] - own_background
+    shared = background > 0
+    losses = models.losses(grams[shared], n[shared], target[shared], background[shared])
+    texts, where = np.unique(ids[shared], return_inverse=True)
+    return texts, *(np.bincount(where, loss, len(texts)) for loss in losses)
+
+
+def score_texts(
+    df: DataFrame, is_target: Column, keys: list[str], text: str = "text", is_counted: Column | None = None
+) -> DataFrame:
+    """For every row (``keys``, target_bits, background_bits, lm_score), in bits per word.
+
+    Texts are counted and scored together; those for which ``is_counted`` isn't true are
+    only scored. ``lm_score`` is background minus target. All three are null for null
+    texts and texts without a word. A word is a run of letters and digits, A-Z
+    lower-cased. Without a target text, the target model takes all words as equally
+    likely. Null marks count as false; rows may share their keys.
     """
-    total = counts.agg(F.sum("target").alias("target"), F.sum("background").alias("background"), F.count("*").alias("entries")).first()
-    size = float((total["background"] or 0) + total["entries"] + 1)  # one for all n-grams never seen
-    share = (total["target"] or 0) / (total["background"] or 1) or 1.0
-    marked = F.lit(False) if is_target is None else F.coalesce(is_target, F.lit(False))
-    own_ngrams = F.arrow_udf(_own_ngrams, "array<struct<gram:long,n:long>>")
-    own = df.select(*keys, marked.alias("__marked"), own_ngrams(F.col(text)).alias("__grams")).select(*keys, "__marked", F.inline_outer("__grams"))
-    # Both sides are shuffled at any size; rows without an n-gram are spread by their keys.
-    own = own.withColumn("gram", F.coalesce("gram", F.xxhash64(*keys)))
-    met = own.hint("merge").join(counts.hint("merge"), "gram", "left")
-    others = F.coalesce("background", F.lit(0)) - (F.lit(0) if is_target is None else F.col("n"))
-    others_of_target = F.coalesce("target", F.lit(0)) - F.when(F.col("__marked"), F.col("n")).otherwise(0)
-    background = (others + 1) / F.lit(size)
-    target = (others_of_target + share) / F.lit(share * size)
-    mean = lambda chance: -F.sum(F.col("n") * F.log2(chance)) / F.sum("n")
-    return (
-        met.groupBy(*keys).agg(mean(target).alias("target_bits"), mean(background).alias("background_bits"))
-        .withColumn("lm_score", F.col("background_bits") - F.col("target_bits"))
-    )
+    spark = df.sparkSession
+    marks = F.lit(True) if is_counted is None else F.coalesce(is_counted, F.lit(False))
+    rows = df.select(F.struct(*keys).alias("keys"), F.col(text).alias("text"), (marks & F.coalesce(is_target, F.lit(False))).alias("is_target"), marks.alias("is_counted"))
+    counted = rows.where("is_counted")
+    common, vocabulary = _common_grams(counted)
+    target, background = _count_common(counted, common)
+    share = float(target.sum() / max(background.sum(), 1)) or 1.0
+    shared = spark.sparkContext.broadcast(Models(common, target[:-1], background[:-1], max(vocabulary, 1), share))
+    blocks = 1 + int(background[-1]) // BLOCK_GRAMS
+    passed = 1 + df.count() // BLOCK_TEXTS
+
+    key_type = rows.schema["keys"].dataType
+    sums = [T.StructField("id", T.LongType()), T.StructField("keys", key_type), T.StructField("words", T.LongType()),
+            T.StructField("target", T.DoubleType()), T.StructField("background", T.DoubleType())]
+    lists = [T.StructField(name, T.ArrayType(T.LongType() if kind == pa.int64() else T.IntegerType())) for name, kind in BLOCK_LISTS]
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each text's sums over common grams, and blocks of all other grams."""
+        models = shared.value
+        for batch in batches:
+            for part in slices([batch]):
+                ids = part["id"].to_numpy()
+                marks = [part[name].to_numpy(zero_copy_only=False) for name in ("is_target", "is_counted")]
+                totals, rest, first = np.zeros((3, len(part))), [], 0
+                for data, offsets in text_chunks(part["text"]):
+                    grams, places, n = _own_counts(*text_grams(data, offsets))
+                    places = places + first
+                    first += len(offsets) - 1
+                    own = [np.where(mark[places], n, 0) for mark in marks]
+                    at = find(models.grams, grams)
+                    known = at < len(models.grams)
+                    others = [counts[at[known]] - mine[known] for counts, mine in zip((models.target, models.background), own)]
+                    losses = models.losses(grams[known], n[known], *others)
+                    for row, values in enumerate([n * (grams & 1), *losses]):
+                        totals[row] += np.bincount(places if row == 0 else places[known], values, len(part))
+                    rest.append([values[~known] for values in (grams, ids[places], n, *own)])
+                yield own_sums(part, ids, totals)
+                if rest:
+                    yield in_blocks([np.concatenate(values) for values in zip(*rest)], part["keys"].type)
+        batch = part = rest = None
+        release_memory()
+
+    def own_sums(part: pa.RecordBatch, ids: np.ndarray, totals: np.ndarray) -> pa.RecordBatch:
+        columns = [pa.array(-1 - ids % passed), part["id"], part["keys"], pa.array(totals[0].astype(np.int64)), pa.array(totals[1]), pa.array(totals[2])]
+        return pa.RecordBatch.from_arrays(
+            columns + [pa.nulls(len(ids), pa.list_(kind)) for _, kind in BLOCK_LISTS],
+            names=["block", "id", "keys", "words", "target", "background", *(name for name, _ in BLOCK_LISTS)])
+
+    def in_blocks(rest: list[np.ndarray], keys: pa.DataType) -> pa.RecordBatch:
+        block = ((rest[0].view(np.uint64) >> np.uint64(1)) % np.uint64(blocks)).astype(np.int64)
+        order = np.argsort(block, kind="stable")
+        held, starts = np.unique(block[order], return_index=True)
+        offsets = pa.array(np.append(starts, len(block)), pa.int32())
+        empty = [pa.nulls(len(held), kind) for kind in (pa.int64(), keys, pa.int64(), pa.float64(), pa.float64())]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(held), *empty, *(pa.ListArray.from_arrays(offsets, pa.array(values[order], kind)) for values, (_, kind) in zip(rest, BLOCK_LISTS))],
+            names=["block", "id", "keys", "words", "target", "background", *(name for name, _ in BLOCK_LISTS)])
+
+    def add_up(table: pa.Table) -> pa.Table:
+        names = [field.name for field in sums]
+        if table["block"][0].as_py() < 0:
+            return table.select(names)
+        ids, target, background = _score_block(table, shared.value)
+        columns = [pa.array(ids), pa.nulls(len(ids), table["keys"].type), pa.array(np.zeros(len(ids), np.int64)), *(pa.array(loss, pa.float64()) for loss in (target, background))]
+        release_memory()
+        return pa.table(columns, names=names)
+
+    pieces = rows.withColumn("id", F.monotonically_increasing_id()).mapInArrow(split, T.StructType([T.StructField("block", T.LongType()), *sums, *lists]))
+    path = fresh_dir(spark, "losses")
+    pieces.groupBy("block").applyInArrow(add_up, T.StructType(sums)).write.parquet(path)
+    shared.destroy()
+    whole = spark.read.parquet(path).groupBy("id").agg(
+        F.first("keys", ignorenulls=True).alias("keys"), *(F.sum(name).alias(name) for name in ("words", "target", "background")))
+    unseen = float(np.log2(max(vocabulary, 1)))
+    bits = lambda name: (unseen + F.try_divide(name, "words")).alias(f"{name}_bits")
+    return whole.select("keys.*", bits("target"), bits("background")).withColumn("lm_score", F.col("background_bits") - F.col("target_bits"))

@@ -103,11 +103,9 @@ def domain_scores(spark: SparkSession, root: str) -> DataFrame:
     Good documents are found by a join of ids; ids labelled more than once count as
     good if any of their labels says so.
     """
-    documents = read_table(spark, root, "documents").select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    documents = read_table(spark, root, "documents").select("doc_id", "text")
     good = read_table(spark, root, "labels").where("quality = 1").select("doc_id").distinct().withColumn("good", F.lit(True))
-    marked = documents.join(good, "doc_id", "left")
-    counts = lm_scoring.count_ngrams(marked, F.col("good"))
-    return lm_scoring.score_texts(marked, counts, ["row", "doc_id"], F.col("good")).drop("row")
+    return lm_scoring.score_texts(documents.join(good, "doc_id", "left"), F.col("good"), ["doc_id"])
 
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:

@@ -3,6 +3,7 @@
 All texts are made up for the tests.
 """
 
+import math
 import random
 import re
 from collections import Counter, defaultdict
@@ -159,8 +160,7 @@ def test_texts_like_the_target_score_higher(spark):
 
 def domain_scores(df):
     """Scores by id, the first 30 texts being the target."""
-    is_target = F.col("doc_id") < 30
-    return lm_scoring.score_texts(df, lm_scoring.count_ngrams(df, is_target), ["doc_id"], is_target).orderBy("doc_id").collect()
+    return lm_scoring.score_texts(df, F.col("doc_id") < 30, ["doc_id"]).orderBy("doc_id").collect()
 
 
 def test_texts_that_differ_in_words_or_their_order_score_differently(spark):
@@ -170,7 +170,44 @@ def test_texts_that_differ_in_words_or_their_order_score_differently(spark):
 
 
 def test_new_texts_are_scored_by_what_was_counted(spark):
-    counted = frame(spark, ["calm river"] * 30 + ["loud street"] * 30)
-    counts = lm_scoring.count_ngrams(counted, F.col("doc_id") < 30)
-    rows = lm_scoring.score_texts(frame(spark, ["a calm river", "a loud street"]), counts, ["doc_id"]).orderBy("doc_id").collect()
-    assert rows[0].lm_score > 0 > rows[1].lm_score
+    texts = frame(spark, ["calm river"] * 30 + ["loud street"] * 30 + ["a calm river", "a loud street"])
+    rows = lm_scoring.score_texts(texts, F.col("doc_id") < 30, ["doc_id"], is_counted=F.col("doc_id") < 60).orderBy("doc_id").collect()
+    assert rows[60].lm_score > 0 > rows[61].lm_score
+
+
+def plain_losses(texts, targets):
+    """Losses of both models in bits per word, counted anew without each text."""
+    sequences = [["<begin>", *words_of(text), "<end>"] if words_of(text) else [] for text in texts]
+    pairs = [Counter(zip(words, words[1:])) for words in sequences]
+    before = [Counter(words[:-1]) for words in sequences]
+    vocabulary = len(set().union(*before))
+    size = lambda ids: sum(sum(before[i].values()) for i in ids)
+    share = size(targets) / size(range(len(texts)))
+    for own in range(len(texts)):
+        if not sequences[own]:
+            yield None, None
+            continue
+        losses = []
+        for ids, scale in [(targets, share), (range(len(texts)), 1)]:
+            pair_counts = sum((pairs[i] for i in ids if i != own), Counter())
+            counts = sum((before[i] for i in ids if i != own), Counter())
+            added = lm_scoring.SMOOTHING * scale
+            bits = [-math.log2((pair_counts[v, w] + added) / (counts[v] + added * vocabulary)) for v, w in zip(sequences[own], sequences[own][1:])]
+            losses.append(sum(bits) / len(bits))
+        yield tuple(losses)
+
+
+@pytest.mark.parametrize("common", [0, 7, 1 << 18])
+def test_losses_equal_those_of_plainly_counted_models(spark, monkeypatch, common):
+    """Whether words are counted in every task or in blocks makes no difference."""
+    monkeypatch.setattr(lm_scoring, "COMMON_GRAMS", common)
+    monkeypatch.setattr(lm_scoring, "BLOCK_GRAMS", 50)
+    monkeypatch.setattr(lm_scoring, "BLOCK_TEXTS", 5)
+    random.seed(4)
+    texts = [" ".join(random.choices("the river runs past Old hills 42 and über".split(), k=random.randint(1, 30))) for _ in range(25)]
+    texts += [None, "", "?!", texts[0], "word " * 3000, "unique words only"]
+    rows = lm_scoring.score_texts(frame(spark, texts), F.col("doc_id") % 3 == 0, ["doc_id", "n_words"]).orderBy("doc_id").collect()
+    expected = list(plain_losses(texts, range(0, len(texts), 3)))
+    assert [row.doc_id for row in rows] == list(range(len(texts)))
+    for row, losses in zip(rows, expected):
+        assert (row.target_bits, row.background_bits) == (losses if losses[0] is None else pytest.approx(losses))
