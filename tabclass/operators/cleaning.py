@@ -29,6 +29,24 @@ def clean_specimens(measurements: DataFrame, classes: Sequence[str] = CLASSES, k
     return rows.select("sample_id", *keep, "recorded_at", *FEATURES, "label", reason.alias("reason"))
 
 
+def _values(specimens: DataFrame, label: str, features: Sequence[str]) -> DataFrame:
+    long = specimens.select("sample_id", F.col(label).alias("label"), *features)
+    return long.unpivot(["sample_id", "label"], list(features), "feature", "value")
+
+
+def typical_values(specimens: DataFrame, label: str = "label", features: Sequence[str] = FEATURES) -> DataFrame:
+    """Median of every feature by label, and the median distance from it: (label, feature, median, spread)."""
+    long = _values(specimens, label, features)
+    middle = long.groupBy("label", "feature").agg(F.percentile("value", 0.5).alias("median"))
+    return long.join(F.broadcast(middle), ["label", "feature"]).groupBy("label", "feature", "median").agg(
+        F.percentile(F.abs(F.col("value") - F.col("median")), 0.5).alias("spread"))
+
+
+def robust_score(value: Column, known: Column) -> Column:
+    """How far a value is from the median, in units of a normal distribution's standard deviation; null without spread."""
+    return F.try_divide(NORMAL_SCALE * (value - known["median"]), known["spread"])
+
+
 def misfit_values(specimens: DataFrame, label: str = "label", features: Sequence[str] = FEATURES) -> DataFrame:
     """One row per value that lies far from its label's median, measured by the median absolute deviation.
 
@@ -39,21 +57,16 @@ def misfit_values(specimens: DataFrame, label: str = "label", features: Sequence
     Medians are exact: they are merged from counts of distinct values, so a label with
     most of the rows is reduced in every task before the shuffle.
     """
-    long = specimens.select("sample_id", F.col(label).alias("label"), *features).unpivot(["sample_id", "label"], list(features), "feature", "value")
-    middle = long.groupBy("label", "feature").agg(F.percentile("value", 0.5).alias("median"))
-    spread = long.join(F.broadcast(middle), ["label", "feature"]).groupBy("label", "feature", "median").agg(
-        F.percentile(F.abs(F.col("value") - F.col("median")), 0.5).alias("spread"))
+    long = _values(specimens, label, features)
+    spread = typical_values(specimens, label, features)
     # One row per feature, with an entry for each label.
     labels = spread.groupBy("feature").agg(F.collect_list(F.struct("label", "median", "spread")).alias("labels"))
 
-    def score(value: Column, known: Column) -> Column:
-        return F.try_divide(NORMAL_SCALE * (value - known["median"]), known["spread"])
-
     def fits(value: Column, known: Column) -> Column:
-        return F.coalesce(F.abs(score(value, known)) <= FITTING_SCORE, F.lit(False))
+        return F.coalesce(F.abs(robust_score(value, known)) <= FITTING_SCORE, F.lit(False))
 
     value, own = F.col("value"), F.filter("labels", lambda known: known["label"] == F.col("label"))[0]
-    rows = long.join(F.broadcast(labels), "feature").withColumn("own", own).withColumn("score", score(value, F.col("own")))
+    rows = long.join(F.broadcast(labels), "feature").withColumn("own", own).withColumn("score", robust_score(value, F.col("own")))
     other = F.exists("labels", lambda known: (known["label"] != F.col("label")) & fits(value, known))
     return rows.where(F.abs("score") > FITTING_SCORE).select(
         "sample_id", "feature", "label", "value", F.col("own.median").alias("median"), "score",

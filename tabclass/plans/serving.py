@@ -6,9 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tabclass.functions.dates import utc_date, utc_week
 from tabclass.functions.numeric import all_finite, is_finite
 from tabclass.functions.payload import request_error, value_col, with_request_inputs
-from tabclass.operators.registry import CANDIDATE, registry_problem, serving_versions
+from tabclass.operators.registry import CANDIDATE, PUBLISHED, registry_problem, serving_versions, sound_models
 from tabclass.operators.requests import (
     RESULT_COLUMNS,
     first_logged,
@@ -16,6 +17,7 @@ from tabclass.operators.requests import (
     parse_request_bodies,
     response_text,
 )
+from tabclass.operators.reviews import reviewed_classes
 from tabclass.schemas import FEATURES
 from tabclass.sources.tables import read_table, spread
 from tabclass.sources.workspace import fresh_dir
@@ -23,7 +25,6 @@ from tabclass.sources.workspace import fresh_dir
 TOP_CALLERS = 10
 LATE_SECONDS = 600  # rows logged more than ten minutes after receipt are late
 APPROX_RSD = 0.01
-MICROS_PER_DAY = 86_400_000_000
 
 
 def _requests(spark: SparkSession, root: str) -> DataFrame:
@@ -79,8 +80,7 @@ def dedupe_requests(spark: SparkSession, root: str) -> DataFrame:
 
 def _day(col: str = "received_at"):
     """UTC calendar date of a timestamp, whatever the session time zone."""
-    days = F.floor(F.unix_micros(F.col(col)) / F.lit(MICROS_PER_DAY)).cast("int")
-    return F.date_from_unix_date(days).alias("day")
+    return utc_date(F.col(col)).alias("day")
 
 
 def request_error_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -243,6 +243,43 @@ def replay_candidates_on_traffic(spark: SparkSession, root: str) -> DataFrame:
     return answers.groupBy("candidate_id", "served_outcome", result.alias("candidate_outcome")).agg(F.count("*").alias("n_rows"))
 
 
+def served_accuracy_weekly(spark: SparkSession, root: str) -> DataFrame:
+    """How often each served model was right each week, as far as experts have reviewed the requests."""
+    answer = ("request_id", "model_name", "served_version", "predicted_label")
+    answers = answered_log(spark, root).where(F.col("error").isNull()).groupBy(*answer).agg(F.min("received_at").alias("received_at"))
+    judged = answers.join(reviewed_classes(read_table(spark, root, "request_reviews")), "request_id", "left")
+    counts = judged.groupBy("model_name", "served_version", utc_week(F.col("received_at")).alias("week")).agg(
+        F.count("*").alias("n_answers"), F.count("truth").alias("n_reviewed"), F.count_if(F.col("predicted_label") == F.col("truth")).alias("n_right"))
+    return counts.withColumn("accuracy", F.try_divide("n_right", "n_reviewed"))
+
+
+def reanswer_after_bad_release(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Answer requests that failed on a broken model again, with the newest sound published version of its name.
+
+    ``output`` is the table that ``score_request_log`` wrote; without it, the log is scored
+    first. New answers go under ``kind=reanswered``, and the failed rows leave the
+    quarantine. Both are replaced whole and follow from the log and the registry, so a
+    rerun changes nothing and mends a run that broke off. Scored rows are never touched.
+    """
+    if output is None:
+        output = fresh_dir(spark, "request-scores")
+        score_request_log(spark, root, output)
+    invalid = F.col("error") == "invalid_model"
+    failed = answered_log(spark, root, keep=("payload", "features")).where(invalid).select(
+        "request_id", "received_at", "model_name", "payload", "features", F.col("served_version").alias("failed_version"), F.lit(None).cast("int").alias("model_version"))
+    fallbacks = sound_models(read_table(spark, root, "model_versions")).where(F.col("status") == PUBLISHED)
+    again = answer_requests_by_join(failed, fallbacks, keep=("payload", "features", "failed_version"))
+    error = F.when(F.col("error") == "unknown_model", "invalid_model").otherwise(F.col("error"))
+    answers_path, rest_path = fresh_dir(spark, "new-answers"), fresh_dir(spark, "other-errors")
+    again.withColumn("error", error).write.parquet(answers_path)
+    answers = spark.read.parquet(answers_path)
+    stored = spark.read.parquet(output)
+    stored.where((F.col("kind") == "quarantine") & ~invalid).write.parquet(rest_path)
+    replaced = spark.read.parquet(rest_path).unionByName(answers.drop("failed_version").withColumn("kind", F.lit("reanswered")))
+    replaced.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("kind").parquet(output)
+    return answers.select("request_id", "received_at", "model_name", "failed_version", "served_version", "prediction", "predicted_label", "probability", "error")
+
+
 # Reference SQL (DuckDB) stating what the request-log jobs return.
 
 _DAY_SQL = "CAST(timezone('UTC', received_at) AS DATE)"
