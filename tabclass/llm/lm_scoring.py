@@ -26,6 +26,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,12 +39,14 @@ SMOOTHING = 0.01
 #: Words and pairs counted in every task. With more or fewer, results are equal.
 COMMON_GRAMS = 1 << 18
 #: Words and pairs in one block of the rest, and texts whose own sums one task passes on.
-BLOCK_GRAMS, BLOCK_TEXTS = 1 << 19, 1 << 17
+BLOCK_GRAMS, BLOCK_TEXTS = 1 << 21, 1 << 13
 #: Bytes of text in which pairs are first searched for common ones.
 SEARCHED_BYTES = 1 << 20
 #: Stand for the beginning of a text as the word before, and for its end as the next one.
 BEGINNING, END = np.uint64(1), np.uint64(2)
-BLOCK_LISTS = [("grams", pa.int64()), ("ids", pa.int64()), ("n", pa.int32()), ("own_target", pa.int32()), ("own_background", pa.int32())]
+#: What a block says of each gram: the text that holds it (counted from the block's ``id``),
+#: how often, and whether that text is counted in the background (1) or in both models (2).
+BLOCK_LISTS = [("grams", T.LongType(), pa.int64()), ("places", T.ShortType(), pa.int16()), ("n", T.IntegerType(), pa.int32()), ("marks", T.ByteType(), pa.int8())]
 
 
 def text_grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -150,7 +153,9 @@ def _own_counts(grams: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.n
 
 def _score_block(table: pa.Table, models: Models) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Count one part of the vocabulary: (text id, target loss, background loss) for texts that share some of it."""
-    grams, ids, n, own_target, own_background = (table[name].combine_chunks().flatten().to_numpy() for name, _ in BLOCK_LISTS)
+    grams, places, n, marks = (table[name].combine_chunks().flatten().to_numpy() for name, _, _ in BLOCK_LISTS)
+    ids = np.repeat(table["id"].to_numpy(), pc.list_value_length(table["grams"]).to_numpy()) + places
+    own_target, own_background = np.where(marks == 2, n, 0), np.where(marks > 0, n, 0)
     found, where = np.unique(grams, return_inverse=True)
     target = np.bincount(where, own_target, len(found))[where] - own_target
     background = np.bincount(where, own_background, len(found))[where] - own_background
@@ -185,7 +190,8 @@ def score_texts(
     key_type = rows.schema["keys"].dataType
     sums = [T.StructField("id", T.LongType()), T.StructField("keys", key_type), T.StructField("words", T.LongType()),
             T.StructField("target", T.DoubleType()), T.StructField("background", T.DoubleType())]
-    lists = [T.StructField(name, T.ArrayType(T.LongType() if kind == pa.int64() else T.IntegerType())) for name, kind in BLOCK_LISTS]
+    lists = [T.StructField(name, T.ArrayType(kind)) for name, kind, _ in BLOCK_LISTS]
+    columns = ["block", *(field.name for field in sums + lists)]
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each text's sums over common grams, and blocks of all other grams."""
@@ -206,44 +212,42 @@ def score_texts(
                     losses = models.losses(grams[known], n[known], *others)
                     for row, values in enumerate([n * (grams & 1), *losses]):
                         totals[row] += np.bincount(places if row == 0 else places[known], values, len(part))
-                    rest.append([values[~known] for values in (grams, ids[places], n, *own)])
+                    counted_in = marks[0].astype(np.int8) + marks[1]
+                    rest.append([values[~known] for values in (grams, places, n, counted_in[places])])
                 yield own_sums(part, ids, totals)
                 if rest:
-                    yield in_blocks([np.concatenate(values) for values in zip(*rest)], part["keys"].type)
+                    yield in_blocks([np.concatenate(values) for values in zip(*rest)], ids[0], part["keys"].type)
         batch = part = rest = None
         release_memory()
 
     def own_sums(part: pa.RecordBatch, ids: np.ndarray, totals: np.ndarray) -> pa.RecordBatch:
-        columns = [pa.array(-1 - ids % passed), part["id"], part["keys"], pa.array(totals[0].astype(np.int64)), pa.array(totals[1]), pa.array(totals[2])]
-        return pa.RecordBatch.from_arrays(
-            columns + [pa.nulls(len(ids), pa.list_(kind)) for _, kind in BLOCK_LISTS],
-            names=["block", "id", "keys", "words", "target", "background", *(name for name, _ in BLOCK_LISTS)])
+        values = [pa.array(-1 - ids % passed), part["id"], part["keys"], pa.array(totals[0].astype(np.int64)), pa.array(totals[1]), pa.array(totals[2])]
+        return pa.RecordBatch.from_arrays(values + [pa.nulls(len(ids), pa.list_(kind)) for _, _, kind in BLOCK_LISTS], names=columns)
 
-    def in_blocks(rest: list[np.ndarray], keys: pa.DataType) -> pa.RecordBatch:
+    def in_blocks(rest: list[np.ndarray], first: int, keys: pa.DataType) -> pa.RecordBatch:
         block = ((rest[0].view(np.uint64) >> np.uint64(1)) % np.uint64(blocks)).astype(np.int64)
         order = np.argsort(block, kind="stable")
         held, starts = np.unique(block[order], return_index=True)
         offsets = pa.array(np.append(starts, len(block)), pa.int32())
-        empty = [pa.nulls(len(held), kind) for kind in (pa.int64(), keys, pa.int64(), pa.float64(), pa.float64())]
-        return pa.RecordBatch.from_arrays(
-            [pa.array(held), *empty, *(pa.ListArray.from_arrays(offsets, pa.array(values[order], kind)) for values, (_, kind) in zip(rest, BLOCK_LISTS))],
-            names=["block", "id", "keys", "words", "target", "background", *(name for name, _ in BLOCK_LISTS)])
+        empty = [pa.nulls(len(held), kind) for kind in (keys, pa.int64(), pa.float64(), pa.float64())]
+        values = [pa.ListArray.from_arrays(offsets, pa.array(entries[order].astype(kind.to_pandas_dtype()))) for entries, (_, _, kind) in zip(rest, BLOCK_LISTS)]
+        return pa.RecordBatch.from_arrays([pa.array(held), pa.array(np.full(len(held), first)), *empty, *values], names=columns)
 
     def add_up(table: pa.Table) -> pa.Table:
         names = [field.name for field in sums]
         if table["block"][0].as_py() < 0:
             return table.select(names)
         ids, target, background = _score_block(table, shared.value)
-        columns = [pa.array(ids), pa.nulls(len(ids), table["keys"].type), pa.array(np.zeros(len(ids), np.int64)), *(pa.array(loss, pa.float64()) for loss in (target, background))]
+        values = [pa.array(ids), pa.nulls(len(ids), table["keys"].type), pa.array(np.zeros(len(ids), np.int64)), *(pa.array(loss, pa.float64()) for loss in (target, background))]
         release_memory()
-        return pa.table(columns, names=names)
+        return pa.table(values, names=names)
 
     pieces = rows.withColumn("id", F.monotonically_increasing_id()).mapInArrow(split, T.StructType([T.StructField("block", T.LongType()), *sums, *lists]))
     path = fresh_dir(spark, "losses")
-    pieces.groupBy("block").applyInArrow(add_up, T.StructType(sums)).write.parquet(path)
+    pieces.groupBy("block").applyInArrow(add_up, T.StructType(sums)).groupBy("id").agg(
+        F.first("keys", ignorenulls=True).alias("keys"), *(F.sum(name).alias(name) for name in ("words", "target", "background"))).write.parquet(path)
     shared.destroy()
-    whole = spark.read.parquet(path).groupBy("id").agg(
-        F.first("keys", ignorenulls=True).alias("keys"), *(F.sum(name).alias(name) for name in ("words", "target", "background")))
+    whole = spark.read.parquet(path)
     unseen = float(np.log2(max(vocabulary, 1)))
     bits = lambda name: (unseen + F.try_divide(name, "words")).alias(f"{name}_bits")
     return whole.select("keys.*", bits("target"), bits("background")).withColumn("lm_score", F.col("background_bits") - F.col("target_bits"))
