@@ -233,19 +233,34 @@ def score_texts(
         values = [pa.ListArray.from_arrays(offsets, pa.array(entries[order].astype(kind.to_pandas_dtype()))) for entries, (_, _, kind) in zip(rest, BLOCK_LISTS)]
         return pa.RecordBatch.from_arrays([pa.array(held), pa.array(np.full(len(held), first)), *empty, *values], names=columns)
 
+    part_lists = [("ids", T.LongType(), pa.int64()), ("target_parts", T.DoubleType(), pa.float64()), ("background_parts", T.DoubleType(), pa.float64())]
+    partial = T.StructType([T.StructField("texts", T.LongType()), *sums, *(T.StructField(name, T.ArrayType(kind)) for name, kind, _ in part_lists)])
+
     def add_up(table: pa.Table) -> pa.Table:
-        names = [field.name for field in sums]
+        """Sums of a block, one row for each stretch of texts; what texts bring themselves is passed on."""
         if table["block"][0].as_py() < 0:
-            return table.select(names)
-        ids, target, background = _score_block(table, shared.value)
-        values = [pa.array(ids), pa.nulls(len(ids), table["keys"].type), pa.array(np.zeros(len(ids), np.int64)), *(pa.array(loss, pa.float64()) for loss in (target, background))]
+            values = [pa.array(table["id"].to_numpy() // BLOCK_TEXTS), *(table[field.name] for field in sums)]
+            return pa.table(values + [pa.nulls(len(table), pa.list_(kind)) for _, _, kind in part_lists], names=partial.names)
+        losses = _score_block(table, shared.value)
+        texts, starts = np.unique(losses[0] // BLOCK_TEXTS, return_index=True)  # ids are sorted
+        offsets = pa.array(np.append(starts, len(losses[0])), pa.int32())
+        empty = [pa.nulls(len(texts), table[field.name].type) for field in sums]
+        lists = [pa.ListArray.from_arrays(offsets, pa.array(loss, kind)) for loss, (_, _, kind) in zip(losses, part_lists)]
         release_memory()
-        return pa.table(values, names=names)
+        return pa.table([pa.array(texts), *empty, *lists], names=partial.names)
+
+    def join_sums(table: pa.Table) -> pa.Table:
+        """Add the sums of all blocks to those of the texts themselves."""
+        own = table.filter(pc.is_valid(table["id"])).sort_by("id")
+        ids, *losses = (table[name].combine_chunks().flatten().to_numpy() for name, _, _ in part_lists)
+        at = np.searchsorted(own["id"].to_numpy(), ids)
+        whole = [own[name].to_numpy() + np.bincount(at, loss, len(own)) for name, loss in zip(("target", "background"), losses)]
+        return pa.table([own["keys"], own["words"], *map(pa.array, whole)], names=["keys", "words", "target", "background"])
 
     pieces = rows.withColumn("id", F.monotonically_increasing_id()).mapInArrow(split, T.StructType([T.StructField("block", T.LongType()), *sums, *lists]))
     path = fresh_dir(spark, "losses")
-    pieces.groupBy("block").applyInArrow(add_up, T.StructType(sums)).groupBy("id").agg(
-        F.first("keys", ignorenulls=True).alias("keys"), *(F.sum(name).alias(name) for name in ("words", "target", "background"))).write.parquet(path)
+    parts = pieces.groupBy("block").applyInArrow(add_up, partial)
+    parts.groupBy("texts").applyInArrow(join_sums, T.StructType(sums[1:])).write.parquet(path)
     shared.destroy()
     whole = spark.read.parquet(path)
     unseen = float(np.log2(max(vocabulary, 1)))

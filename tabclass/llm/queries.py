@@ -104,7 +104,9 @@ def domain_scores(spark: SparkSession, root: str) -> DataFrame:
     good if any of their labels says so.
     """
     documents = read_table(spark, root, "documents").select("doc_id", "text")
-    good = read_table(spark, root, "labels").where("quality = 1").select("doc_id").distinct().withColumn("good", F.lit(True))
+    path = fresh_dir(spark, "good-documents")
+    read_table(spark, root, "labels").where("quality = 1").select("doc_id").distinct().withColumn("good", F.lit(True)).write.parquet(path)
+    good = spark.read.parquet(path)  # of known size, so that texts are only shuffled if it can't be broadcast
     return lm_scoring.score_texts(documents.join(good, "doc_id", "left"), F.col("good"), ["doc_id"])
 
 
