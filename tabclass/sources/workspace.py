@@ -13,11 +13,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+#: Makes Spark delete a query's shuffle files as soon as it ends, not when the driver next collects garbage.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _passing: ContextVar[list[str] | None] = ContextVar("passing_folders", default=None)
 
@@ -62,3 +65,23 @@ def passing_folders(spark: SparkSession) -> Iterator[None]:
         for path in paths:
             folder = spark._jvm.org.apache.hadoop.fs.Path(path)
             folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def written_alone(spark: SparkSession, name: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """Write what ``make`` returns to a work folder and read it back, leaving nothing else on disk.
+
+    Work tables that ``make`` wrote and the shuffle files of its queries are deleted, so a
+    job of many steps needs no more disk afterwards than its result takes.
+    """
+    path = fresh_dir(spark, name)
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        with passing_folders(spark):
+            make().write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.parquet(path)
