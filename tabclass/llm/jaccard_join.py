@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tabclass.llm.components import smallest_reachable
 from tabclass.llm.text_batches import NON_SPACE, mix, release_memory, slices, text_chunks, window_hashes, word_hashes
-from tabclass.sources.workspace import fresh_dir
+from tabclass.sources.workspace import fresh_dir, written_alone
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
@@ -211,6 +211,10 @@ def group_similar(
     Shingles and sets are compared by 64-bit hashes. Ids should be unique; rows with a
     null id are linked like others but never name a component, unless alone.
     """
+    return written_alone(df.sparkSession, "similar-texts", lambda: _grouped(df, doc_id, text, size, percent))
+
+
+def _grouped(df: DataFrame, doc_id: str, text: str, size: int, percent: int) -> DataFrame:
     spark = df.sparkSession
     path = fresh_dir(spark, "signed-texts")
     sign_texts(df.select(doc_id, text), text, size, percent).drop(text).write.parquet(path)

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabclass.sources.workspace import fresh_dir
+from tabclass.sources.workspace import fresh_dir, written_alone
 
 #: Shorter lines are often unrelated though one character apart (page numbers, single words): only exact repeats count.
 MIN_CHARACTERS = 20
@@ -94,6 +94,10 @@ def find_repeated_lines(df: DataFrame, doc_id: str = "doc_id", text: str = "text
     distance being 0 or 1. Rows that share an id count as one document; null texts have
     no lines.
     """
+    return written_alone(df.sparkSession, "repeated-lines", lambda: _repeated_lines(df, doc_id, text, min_characters))
+
+
+def _repeated_lines(df: DataFrame, doc_id: str, text: str, min_characters: int) -> DataFrame:
     spark = df.sparkSession
     lines = (
         df.select(F.col(doc_id).alias("doc_id"), F.posexplode(F.split(F.col(text), "\n")).alias("line_no", "line"))
