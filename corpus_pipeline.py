@@ -1,14 +1,15 @@
 """From raw documents to training tokens, in five stages.
 
-Each stage takes (spark, docs, root) and returns the documents it keeps, with the
-columns of ``documents``; the last adds the tokens. ``run`` writes every stage's
-result to the shared work folder and reads it back for the next one, so a lost
-executor never sets the pipeline back by more than one stage. A stage's own work tables
-go once its result is written.
+Each stage takes (spark, docs, root), ``docs`` as read from a table or the stage before,
+and returns the documents it keeps, with the columns of ``documents``; the last adds the
+tokens. ``run`` writes every stage's result to the shared work folder and reads it back
+for the next one, so a lost executor never sets the pipeline back by more than one stage.
+A stage's own work tables go once its result is written.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,9 +58,9 @@ def encode_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
     return _together(encoded, kept, "token_ids", F.size("token_ids").cast("long").alias("n_tokens"))
 
 
-def _apart(docs: DataFrame) -> DataFrame:
+def _apart(docs: DataFrame, *added: Column) -> DataFrame:
     """The texts, with all other columns in one named ``record``, out of the way of what operators add."""
-    return docs.select("text", F.struct(*[name for name in docs.columns if name != "text"]).alias("record"))
+    return docs.select("text", F.struct(*[name for name in docs.columns if name != "text"]).alias("record"), *added)
 
 
 def _together(df: DataFrame, docs: DataFrame, *added: Column | str, **changed: Column) -> DataFrame:
@@ -71,14 +72,18 @@ def _together(df: DataFrame, docs: DataFrame, *added: Column | str, **changed: C
 def _with_row_key(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Texts and records with a key that tells rows apart even if they share an id or have none.
 
-    Keys sort by id, rows without one last. They are written with the rows, since they
-    would change if the rows were read in another order.
+    Keys sort by id, rows without one last. Rows are told apart by their place in the
+    files they are read from; rows that come from no file are written to one first.
     """
-    id = F.col("record.doc_id")
-    key = F.struct(id.isNull().alias("no_id"), id.alias("doc_id"), F.monotonically_increasing_id().alias("at"))
-    path = fresh_dir(spark, "rows")
-    _apart(docs).withColumn(ROW_KEY, key).write.parquet(path)
-    return spark.read.parquet(path)
+    try:
+        rows = _apart(docs, docs.metadataColumn("_metadata").alias("place"))
+    except AnalysisException:
+        path = fresh_dir(spark, "rows")
+        docs.write.parquet(path)
+        return _with_row_key(spark, spark.read.parquet(path))
+    id, at = F.col("record.doc_id"), F.xxhash64("place.file_path", "place.row_index")
+    key = F.struct(id.isNull().alias("no_id"), id.alias("doc_id"), at.alias("at"))
+    return rows.withColumn(ROW_KEY, key).drop("place")
 
 
 def _with_words(df: DataFrame, docs: DataFrame) -> DataFrame:
