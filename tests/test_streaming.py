@@ -1,5 +1,7 @@
 """Streams give the batch result, also across a stop and restart."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from tabclass.operators.registry import load_registry
@@ -103,3 +105,27 @@ def test_dedupe_stream_with_retention_keeps_first_rows(spark, sf0001, tmp_path):
     streamed = spark.read.parquet(sink).collect()
     batch = first_logged(read_table(spark, sf0001, "requests")).collect()
     assert not compare(streamed, batch)
+
+
+def test_dedupe_stream_reads_and_writes_many_files_at_once(spark, tmp_path):
+    """Requests made up for the test: every id comes again in the second batch, and once without an id."""
+    columns = "request_id bigint, received_at timestamp, logged_at timestamp, caller string"
+    sink, landing, checkpoint = (str(tmp_path / name) for name in ("sink", "landing", "checkpoint"))
+    for day in (1, 2):
+        at = dt.datetime(2026, 1, day)
+        rows = [(None if key == 0 else key, at, at, f"day-{day}") for key in range(40 * day)]
+        spark.createDataFrame(rows, columns).selectExpr("*", "'m' model_name", "CAST(NULL AS int) model_version", "'{}' payload", "CAST(NULL AS array<double>) features").repartition(4).write.parquet(f"{landing}/part={day}")
+        rs.dedupe_stream(rs.request_stream(spark, landing, 4), sink, checkpoint).awaitTermination()
+    assert len(list((tmp_path / "checkpoint" / "new").glob("batch=*"))) == 2
+    got = [(row.request_id, row.caller) for row in spark.read.parquet(sink).collect()]
+    assert len(got) == 80 and set(got) == {(key or None, "day-1" if key < 40 else "day-2") for key in range(80)}
+
+
+def test_many_small_uploads_are_one_batch(spark, tmp_path):
+    """Uploads made up for the test."""
+    landing, typed, quarantine, checkpoint = (tmp_path / name for name in ("in", "typed", "bad", "ck"))
+    for upload in range(70):
+        (landing / f"upload_id={upload}").mkdir(parents=True)
+        (landing / f"upload_id={upload}" / "a.txt").write_text("sepal_length,sepal_width,petal_length,petal_width,label\n1,2,3,4,alba")
+    us.ingest_upload_stream(us.upload_file_stream(spark, str(landing)), str(typed), str(quarantine), str(checkpoint)).awaitTermination()
+    assert us.read_ingested(spark, str(typed), str(quarantine)).count() == 70 and len(list(typed.glob("batch_id=*"))) == 1

@@ -110,3 +110,12 @@ def test_review_queue_does_not_depend_on_batches(spark, sf0001, tmp_path, parts)
     want = {(name, rank, request, label, gap) for name, requests in least.items()
             for rank, (gap, request, label) in enumerate(sorted((gap, request, label) for request, (gap, label) in requests.items())[:20], 1)}
     assert {(row.model_name, row.rank, row.request_id, row.predicted_label, row.gap) for row in newest_version(spark, queue)[0].collect()} == want
+
+
+def test_a_table_gets_the_answers_of_its_rows(spark, model):
+    rows = spark.createDataFrame(
+        [(1, 4.9, 3.0, 1.4, 0.2, None), (2, 6.5, 3.5, 4.3, 1.4, None), (3, 4.9, 3.0, 1.4, 0.2, None), (4, None, 3.0, 1.4, 0.2, "missing")],
+        "row int, " + ", ".join(f"{name} double" for name in FEATURES) + ", error string")
+    inputs, trained = {name: F.col(name) for name in FEATURES}, TrainedModel(model)
+    together, alone = (sorted(answer(rows, inputs).collect()) for answer in (trained.answer_table, trained.answer))
+    assert together == alone and together[3].prediction is None
