@@ -1,6 +1,7 @@
 """Fitting, saving and reloading classifiers, and what happens to rows that cannot be used."""
 
 import os
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from tabclass.operators.features import decode, fit_preprocessor, rename_columns, vocabulary_list
-from tabclass.operators.training import CONVERGED, fit, to_classifier
+from tabclass.operators.training import BLOCK_MARGINS, CONVERGED, block_megabytes, fit, judged_accuracy, prediction_accuracy, tally, to_classifier
 from tabclass.functions.linear import outcome
 from tabclass.operators.scoring import column_inputs
 from tabclass.plans.training import document_language_train, embedding_array_training, train_labelled
@@ -91,3 +92,20 @@ def test_work_files_stay_under_the_shared_folder(spark):
     root = shared_root(spark)
     assert fresh_dir(spark, "x").startswith(root) and fresh_dir(spark, "x") != fresh_dir(spark, "x")
     assert os.environ.get("TEST_DATA_DIR") not in root
+
+
+def test_counted_rows_give_the_same_fit_and_accuracy(garden):
+    model, _ = fit_preprocessor(rename_columns(garden), "label")
+    rows = model.transform(rename_columns(garden.where("row_key % 3 = 0").union(garden).union(garden)))
+    plain = replace(CONVERGED, reg_param=0.01)
+    counted = tally(rows)
+    assert counted.count() < rows.count()
+    one, other = fit(rows, plain), fit(counted, plain)
+    assert other.coefficientMatrix.toArray() == pytest.approx(one.coefficientMatrix.toArray(), rel=1e-2, abs=1e-2)
+    assert judged_accuracy(other, counted) == prediction_accuracy(other.transform(rows)) and judged_accuracy(other, counted.limit(0)) is None
+
+
+def test_blocks_shrink_as_classes_grow():
+    for classes in (2, 600, 30_000):
+        rows = block_megabytes(classes, 4) * (1 << 20) / (8 * 6)
+        assert 1 <= round(rows) and rows * classes <= BLOCK_MARGINS
