@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabclass.operators.features import decode, label_indexer, vocabulary_list
-from tabclass.operators.training import FitSettings, logistic_regression
+from tabclass.operators.training import WEIGHT, FitSettings, logistic_regression, tally
 from tabclass.schemas import FEATURES
 from tabclass.sources.workspace import fresh_dir
 
@@ -31,9 +31,12 @@ class PreparedRows:
     labels: list[str]
 
     def fit(self, where: Column, settings: FitSettings) -> LogisticRegressionModel | None:
-        """Fit on the chosen rows; None if there are none. MLlib caches what it reads for its own passes."""
-        chosen = label_indexer(self.labels, "label").transform(self.rows.where(where)).select("features", "indexed_label")
-        return None if chosen.isEmpty() else logistic_regression(settings).fit(chosen)
+        """Fit on the chosen rows, equal ones as one with their number as weight; None if there are none.
+
+        MLlib caches what it reads for its own passes.
+        """
+        chosen = tally(label_indexer(self.labels, "label").transform(self.rows.where(where)))
+        return None if chosen.isEmpty() else logistic_regression(settings).setWeightCol(WEIGHT).fit(chosen)
 
     def predict(self, where: Column, model: LogisticRegressionModel | None) -> DataFrame:
         """The chosen rows with ``predicted_label`` and ``label_probability``, the probability of their own label.
