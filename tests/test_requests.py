@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -260,3 +261,14 @@ def test_a_null_element_is_named_before_an_invalid_one(spark, tmp_path):
     _requests(spark, rows).write.parquet(f"{tmp_path}/requests.parquet")
     errors = {row.request_id: row.error for row in score_arrays(spark, str(tmp_path)).collect()}
     assert [errors[i] for i in range(len(inputs))] == ["missing_feature", "missing_feature", "wrong_length", "missing_input", "invalid_number"]
+
+
+def test_scoring_code_is_short_enough_to_be_compiled(spark, sf0001, capsys):
+    answers = answer_requests_by_join(read_table(spark, sf0001, "requests"), read_table(spark, sf0001, "model_versions"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else the plan shows no generated code
+    try:
+        answers.select("*").explain("codegen")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8_000  # the JVM only interprets longer methods
