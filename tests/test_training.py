@@ -10,7 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from tabclass.operators.features import decode, fit_preprocessor, rename_columns, vocabulary_list
-from tabclass.operators.training import BLOCK_MARGINS, CONVERGED, block_megabytes, fit, judged_accuracy, prediction_accuracy, tally, to_classifier
+from tabclass.operators.training import BLOCK_MARGINS, CONVERGED, block_megabytes, fit, fitting_tasks, judged_accuracy, prediction_accuracy, tally, to_classifier
 from tabclass.functions.linear import outcome
 from tabclass.operators.scoring import column_inputs
 from tabclass.plans.training import document_language_train, embedding_array_training, train_labelled
@@ -109,3 +109,8 @@ def test_blocks_shrink_as_classes_grow():
     for classes in (2, 600, 30_000):
         rows = block_megabytes(classes, 4) * (1 << 20) / (8 * 6)
         assert 1 <= round(rows) and rows * classes <= BLOCK_MARGINS
+
+
+def test_a_fit_with_many_classes_keeps_all_cores_busy():
+    assert fitting_tasks(8, len(GARDEN)) == 8
+    assert fitting_tasks(8, 6_000) >= 3 * 8  # one task more than cores would leave seven idle half of the time
