@@ -129,3 +129,10 @@ def test_many_small_uploads_are_one_batch(spark, tmp_path):
         (landing / f"upload_id={upload}" / "a.txt").write_text("sepal_length,sepal_width,petal_length,petal_width,label\n1,2,3,4,alba")
     us.ingest_upload_stream(us.upload_file_stream(spark, str(landing)), str(typed), str(quarantine), str(checkpoint)).awaitTermination()
     assert us.read_ingested(spark, str(typed), str(quarantine)).count() == 70 and len(list(typed.glob("batch_id=*"))) == 1
+
+
+def test_folders_of_uploads_are_listed_by_few_tasks(spark):
+    before = spark.conf.get(us.LISTING_TASKS)
+    with us.folders_listed_together(spark):
+        assert int(spark.conf.get(us.LISTING_TASKS)) == us.LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    assert spark.conf.get(us.LISTING_TASKS) == before
